@@ -340,19 +340,16 @@ SELECT * EXCLUDE (ts), CAST(year(ts) AS INT) AS invoice_year,
 FROM (SELECT *, {_VALID_DATE_SQL} AS ts FROM retail_lines)
 """
 
-# Rows of one month are spread over this many writer tasks, so a month
-# holding a large share of the lines does not become one task.
-WRITE_SPREAD = 8
-
-
 def write_partitioned_by_month(lines: DataFrame, out_dir: str) -> str:
     """Write lines partitioned by invoice year and month.  Partitions present
     in ``lines`` are replaced; other partitions already in ``out_dir`` stay."""
     ts = parse_invoice_date("invoice_date")
     dated = lines.select("*", F.year(ts).alias("invoice_year"),
                          F.month(ts).alias("invoice_month"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in lines.columns]), F.lit(WRITE_SPREAD))
-    dated = dated.repartition("invoice_year", "invoice_month", spread)
+    # Rebalance groups rows by partition value so each month is written by
+    # few tasks, while adaptive execution splits a month that holds a large
+    # share of the lines and merges small ones.
+    dated = dated.hint("rebalance", "invoice_year", "invoice_month")
     (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("invoice_year", "invoice_month").parquet(out_dir))
     return out_dir
