@@ -59,6 +59,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True,
        .option("header", header)
        .option("sep", sep)
        .option("quoteAll", False)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("emptyValue", '""')
        .option("nullValue", "")
        .csv(path))

@@ -9,7 +9,9 @@ import pytest
 
 from tests.oracle import compare, duck_for
 
-MODULES = ["retail", "ratings", "people", "passengers", "ads", "housing", "runs"]
+MODULES = [f"quarry.plans.{m}" for m in
+           ("retail", "ratings", "people", "passengers", "ads", "housing", "runs", "tables")]
+MODULES += ["quarry.streaming.ratings_monthly", "quarry.streaming.retail_totals"]
 
 # Jobs whose row order is part of their result.
 ORDERED = {
@@ -21,10 +23,7 @@ ORDERED = {
 
 def _cases():
     for mod_name in MODULES:
-        try:
-            mod = importlib.import_module(f"quarry.plans.{mod_name}")
-        except ModuleNotFoundError:
-            continue
+        mod = importlib.import_module(mod_name)
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 job = attr[:-4].lower()
@@ -36,7 +35,11 @@ def _cases():
 @pytest.mark.parametrize("mod_name,job", list(_cases()))
 def test_job_matches_sql(spark, mod_name, job, folder):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    mod = importlib.import_module(f"quarry.plans.{mod_name}")
+    # Table names are shared by both folders; start each case without them.
+    for t in spark.catalog.listTables():
+        if not t.isTemporary:
+            spark.sql(f"DROP TABLE IF EXISTS `{t.name}`")
+    mod = importlib.import_module(mod_name)
     got = getattr(mod, job)(spark, data_dir).collect()
     con = duck_for(data_dir)
     want = con.execute(getattr(mod, job.upper() + "_SQL")).fetchall()
