@@ -91,20 +91,20 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     bounds = vals.agg(F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     spark = df.sparkSession
-    schema = "bin int, lower double, upper double, count bigint"
+    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
-        return spark.createDataFrame(
-            [(b, None, None, 0) for b in range(bins)], schema)
+        return frame.select("bin", F.lit(None).cast("double").alias("lower"),
+                            F.lit(None).cast("double").alias("upper"),
+                            F.lit(0).cast("bigint").alias("count"))
     width = (hi - lo) / bins
     edges = [lo + b * width for b in range(bins + 1)]
     inner = F.array(*[F.lit(e) for e in edges[1:bins]])
     binned = vals.select(F.size(F.filter(inner, lambda e: F.col("_v") >= e)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    frame = spark.createDataFrame(
-        [(b, edges[b], edges[b + 1]) for b in range(bins)],
-        "bin int, lower double, upper double")
+    all_edges = F.array(*[F.lit(e) for e in edges])
     return (frame.join(counts, "bin", "left")
-            .select("bin", "lower", "upper",
+            .select("bin", F.element_at(all_edges, F.col("bin") + 1).alias("lower"),
+                    F.element_at(all_edges, F.col("bin") + 2).alias("upper"),
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
             .orderBy("bin"))
 
