@@ -99,7 +99,8 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     width = (hi - lo) / bins
     edges = [lo + b * width for b in range(bins + 1)]
     inner = F.array(*[F.lit(e) for e in edges[1:bins]])
-    binned = vals.select(F.size(F.filter(inner, lambda e: F.col("_v") >= e)).alias("bin"))
+    position = F.size(F.filter(inner, lambda e: F.col("_v") >= e))
+    binned = vals.select((position if width > 0 else F.lit(0)).alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     all_edges = F.array(*[F.lit(e) for e in edges])
     return (frame.join(counts, "bin", "left")

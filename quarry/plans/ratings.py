@@ -102,8 +102,9 @@ b AS (SELECT MIN(v) AS lo, MAX(v) AS hi FROM v),
 e AS (SELECT lo, (hi - lo) / 10 AS w FROM b),
 bins AS (SELECT CAST(i AS INT) AS bin, lo + i * w AS lower, lo + (i + 1) * w AS upper
          FROM e, range(0, 10) r(i)),
-c AS (SELECT CAST(len(list_filter(list_transform(range(1, 10), lambda i: lo + i * w),
-                                  lambda x: v >= x)) AS INT) AS bin, COUNT(*) AS n
+c AS (SELECT CASE WHEN w = 0 THEN 0 ELSE
+                CAST(len(list_filter(list_transform(range(1, 10), lambda i: lo + i * w),
+                                     lambda x: v >= x)) AS INT) END AS bin, COUNT(*) AS n
       FROM v, e GROUP BY 1)
 SELECT bins.bin, lower, upper, CAST(COALESCE(n, 0) AS BIGINT) AS count
 FROM bins LEFT JOIN c ON bins.bin = c.bin ORDER BY bins.bin
