@@ -2,10 +2,10 @@
 
 from quarry.functions.scalar import (
     epoch_to_timestamp, extract_month, extract_year, line_amount,
-    parse_invoice_date, round_value, unit_hash,
+    parse_invoice_date, parse_timestamp, round_mean, round_value, unit_hash,
 )
 
 __all__ = [
     "epoch_to_timestamp", "extract_month", "extract_year", "line_amount",
-    "parse_invoice_date", "round_value", "unit_hash",
+    "parse_invoice_date", "parse_timestamp", "round_mean", "round_value", "unit_hash",
 ]

@@ -46,6 +46,12 @@ def epoch_to_timestamp(c) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
+def parse_timestamp(c, fmt: str | None = None) -> Column:
+    """Text to a timestamp with an optional pattern; NULL when it does not parse."""
+    text = _col(c)
+    return F.try_to_timestamp(text, F.lit(fmt)) if fmt else F.try_to_timestamp(text)
+
+
 def parse_invoice_date(c) -> Column:
     """Invoice date text to a timestamp, or NULL when the text is not a real
     date and time written as ``M/d/yyyy H:mm``."""

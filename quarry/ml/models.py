@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
                                        LogisticRegression, RandomForestClassifier)
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 SEED = 42
@@ -72,3 +73,29 @@ def set_params(model) -> dict[str, str]:
         if model.isDefined(p):
             out[p.name] = str(model.getOrDefault(p))
     return out
+
+
+def fit_pipeline(train: DataFrame, stages: list, estimator) -> PipelineModel:
+    """Features and model fitted as one object that accepts raw rows."""
+    return Pipeline(stages=list(stages) + [estimator]).fit(train)
+
+
+def predict(model, df: DataFrame) -> DataFrame:
+    """Score a table: the input columns plus the model's outputs."""
+    return model.transform(df)
+
+
+def save_model(model: PipelineModel, root: str, name: str, version: int,
+               overwrite: bool = False) -> str:
+    """Save a fitted pipeline as ``<root>/<name>_v<version>``."""
+    path = f"{root.rstrip('/')}/{name}_v{version}"
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
+    return path
+
+
+def score_saved_model(root: str, name: str, version: int, df: DataFrame) -> DataFrame:
+    """Load a saved pipeline version and score raw rows with it."""
+    return PipelineModel.load(f"{root.rstrip('/')}/{name}_v{version}").transform(df)

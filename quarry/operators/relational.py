@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import round_mean
+
 # Dimensions at or below this many rows are broadcast to every task.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -150,3 +152,32 @@ def top_k(df: DataFrame, by: str, k: int, descending: bool = True,
     """
     first = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
     return df.orderBy(first, *tie_break).limit(k)
+
+
+def row_count(df: DataFrame, out: str = "row_count") -> DataFrame:
+    """Rows in the table, nulls and repeats included."""
+    return df.agg(F.count(F.lit(1)).alias(out))
+
+
+def count_where(df: DataFrame, col: str, cond: Column, out: str = "count") -> DataFrame:
+    """Non-null values of ``col`` on rows meeting ``cond``."""
+    return df.where(cond).agg(F.count(col).alias(out))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """A total sort (a range-partitioned shuffle, then a sort per partition).
+    Ascending keys put NULLs first, descending keys last."""
+    return df.orderBy(*keys)
+
+
+def limit_rows(df: DataFrame, n: int) -> DataFrame:
+    """Any n rows; Spark stops reading once it has them."""
+    return df.limit(n)
+
+
+def average_by(df: DataFrame, key: Column, value: str, scale: int, key_name: str,
+               out: str = "avg_value", descending: bool = True) -> DataFrame:
+    """Mean of ``value`` per derived key (a year, a month ...), rounded half up."""
+    order = F.desc_nulls_last(out) if descending else F.asc_nulls_last(out)
+    return (df.groupBy(key.alias(key_name)).agg(round_mean(value, scale).alias(out))
+            .orderBy(order, F.asc_nulls_last(key_name)))

@@ -429,8 +429,7 @@ def model_save_load_scoring(spark: SparkSession, data_dir: str, root: str | None
     root = root or fresh_dir(spark, "models")
     data = prepared(spark, data_dir)
     model = Pipeline(stages=feature_stages() + [mdl.logistic(LABEL)]).fit(data)
-    path = f"{root.rstrip('/')}/{name}_v{version}"
-    model.write().overwrite().save(path)
+    path = mdl.save_model(model, root, name, version, overwrite=True)
     loaded = PipelineModel.load(path)
     return loaded.transform(data).select(
         "user_id", mx.positive_probability().alias("probability"), "prediction")
