@@ -12,7 +12,7 @@ Subpackages:
 * ``quarry.operators`` - DataFrame operators: relational, exploration,
   sampling, deduplication, running totals
 * ``quarry.ml``        - features, models, exact metrics, tuning, run records
-* ``quarry.plans``     - the named jobs over the course tables
+* ``quarry.plans``     - the named jobs over the analytics tables
 * ``quarry.streaming`` - incremental versions of two aggregations
 """
 

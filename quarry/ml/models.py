@@ -1,4 +1,4 @@
-"""Estimators with the course's settings, and what fitted models report.
+"""Estimators with fixed seeds and MLlib defaults, and what fitted models report.
 
 Only column names and seeds are set; everything else is MLlib's default:
 logistic regression without penalty, forests of 20 trees of depth 5 with

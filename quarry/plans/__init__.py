@@ -1,4 +1,4 @@
-"""Named jobs over the course tables.
+"""Named jobs over the analytics tables.
 
 Each job is a function ``job(spark, data_dir, ...)`` that reads the
 tables it needs from ``data_dir`` (a folder of ``<table>.parquet``) and

@@ -134,7 +134,7 @@ FROM people p JOIN name_counts n ON p.first_name = n.name
 def people_name_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person paired with every register row for their first name.
 
-    The register is a fixed-size reference table, broadcast after a
+    The register is a fixed-size lookup table, broadcast after a
     bounded count; a very common name then costs no shuffle skew.
     """
     names = broadcast_if_bounded(

@@ -9,7 +9,7 @@ from quarry.session import fresh_dir
 from quarry.sources import catalog
 from quarry.sources.files import read_csv_inferred, read_table, table_path, write_csv
 
-COURSE_TABLES = ["movie_ratings", "retail_lines", "country_codes", "people", "name_counts",
+ANALYTICS_TABLES = ["movie_ratings", "retail_lines", "country_codes", "people", "name_counts",
                  "passengers", "ad_responses", "housing", "run_log"]
 CODE_COLUMNS = ("country_common string, iso3 string, iso2 string, numeric_code string, "
                 "continent string")
@@ -34,7 +34,7 @@ def table_schemas(spark: SparkSession, data_dir: str,
     """Every column of every table with its position and DDL type name.
     Only file footers are read; the listing is built from the schemas."""
     rows = []
-    for t in tables or COURSE_TABLES:
+    for t in tables or ANALYTICS_TABLES:
         schema = read_table(spark, data_dir, t).schema
         rows += [(t, i + 1, f.name, f.dataType.simpleString().lower())
                  for i, f in enumerate(schema.fields)]

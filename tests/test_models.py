@@ -1,4 +1,4 @@
-"""Model jobs: the laws their results must satisfy on the course tables."""
+"""Model jobs: the laws their results must satisfy on the analytics tables."""
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator

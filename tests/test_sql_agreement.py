@@ -1,4 +1,4 @@
-"""Every job that carries reference SQL must agree with DuckDB running that
+"""Every job that carries SQL stating its result must agree with DuckDB running that
 SQL over the same files, on the regular tables and on the odd copy
 (nulls, repeated rows, repeated keys)."""
 
