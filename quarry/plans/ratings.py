@@ -286,3 +286,24 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
             "user_id", "movie_id", "rating", "time_recorded")
         merge_batch(spark, table, batch, f"{root}/v{b:05d}")
     return spark.table(table)
+
+
+RATINGS_USER_ACTIVITY_SQL = """
+SELECT user_id, COUNT(*) AS row_count, COUNT(rating) AS rating_count, AVG(rating) AS avg_rating,
+       to_timestamp(MIN(time_recorded)) AS first_rated_at,
+       to_timestamp(MAX(time_recorded)) AS last_rated_at
+FROM movie_ratings GROUP BY user_id
+"""
+
+
+def ratings_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: rows, non-null ratings, mean rating and first and last
+    rating time, most active first.  Shows the heavy tail of user activity
+    (and automated raters) before per-user analysis."""
+    use_utc(spark)
+    return (_ratings(spark, data_dir, "user_id", "rating", "time_recorded").groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count("rating").alias("rating_count"),
+                 F.avg("rating").alias("avg_rating"),
+                 epoch_to_timestamp(F.min("time_recorded")).alias("first_rated_at"),
+                 epoch_to_timestamp(F.max("time_recorded")).alias("last_rated_at"))
+            .orderBy(F.desc("row_count"), "user_id"))

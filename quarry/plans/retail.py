@@ -366,3 +366,23 @@ def retail_partitioned_write(spark: SparkSession, data_dir: str,
     schema = StructType(lines.schema.fields + [StructField("invoice_year", IntegerType()),
                                                StructField("invoice_month", IntegerType())])
     return spark.read.schema(schema).parquet(out_dir)
+
+
+RETAIL_INVOICE_TOTALS_SQL = """
+SELECT invoice_no, COUNT(*) AS line_count, CAST(SUM(quantity) AS BIGINT) AS net_quantity,
+       CAST(SUM(ROUND(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(20,6)), 2))
+            AS DOUBLE) AS amount,
+       starts_with(invoice_no, 'C') AS is_cancellation
+FROM retail_lines GROUP BY invoice_no
+"""
+
+
+def retail_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice: lines, net quantity, exact amount (returns negative) and
+    whether it is a cancellation; the basis for invoice-size reports."""
+    lines = _lines(spark, data_dir, "invoice_no", "quantity", "unit_price")
+    return (lines.groupBy("invoice_no")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.sum("quantity").cast("bigint").alias("net_quantity"),
+                 F.sum(line_amount("quantity", "unit_price")).cast("double").alias("amount"))
+            .withColumn("is_cancellation", F.col("invoice_no").startswith("C")))
