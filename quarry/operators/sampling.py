@@ -121,3 +121,24 @@ def undersample_majority(df: DataFrame, label: str, key: str,
     (_, n_min), (majority, n_maj) = ordered[0], ordered[-1]
     keep = unit_hash(f"rebalance{seed}", F.col(key)) < F.lit(n_min / n_maj)
     return df.where((F.col(label) != F.lit(majority)) | keep)
+
+
+def oversample_minority(df: DataFrame, label: str, key: str, seed: int = 42) -> DataFrame:
+    """Repeat rows of every smaller class so each class reaches about the
+    size of the largest: with ratio r = n_max / n_c, each row appears
+    floor(r) times plus once more with probability r - floor(r) (by hash
+    of the key).  Rows are repeated inside their tasks with
+    ``explode(sequence)``; only per-class counts reach the driver."""
+    counts = {r[label]: r["n"] for r in
+              df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(counts) < 2:
+        return df
+    n_max = max(counts.values())
+    ratio = F.lit(None).cast("double")
+    for value, n in counts.items():
+        ratio = F.when(F.col(label) == F.lit(value), F.lit(n_max / n)).otherwise(ratio)
+    whole = F.floor(ratio)
+    extra = (unit_hash(f"oversample{seed}", F.col(key)) < (ratio - whole)).cast("int")
+    copies = F.coalesce(whole.cast("int") + extra, F.lit(1))
+    return (df.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+            .drop("_copy"))

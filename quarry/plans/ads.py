@@ -72,10 +72,12 @@ def _first(df: DataFrame):
 
 
 def _evaluate(model, test: DataFrame) -> dict:
+    """Exact test ROC area, accuracy and test size (accuracy and size in one pass)."""
     scored = _scored(model, test)
+    hit = F.when(F.col(LABEL) == F.col("prediction"), 1.0).otherwise(0.0)
+    stats = scored.agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n")).first()
     out = {"auc_roc": _first(mx.area_under_roc(scored, LABEL, "score")),
-           "accuracy": _first(mx.accuracy(scored, LABEL, "prediction")),
-           "n_test": scored.count()}
+           "accuracy": stats["accuracy"], "n_test": stats["n"]}
     scored.unpersist()
     return out
 

@@ -97,3 +97,14 @@ def test_approximate_quartiles_within_rank_error(spark, sf_dir):
 def test_preview_has_five_distinct_input_rows(spark, sf_dir):
     rows = ratings.ratings_preview(spark, sf_dir).collect()
     assert len(rows) == 5
+
+
+def test_oversampling_repeats_minority_rows(spark):
+    from quarry.operators.sampling import oversample_minority
+    df = spark.createDataFrame([(i, int(i < 30)) for i in range(130)], "id int, y int")
+    out = oversample_minority(df, "y", "id").collect()
+    ones = [r["id"] for r in out if r["y"] == 1]
+    zeros = [r["id"] for r in out if r["y"] == 0]
+    assert len(zeros) == 100 and set(ones) == set(range(30))
+    assert all(3 <= ones.count(i) <= 4 for i in range(30))
+    assert abs(len(ones) - 100) <= 4 * math.sqrt(30) + 1
