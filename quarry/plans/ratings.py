@@ -267,9 +267,6 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
     per_batch = max(1, math.ceil(total / batches))
     # File order: by file name, then position inside the file.
     files = sorted(r["_src_file"] for r in rows.select("_src_file").distinct().collect())
-    rank = {f: i for i, f in enumerate(files)}
-    file_no = F.create_map(*[x for f, i in rank.items() for x in (F.lit(f), F.lit(i))])
-    ordered = rows.withColumn("_file_no", file_no[F.col("_src_file")])
     if len(files) > 1:
         sizes = dict(rows.groupBy("_src_file").count().collect())
         starts, acc = {}, 0
@@ -280,10 +277,16 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
         position = start[F.col("_src_file")] + F.col("_src_row")
     else:
         position = F.col("_src_row")
-    ordered = ordered.withColumn("_batch", F.floor(position / per_batch))
+    ordered = rows.withColumn("_batch", F.floor(position / per_batch).cast("int"))
+    # One pass cuts the source into batch partitions; each merge then reads
+    # only its own partition instead of scanning the whole source again.
+    staged = f"{root}/batches"
+    (ordered.select("user_id", "movie_id", "rating", "time_recorded", "_batch")
+     .hint("rebalance", "_batch")
+     .write.mode("overwrite").partitionBy("_batch").parquet(staged))
+    batched = spark.read.schema(RATING_COLUMNS + ", _batch int").parquet(staged)
     for b in range(batches):
-        batch = ordered.where(F.col("_batch") == b).select(
-            "user_id", "movie_id", "rating", "time_recorded")
+        batch = batched.where(F.col("_batch") == b).drop("_batch")
         merge_batch(spark, table, batch, f"{root}/v{b:05d}")
     return spark.table(table)
 
