@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.running import running_totals
+from quarry.session import work_root
 
 
 def _c(x) -> Column:
@@ -35,6 +36,11 @@ def score_curve(df: DataFrame, label, score) -> DataFrame:
               .groupBy(s.cast("double").alias("threshold"))
               .agg(F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("pos"),
                    F.sum(F.when(is_pos, 0).otherwise(1)).cast("bigint").alias("neg")))
+    if not df.is_cached:
+        # The counts are read three times below; writing them once to the
+        # shared checkpoint folder spares two more passes over the input.
+        work_root(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
     ranked = running_totals(counts, "threshold", ["pos", "neg"], descending=True)
     return ranked.select(
         "threshold", "pos", "neg",
