@@ -27,23 +27,28 @@ def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def score_curve(df: DataFrame, label, score) -> DataFrame:
+def score_curve(df: DataFrame, label, score, prediction=None) -> DataFrame:
     """One row per distinct score s (descending): pos and neg at s, tp and fp
-    (rows with score >= s), and the totals P and N."""
+    (rows with score >= s), and the totals P and N.  With ``prediction``,
+    also ``hits``: rows at s whose prediction equals the label."""
     y, s = _c(label), _c(score)
     is_pos = (y == 1)
+    sums = [F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("pos"),
+            F.sum(F.when(is_pos, 0).otherwise(1)).cast("bigint").alias("neg")]
+    if prediction is not None:
+        hit = _c(prediction).cast("double") == y.cast("double")
+        sums.append(F.sum(F.when(hit, 1).otherwise(0)).cast("bigint").alias("hits"))
     counts = (df.where(s.isNotNull() & y.isNotNull() & ~F.isnan(s.cast("double")))
-              .groupBy(s.cast("double").alias("threshold"))
-              .agg(F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("pos"),
-                   F.sum(F.when(is_pos, 0).otherwise(1)).cast("bigint").alias("neg")))
+              .groupBy(s.cast("double").alias("threshold")).agg(*sums))
     if not df.is_cached:
         # The counts are read three times below; writing them once to the
         # shared checkpoint folder spares two more passes over the input.
         work_root(df.sparkSession)
         counts = counts.checkpoint(eager=True)
     ranked = running_totals(counts, "threshold", ["pos", "neg"], descending=True)
+    extra = ["hits"] if prediction is not None else []
     return ranked.select(
-        "threshold", "pos", "neg",
+        "threshold", "pos", "neg", *extra,
         F.col("cum_pos").cast("bigint").alias("tp"), F.col("cum_neg").cast("bigint").alias("fp"),
         F.col("total_pos").cast("bigint").alias("P"), F.col("total_neg").cast("bigint").alias("N"))
 
@@ -60,26 +65,45 @@ def threshold_curve(df: DataFrame, label, score) -> DataFrame:
         .orderBy(F.desc("threshold")))
 
 
-def area_under_roc(df: DataFrame, label, score, out: str = "auc_roc") -> DataFrame:
-    """Trapezoid area under the ROC curve; a tie counts half.  NULL when a
-    class is empty."""
-    curve = score_curve(df, label, score)
+def _roc_area() -> Column:
+    """Aggregate over a score curve: trapezoid ROC area (ties count half)."""
     tp, pos, neg = (F.col(c).cast("double") for c in ("tp", "pos", "neg"))
     area = F.sum(neg * (tp * 2 - pos))
     denom = F.max(F.col("P").cast("double")) * F.max(F.col("N").cast("double")) * 2
-    return curve.agg(F.try_divide(area, F.when(denom > 0, denom)).alias(out))
+    return F.try_divide(area, F.when(denom > 0, denom))
 
 
-def area_under_pr(df: DataFrame, label, score, out: str = "auc_pr") -> DataFrame:
-    """Trapezoid area under the precision-recall curve, which starts at
-    recall 0 with the first threshold's precision.  NULL without positives."""
-    curve = score_curve(df, label, score)
+def _pr_area() -> Column:
+    """Aggregate over a score curve: trapezoid PR area from recall 0 at the
+    first threshold's precision."""
     tp, fp, pos, neg, p = (F.col(c).cast("double") for c in ("tp", "fp", "pos", "neg", "P"))
     tp0, fp0 = tp - pos, fp - neg
     prec = tp / (tp + fp)
     prec0 = F.when(tp0 + fp0 > 0, tp0 / (tp0 + fp0)).otherwise(prec)
     piece = (tp - tp0) / p * (prec + prec0) / 2
-    return curve.agg(F.when(F.max(p) > 0, F.sum(piece)).alias(out))
+    return F.when(F.max(p) > 0, F.sum(piece))
+
+
+def area_under_roc(df: DataFrame, label, score, out: str = "auc_roc") -> DataFrame:
+    """Trapezoid area under the ROC curve; a tie counts half.  NULL when a
+    class is empty."""
+    return score_curve(df, label, score).agg(_roc_area().alias(out))
+
+
+def area_under_pr(df: DataFrame, label, score, out: str = "auc_pr") -> DataFrame:
+    """Trapezoid area under the precision-recall curve, which starts at
+    recall 0 with the first threshold's precision.  NULL without positives."""
+    return score_curve(df, label, score).agg(_pr_area().alias(out))
+
+
+def binary_summary(df: DataFrame, label, score, prediction) -> DataFrame:
+    """ROC area, PR area, accuracy and row count of scored rows in one
+    aggregation over the score curve (rows with a NULL score are left out)."""
+    curve = score_curve(df, label, score, prediction)
+    n = F.sum(F.col("pos") + F.col("neg"))
+    return curve.agg(_roc_area().alias("auc_roc"), _pr_area().alias("auc_pr"),
+                     F.try_divide(F.sum("hits").cast("double"), n.cast("double")).alias("accuracy"),
+                     F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
 
 
 def accuracy(df: DataFrame, label, prediction, out: str = "accuracy") -> DataFrame:

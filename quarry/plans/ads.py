@@ -72,14 +72,13 @@ def _first(df: DataFrame):
 
 
 def _evaluate(model, test: DataFrame) -> dict:
-    """Exact test ROC area, accuracy and test size (accuracy and size in one pass)."""
+    """Exact test ROC and PR areas, accuracy and test size, in one pass over
+    the scored test rows."""
     scored = _scored(model, test)
-    hit = F.when(F.col(LABEL) == F.col("prediction"), 1.0).otherwise(0.0)
-    stats = scored.agg(F.avg(hit).alias("accuracy"), F.count(F.lit(1)).alias("n")).first()
-    out = {"auc_roc": _first(mx.area_under_roc(scored, LABEL, "score")),
-           "accuracy": stats["accuracy"], "n_test": stats["n"]}
+    row = mx.binary_summary(scored, LABEL, "score", "prediction").first()
     scored.unpersist()
-    return out
+    return {"auc_roc": row["auc_roc"], "auc_pr": row["auc_pr"],
+            "accuracy": row["accuracy"], "n_test": row["n"]}
 
 
 # ---------------------------------------------------------------- split
@@ -306,10 +305,9 @@ def logistic_baseline_report(spark: SparkSession, data_dir: str) -> dict[str, Da
     sizes = {r["part"]: r["n"] for r in data.groupBy(
         F.when(unit_hash(str(SPLIT_SEED), F.col("user_id")) < TRAIN_FRACTION, "train")
         .otherwise("test").alias("part")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    summary = mx.binary_summary(scored, LABEL, "score", "prediction").first()
     row = (sizes.get("train", 0), sizes.get("test", 0),
-           _first(mx.area_under_roc(scored, LABEL, "score")),
-           _first(mx.area_under_pr(scored, LABEL, "score")),
-           _first(mx.accuracy(scored, LABEL, "prediction")))
+           summary["auc_roc"], summary["auc_pr"], summary["accuracy"])
     summary = spark.createDataFrame(
         [row], "n_train bigint, n_test bigint, auc_roc double, auc_pr double, accuracy double")
     confusion = mx.confusion_counts(scored, LABEL, "prediction", "actual", "predicted")
@@ -373,16 +371,20 @@ def ads_boosted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare(spark: SparkSession, data_dir: str, named: list[tuple[str, object]]) -> list[dict]:
+    """Fit the feature stages once on the training rows, then each estimator
+    on the same cached feature table, and score all on the same test rows."""
     data = prepared(spark, data_dir)
     train, test = split(data)
-    train = train.persist()
-    test = test.persist()
+    features = Pipeline(stages=feature_stages()).fit(train)
+    train_x = features.transform(train).persist()
+    test_x = features.transform(test).persist()
     out = []
     for name, est in named:
-        model = Pipeline(stages=feature_stages() + [est]).fit(train)
-        out.append({"model": name, "fitted": model, **_evaluate(model, test)})
-    train.unpersist()
-    test.unpersist()
+        fitted = est.fit(train_x)
+        model = PipelineModel(stages=features.stages + [fitted])
+        out.append({"model": name, "fitted": model, **_evaluate(fitted, test_x)})
+    train_x.unpersist()
+    test_x.unpersist()
     return out
 
 

@@ -147,3 +147,12 @@ def test_class_weights_sum_to_n_over_c(spark):
     for r in rows:
         per_class[r["y"]] = per_class.get(r["y"], 0) + r["weight"]
     assert per_class[0] == pytest.approx(5.0) and per_class[1] == pytest.approx(5.0)
+
+
+def test_binary_summary_equals_separate_metrics(spark):
+    df = spark.createDataFrame([(0, 0.1, 0.0), (0, 0.5, 1.0), (1, 0.5, 1.0), (1, 0.9, 1.0)],
+                               "y int, s double, p double")
+    row = mx.binary_summary(df, "y", "s", "p").first()
+    assert row["auc_roc"] == pytest.approx(0.875)
+    assert row["auc_pr"] == pytest.approx(mx.area_under_pr(df, "y", "s").first()[0])
+    assert row["accuracy"] == pytest.approx(0.75) and row["n"] == 4
