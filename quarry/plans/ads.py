@@ -21,7 +21,8 @@ from quarry.ml import metrics as mx
 from quarry.ml import models as mdl
 from quarry.ml import tracking
 from quarry.ml.tuning import cross_validate
-from quarry.operators.sampling import fold_column, split_label, undersample_majority
+from quarry.operators.sampling import (fold_column, oversample_minority, split_label,
+                                       undersample_majority)
 from quarry.session import fresh_dir
 from quarry.sources.files import read_table
 
@@ -526,3 +527,24 @@ def recorded_training_run(spark: SparkSession, data_dir: str, experiment: str =
                                    model_name, feature_stages(), est, train, evaluate)
     run_id = record.first()["run_id"]
     return tracking.read_runs(spark, runs_path).where(F.col("run_id") == run_id)
+
+
+ADS_OVERSAMPLED_TRAINING_SQL = """
+WITH c AS (SELECT purchased, COUNT(*) AS n FROM ad_responses GROUP BY purchased),
+m AS (SELECT MAX(n) AS n_max FROM c),
+r AS (SELECT a.user_id, a.purchased, CAST(m.n_max AS DOUBLE) / c.n AS ratio,
+             CAST(('0x' || substr(md5('oversample42:' || CAST(a.user_id AS VARCHAR)), 1, 8))
+                  AS BIGINT) / 4294967296.0 AS u
+      FROM ad_responses a JOIN c ON a.purchased = c.purchased, m),
+k AS (SELECT user_id, purchased,
+             CAST(floor(ratio) AS BIGINT) + CASE WHEN u < ratio - floor(ratio) THEN 1 ELSE 0 END
+             AS copies FROM r)
+SELECT user_id, purchased FROM (SELECT user_id, purchased, unnest(range(copies)) AS i FROM k)
+"""
+
+
+def ads_oversampled_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response, with rows of the smaller purchase class repeated so
+    each class reaches about the size of the larger one (seeded)."""
+    ads = _ads(spark, data_dir).select("user_id", "purchased")
+    return oversample_minority(ads, "purchased", "user_id", seed=SPLIT_SEED)

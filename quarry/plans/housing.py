@@ -90,3 +90,19 @@ def housing_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFram
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double")
+
+
+def housing_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the least-squares price model on the training split,
+    one row per feature (in the scaled units the model sees) plus the
+    intercept, largest absolute effect first."""
+    df = _housing(spark, data_dir)
+    cols = feature_columns(df)
+    inside = unit_hash(str(SPLIT_SEED), F.col(KEY)) < F.lit(TRAIN_FRACTION)
+    model = Pipeline(stages=fx.feature_stages(cols) + [mdl.linear_regression(LABEL)]).fit(
+        df.where(inside))
+    fitted = model.stages[-1]
+    rows = [(c, float(v)) for c, v in zip(cols, fitted.coefficients.toArray().tolist())]
+    rows.append(("intercept", float(fitted.intercept)))
+    out = spark.createDataFrame(rows, "feature string, coefficient double")
+    return out.orderBy(F.desc(F.abs("coefficient")), "feature")

@@ -99,3 +99,19 @@ def test_recorded_run_appends_next_version(spark, sf_dir):
                .agg(F.max("model_version")).first()[0])
     assert record["model_version"] == (earlier or 0) + 1
     assert record["model_path"].endswith(f"/ads_purchase_lr_v{record['model_version']}")
+
+
+def test_linear_coefficients_match_least_squares(spark, sf_dir):
+    import numpy as np
+    from quarry.functions.scalar import unit_hash
+    rows = {r["feature"]: r["coefficient"]
+            for r in housing.housing_linear_coefficients(spark, sf_dir).collect()}
+    assert set(rows) == set(housing.FEATURES) | {"intercept"}
+    train = (housing._housing(spark, sf_dir)
+             .where(unit_hash("42", F.col("block_id")) < 0.8).toPandas())
+    x = train[housing.FEATURES].to_numpy()
+    x = x / x.std(axis=0, ddof=1)
+    design = np.column_stack([x, np.ones(len(x))])
+    beta, *_ = np.linalg.lstsq(design, train["price"].to_numpy(), rcond=None)
+    got = np.array([rows[c] for c in housing.FEATURES] + [rows["intercept"]])
+    assert np.allclose(got, beta, rtol=1e-6, atol=1e-8)
