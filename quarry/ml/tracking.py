@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -108,7 +108,7 @@ def next_version(runs: DataFrame, model_name: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def _now() -> dt.datetime:
+def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
@@ -123,7 +123,7 @@ def new_record(experiment: str, run_name: str, params: dict, metrics: dict,
                start: dt.datetime, end: dt.datetime | None = None,
                model_name: str | None = None, version: int | None = None,
                path: str | None = None, note: str | None = None) -> dict:
-    end = end or _now()
+    end = end or utc_now()
     return {
         "run_id": uuid.uuid4().hex, "experiment": experiment, "run_name": run_name,
         "status": "FINISHED", "start_time": start, "end_time": end,
@@ -133,24 +133,18 @@ def new_record(experiment: str, run_name: str, params: dict, metrics: dict,
     }
 
 
-def recorded_fit(spark: SparkSession, runs_path: str, models_root: str, experiment: str,
-                 run_name: str, model_name: str, stages: list, estimator,
-                 train: DataFrame, evaluate, note: str | None = None) -> DataFrame:
-    """Fit features and estimator as one pipeline, evaluate it, save the
-    whole pipeline as the model's next version and append a run record.
-
-    ``evaluate(model) -> dict`` returns the metrics to record.  Returns
-    the appended record.
-    """
-    start = _now()
-    model = Pipeline(stages=list(stages) + [estimator]).fit(train)
-    scores = evaluate(model)
+def record_model(spark: SparkSession, runs_path: str, models_root: str, experiment: str,
+                 run_name: str, model_name: str, model: PipelineModel, scores: dict,
+                 start: dt.datetime, model_type: str, note: str | None = None) -> DataFrame:
+    """Save a fitted pipeline as the model's next version and append its run
+    record (the model type and every parameter of the final stage as text,
+    the given metrics at step 0).  Returns the appended record."""
     runs = read_runs(spark, runs_path)
     version = next_version(runs, model_name)
     path = f"{models_root.rstrip('/')}/{model_name}_v{version}"
     model.write().overwrite().save(path)
     fitted = model.stages[-1]
-    params = {"model": type(estimator).__name__}
+    params = {"model": model_type}
     for p in fitted.params:
         if fitted.isSet(p) or p.name in ("regParam", "elasticNetParam", "numTrees",
                                           "maxDepth", "maxIter", "stepSize"):
@@ -161,6 +155,21 @@ def recorded_fit(spark: SparkSession, runs_path: str, models_root: str, experime
     return append_run(spark, runs_path, record)
 
 
+def recorded_fit(spark: SparkSession, runs_path: str, models_root: str, experiment: str,
+                 run_name: str, model_name: str, stages: list, estimator,
+                 train: DataFrame, evaluate, note: str | None = None) -> DataFrame:
+    """Fit features and estimator as one pipeline, evaluate it, save the
+    whole pipeline as the model's next version and append a run record.
+
+    ``evaluate(model) -> dict`` returns the metrics to record.  Returns
+    the appended record.
+    """
+    start = utc_now()
+    model = Pipeline(stages=list(stages) + [estimator]).fit(train)
+    return record_model(spark, runs_path, models_root, experiment, run_name, model_name,
+                        model, evaluate(model), start, type(estimator).__name__, note)
+
+
 def import_runs(exported: DataFrame, runs_path: str) -> str:
     """Append an exported run log, unchanged, to the run table at ``runs_path``."""
     exported.select(*RUN_COLUMNS).write.mode("append").parquet(runs_path)

@@ -462,12 +462,12 @@ def tracked_baseline_vs_tuned(spark: SparkSession, data_dir: str,
     tracking.recorded_fit(spark, runs_path, models_root, experiment, "baseline_lr",
                           "ads_baseline_lr", feature_stages(),
                           mdl.logistic(LABEL, regParam=0.0), train, evaluate)
+    start = tracking.utc_now()
     result = cross_validate(train, feature_stages(), mdl.logistic(LABEL), LOGISTIC_GRID)
-    best = result.points[result.best_index]
-    tracking.recorded_fit(
-        spark, runs_path, models_root, experiment, "tuned_lr", "ads_tuned_lr", feature_stages(),
-        mdl.logistic(LABEL, regParam=best["regParam"], elasticNetParam=best["elasticNetParam"]),
-        train, evaluate)
+    # Cross-validation already refit the winner on all training rows.
+    tracking.record_model(spark, runs_path, models_root, experiment, "tuned_lr", "ads_tuned_lr",
+                          result.best_model, evaluate(result.best_model), start,
+                          "LogisticRegression")
     train.unpersist()
     test.unpersist()
     runs = tracking.latest_runs(tracking.read_runs(spark, runs_path))
@@ -495,7 +495,7 @@ def ensemble_tuning_selection(spark: SparkSession, data_dir: str,
         tracking.append_run(spark, runs_path, tracking.new_record(
             experiment, f"{family.lower()}_tuned", params,
             {"cv_best_auc": best["cv_metric"], "test_auc": test_eval["auc_roc"],
-             "accuracy": test_eval["accuracy"]}, tracking._now()))
+             "accuracy": test_eval["accuracy"]}, tracking.utc_now()))
         rows.append((family, best.get("numTrees"), best.get("maxDepth"), best.get("maxIter"),
                      float(best["cv_metric"]), test_eval["auc_roc"]))
     top = max(r[4] for r in rows)

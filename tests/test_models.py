@@ -115,3 +115,13 @@ def test_linear_coefficients_match_least_squares(spark, sf_dir):
     beta, *_ = np.linalg.lstsq(design, train["price"].to_numpy(), rcond=None)
     got = np.array([rows[c] for c in housing.FEATURES] + [rows["intercept"]])
     assert np.allclose(got, beta, rtol=1e-6, atol=1e-8)
+
+
+def test_tracked_baseline_and_tuned_runs(spark, sf_dir):
+    rows = {r["run_name"]: r for r in ads.tracked_baseline_vs_tuned(spark, sf_dir).collect()}
+    assert set(rows) == {"baseline_lr", "tuned_lr"}
+    assert rows["baseline_lr"]["reg_param"] == 0.0 and rows["baseline_lr"]["elastic_net"] is None
+    assert rows["tuned_lr"]["reg_param"] in (0.01, 0.1)
+    assert rows["tuned_lr"]["elastic_net"] in (0.0, 0.5)
+    assert all(r["model"] == "LogisticRegression" and 0.8 <= r["test_auc"] <= 1.0
+               for r in rows.values())
