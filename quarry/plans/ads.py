@@ -68,10 +68,6 @@ def _scored(model, test: DataFrame) -> DataFrame:
             .persist())
 
 
-def _first(df: DataFrame):
-    return df.first()[0]
-
-
 def _evaluate(model, test: DataFrame) -> dict:
     """Exact test ROC and PR areas, accuracy and test size, in one pass over
     the scored test rows."""
