@@ -10,6 +10,8 @@ task.  Rule and regression metrics are single aggregations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +29,13 @@ def positive_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col))[1]
 
 
-def score_curve(df: DataFrame, label, score, prediction=None) -> DataFrame:
+def score_curve(df: DataFrame, label, score, prediction=None,
+                group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per distinct score s (descending): pos and neg at s, tp and fp
     (rows with score >= s), and the totals P and N.  With ``prediction``,
-    also ``hits``: rows at s whose prediction equals the label."""
+    also ``hits``: rows at s whose prediction equals the label.  With
+    ``group_cols``, one curve per group (for example per model)."""
+    g = list(group_cols)
     y, s = _c(label), _c(score)
     is_pos = (y == 1)
     sums = [F.sum(F.when(is_pos, 1).otherwise(0)).cast("bigint").alias("pos"),
@@ -39,16 +44,17 @@ def score_curve(df: DataFrame, label, score, prediction=None) -> DataFrame:
         hit = _c(prediction).cast("double") == y.cast("double")
         sums.append(F.sum(F.when(hit, 1).otherwise(0)).cast("bigint").alias("hits"))
     counts = (df.where(s.isNotNull() & y.isNotNull() & ~F.isnan(s.cast("double")))
-              .groupBy(s.cast("double").alias("threshold")).agg(*sums))
-    if not df.is_cached:
+              .groupBy(*g, s.cast("double").alias("threshold")).agg(*sums))
+    if not df.is_cached and not g:
         # The counts are read three times below; writing them once to the
         # shared checkpoint folder spares two more passes over the input.
         work_root(df.sparkSession)
         counts = counts.checkpoint(eager=True)
-    ranked = running_totals(counts, "threshold", ["pos", "neg"], descending=True)
+    ranked = running_totals(counts, "threshold", ["pos", "neg"], group_cols=g,
+                            descending=True)
     extra = ["hits"] if prediction is not None else []
     return ranked.select(
-        "threshold", "pos", "neg", *extra,
+        *g, "threshold", "pos", "neg", *extra,
         F.col("cum_pos").cast("bigint").alias("tp"), F.col("cum_neg").cast("bigint").alias("fp"),
         F.col("total_pos").cast("bigint").alias("P"), F.col("total_neg").cast("bigint").alias("N"))
 
@@ -96,12 +102,14 @@ def area_under_pr(df: DataFrame, label, score, out: str = "auc_pr") -> DataFrame
     return score_curve(df, label, score).agg(_pr_area().alias(out))
 
 
-def binary_summary(df: DataFrame, label, score, prediction) -> DataFrame:
+def binary_summary(df: DataFrame, label, score, prediction,
+                   group_cols: Sequence[str] = ()) -> DataFrame:
     """ROC area, PR area, accuracy and row count of scored rows in one
-    aggregation over the score curve (rows with a NULL score are left out)."""
-    curve = score_curve(df, label, score, prediction)
+    aggregation over the score curve (rows with a NULL score are left out);
+    one row per group with ``group_cols``."""
+    curve = score_curve(df, label, score, prediction, group_cols)
     n = F.sum(F.col("pos") + F.col("neg"))
-    return curve.agg(_roc_area().alias("auc_roc"), _pr_area().alias("auc_pr"),
+    return curve.groupBy(*group_cols).agg(_roc_area().alias("auc_roc"), _pr_area().alias("auc_pr"),
                      F.try_divide(F.sum("hits").cast("double"), n.cast("double")).alias("accuracy"),
                      F.coalesce(n, F.lit(0)).cast("bigint").alias("n"))
 
@@ -138,13 +146,41 @@ def precision_recall_f1(df: DataFrame, label, prediction) -> DataFrame:
     return pr.select("precision", "recall", f1.alias("f1"))
 
 
-def regression_errors(df: DataFrame, label, prediction) -> DataFrame:
+def regression_errors(df: DataFrame, label, prediction,
+                      group_cols: Sequence[str] = ()) -> DataFrame:
     """RMSE, MAE and R^2 = 1 - SSE / SST (about the mean of the label, not
-    clamped) in one aggregation."""
+    clamped) in one aggregation; one row per group with ``group_cols``."""
     y = _c(label).cast("double")
     e = y - _c(prediction).cast("double")
-    stats = df.agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
+    stats = df.groupBy(*group_cols).agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae"),
                    F.sum(e * e).alias("sse"), (F.var_pop(y) * F.count(y)).alias("sst"))
-    return stats.select(F.sqrt("mse").alias("rmse"), "mae",
+    return stats.select(*group_cols, F.sqrt("mse").alias("rmse"), "mae",
                         (F.lit(1.0) - F.try_divide(F.col("sse"), F.when(F.col("sst") > 0,
                                                                          F.col("sst")))).alias("r2"))
+
+
+def compare_classifiers(models: Sequence[tuple[str, object]], test: DataFrame,
+                        label: str = "label") -> DataFrame:
+    """Score every fitted classifier on the same test rows and report ROC
+    area, PR area, accuracy and test size per model.  The scored rows of
+    all models are stacked with a model column, so one grouped pass
+    computes every model's metrics."""
+    stacked = None
+    for name, model in models:
+        scored = model.transform(test).select(
+            F.lit(name).alias("model"), F.col(label).alias("_y"),
+            positive_probability().alias("_s"), F.col("prediction").alias("_p"))
+        stacked = scored if stacked is None else stacked.unionByName(scored)
+    return binary_summary(stacked, "_y", "_s", "_p", ["model"]).withColumnRenamed("n", "n_test")
+
+
+def compare_regressors(models: Sequence[tuple[str, object]], test: DataFrame,
+                       label: str = "label") -> DataFrame:
+    """RMSE, MAE and R^2 of every fitted regressor on the same test rows, in
+    one grouped aggregation over the stacked predictions."""
+    stacked = None
+    for name, model in models:
+        scored = model.transform(test).select(F.lit(name).alias("model"),
+                                              F.col(label).alias("_y"), "prediction")
+        stacked = scored if stacked is None else stacked.unionByName(scored)
+    return regression_errors(stacked, "_y", "prediction", ["model"])

@@ -369,20 +369,20 @@ def ads_boosted_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _compare(spark: SparkSession, data_dir: str, named: list[tuple[str, object]]) -> list[dict]:
     """Fit the feature stages once on the training rows, then each estimator
-    on the same cached feature table, and score all on the same test rows."""
+    on the same cached feature table; score all models on the same test
+    rows in one grouped pass."""
     data = prepared(spark, data_dir)
     train, test = split(data)
     features = Pipeline(stages=feature_stages()).fit(train)
     train_x = features.transform(train).persist()
     test_x = features.transform(test).persist()
-    out = []
-    for name, est in named:
-        fitted = est.fit(train_x)
-        model = PipelineModel(stages=features.stages + [fitted])
-        out.append({"model": name, "fitted": model, **_evaluate(fitted, test_x)})
+    fitted = [(name, est.fit(train_x)) for name, est in named]
+    scores = {r["model"]: r for r in mx.compare_classifiers(fitted, test_x, LABEL).collect()}
     train_x.unpersist()
     test_x.unpersist()
-    return out
+    return [{"model": name, "fitted": PipelineModel(stages=features.stages + [m]),
+             "auc_roc": scores[name]["auc_roc"], "accuracy": scores[name]["accuracy"],
+             "n_test": scores[name]["n_test"]} for name, m in fitted]
 
 
 def ads_forest_boosted_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,16 +79,21 @@ def housing_regressor_comparison(spark: SparkSession, data_dir: str) -> DataFram
     df = _housing(spark, data_dir)
     cols = feature_columns(df)
     inside = unit_hash(str(SPLIT_SEED), F.col(KEY)) < F.lit(TRAIN_FRACTION)
-    train, test = df.where(inside).persist(), df.where(~inside).persist()
-    rows = []
-    for name, est in (("LinearRegression", mdl.linear_regression(LABEL)),
-                      ("RandomForest", mdl.forest_regressor(LABEL)),
-                      ("GBT", mdl.boosted_regressor(LABEL))):
-        model = Pipeline(stages=fx.feature_stages(cols) + [est]).fit(train)
-        r = mx.regression_errors(model.transform(test), LABEL, "prediction").first()
-        rows.append((name, r["rmse"], r["mae"], r["r2"]))
-    train.unpersist()
-    test.unpersist()
+    train, test = df.where(inside), df.where(~inside)
+    # Features are fitted once on the training rows and shared by all models.
+    features = Pipeline(stages=fx.feature_stages(cols)).fit(train)
+    train_x = features.transform(train).persist()
+    test_x = features.transform(test).persist()
+    fitted = [(name, est.fit(train_x)) for name, est in (
+        ("LinearRegression", mdl.linear_regression(LABEL)),
+        ("RandomForest", mdl.forest_regressor(LABEL)),
+        ("GBT", mdl.boosted_regressor(LABEL)))]
+    rows = [(r["model"], r["rmse"], r["mae"], r["r2"])
+            for r in mx.compare_regressors(fitted, test_x, LABEL).collect()]
+    train_x.unpersist()
+    test_x.unpersist()
+    order = {name: i for i, (name, _) in enumerate(fitted)}
+    rows.sort(key=lambda r: order[r[0]])
     return spark.createDataFrame(rows, "model string, rmse double, mae double, r2 double")
 
 

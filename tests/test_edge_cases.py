@@ -156,3 +156,16 @@ def test_binary_summary_equals_separate_metrics(spark):
     assert row["auc_roc"] == pytest.approx(0.875)
     assert row["auc_pr"] == pytest.approx(mx.area_under_pr(df, "y", "s").first()[0])
     assert row["accuracy"] == pytest.approx(0.75) and row["n"] == 4
+
+
+def test_grouped_summary_equals_per_group_metrics(spark):
+    rows = [("a", 0, 0.1, 0.0), ("a", 1, 0.9, 1.0), ("a", 0, 0.6, 1.0),
+            ("b", 0, 0.1, 0.0), ("b", 0, 0.5, 1.0), ("b", 1, 0.5, 1.0), ("b", 1, 0.9, 1.0)]
+    df = spark.createDataFrame(rows, "g string, y int, s double, p double")
+    got = {r["g"]: r for r in mx.binary_summary(df, "y", "s", "p", ["g"]).collect()}
+    for g in ("a", "b"):
+        one = mx.binary_summary(df.where(F.col("g") == g), "y", "s", "p").first()
+        assert got[g]["auc_roc"] == pytest.approx(one["auc_roc"])
+        assert got[g]["auc_pr"] == pytest.approx(one["auc_pr"])
+        assert got[g]["accuracy"] == pytest.approx(one["accuracy"]) and got[g]["n"] == one["n"]
+    assert got["b"]["auc_roc"] == pytest.approx(0.875)
