@@ -43,6 +43,17 @@ def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*stats).alias("_s")).select(F.explode("_s").alias("_p")).select("_p.*")
 
 
+def summarize_text_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """For text columns: non-null count, distinct count and the smallest and
+    largest value, one row per column, from one aggregation pass."""
+    cols = list(cols) if cols else [f.name for f in df.schema.fields
+                                    if f.dataType.simpleString() == "string"]
+    stats = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("count"),
+                      F.count_distinct(c).alias("distinct"), F.min(c).alias("min"),
+                      F.max(c).alias("max")) for c in cols]
+    return df.agg(F.array(*stats).alias("_s")).select(F.explode("_s").alias("_p")).select("_p.*")
+
+
 def exact_quantiles(df: DataFrame, cols: Sequence[str],
                     probs: Sequence[tuple[str, float]] = QUARTILES) -> DataFrame:
     """For each column and (name, q): the smallest value v with at least

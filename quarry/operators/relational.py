@@ -181,3 +181,12 @@ def average_by(df: DataFrame, key: Column, value: str, scale: int, key_name: str
     order = F.desc_nulls_last(out) if descending else F.asc_nulls_last(out)
     return (df.groupBy(key.alias(key_name)).agg(round_mean(value, scale).alias(out))
             .orderBy(order, F.asc_nulls_last(key_name)))
+
+
+def join_outer(left: DataFrame, right: DataFrame, on: str | Sequence[str],
+               how: str = "full") -> DataFrame:
+    """Left, right or full outer join on shared key columns; unmatched rows
+    keep NULLs on the other side."""
+    if how not in ("left", "right", "full"):
+        raise ValueError("how must be 'left', 'right' or 'full'")
+    return left.join(right, on, how)

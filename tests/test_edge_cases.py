@@ -169,3 +169,18 @@ def test_grouped_summary_equals_per_group_metrics(spark):
         assert got[g]["auc_pr"] == pytest.approx(one["auc_pr"])
         assert got[g]["accuracy"] == pytest.approx(one["accuracy"]) and got[g]["n"] == one["n"]
     assert got["b"]["auc_roc"] == pytest.approx(0.875)
+
+
+def test_outer_joins_keep_unmatched_rows(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, l string")
+    right = spark.createDataFrame([(2, "x"), (3, "y")], "k int, r string")
+    assert relational.join_outer(left, right, "k", "full").count() == 3
+    assert relational.join_outer(left, right, "k", "left").count() == 2
+    assert relational.join_outer(left, right, "k", "right").count() == 2
+
+
+def test_text_summary(spark):
+    df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4)], "t string, n int")
+    row = explore.summarize_text_columns(df).first()
+    assert (row["column_name"], row["count"], row["distinct"], row["min"], row["max"]) == \
+        ("t", 3, 2, "a", "b")
