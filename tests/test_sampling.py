@@ -108,3 +108,15 @@ def test_oversampling_repeats_minority_rows(spark):
     assert len(zeros) == 100 and set(ones) == set(range(30))
     assert all(3 <= ones.count(i) <= 4 for i in range(30))
     assert abs(len(ones) - 100) <= 4 * math.sqrt(30) + 1
+
+
+def test_boundary_refinement_matches_brute_force(spark, monkeypatch):
+    from quarry.operators import sampling
+    # Coarse bands (4, then 32, then 256 per range) force every refinement level.
+    monkeypatch.setattr(sampling, "BOUNDARY_ROWS", 3)
+    monkeypatch.setattr(sampling, "_SHIFTS", (62, 59, 56, 0))
+    df = spark.range(5000).select((F.col("id") % 7).alias("v"), F.col("id").alias("i"))
+    got = sorted(r["i"] for r in sampling.sample_exact(df, n=777, seed=5, identity=["i"]).collect())
+    keyed = df.withColumn("_h", F.xxhash64(F.lit(5), F.col("i")))
+    want = sorted(r["i"] for r in keyed.orderBy("_h").limit(777).collect())
+    assert got == want
