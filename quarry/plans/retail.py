@@ -286,7 +286,7 @@ def top_customers_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 RETAIL_TYPED_INGEST_SQL = f"""
 SELECT invoice_no, stock_code, description, quantity,
-       {_VALID_DATE_SQL} AS invoice_ts, unit_price, customer_id, country,
+       ({_VALID_DATE_SQL}) AT TIME ZONE 'UTC' AS invoice_ts, unit_price, customer_id, country,
        starts_with(invoice_no, 'C') AS is_cancellation
 FROM retail_lines WHERE ({_VALID_DATE_SQL}) IS NOT NULL
 """
