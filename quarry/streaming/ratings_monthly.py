@@ -31,7 +31,7 @@ def monthly_averages(state: DataFrame) -> DataFrame:
 
 
 def update_monthly_ratings(spark: SparkSession, source: str, checkpoint: str,
-                           output_path: str, files_per_batch: int | None = 1) -> None:
+                           output_path: str, files_per_batch: int | None = None) -> None:
     """Fold every newly arrived ratings file into the running state and
     rewrite the result table at ``output_path``."""
     use_utc(spark)

@@ -21,7 +21,7 @@ def country_state(lines: DataFrame) -> DataFrame:
 
 
 def update_country_totals(spark: SparkSession, source: str, checkpoint: str,
-                          output_path: str, files_per_batch: int | None = 1) -> None:
+                          output_path: str, files_per_batch: int | None = None) -> None:
     stream = file_stream(spark, source, spark.createDataFrame([], RETAIL_SCHEMA).schema,
                          files_per_batch)
     run_until_caught_up(country_state(stream), checkpoint, output_path)
