@@ -14,6 +14,8 @@ Subpackages:
 * ``quarry.ml``        - features, models, exact metrics, tuning, run records
 * ``quarry.plans``     - the named jobs over the analytics tables
 * ``quarry.streaming`` - incremental versions of two aggregations
+
+``python -m quarry <job> <data_dir>`` runs one job from the command line.
 """
 
 __version__ = "0.1.0"
