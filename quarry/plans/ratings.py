@@ -176,37 +176,39 @@ def valid_rating(col: str = "rating"):
 def ratings_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows failing each validity check, all six checks always present.
 
-    The table is reduced once to distinct rows with their multiplicity;
-    every check is a sum over that reduction (the reduction's shuffle is
-    shared by both aggregates below).
+    One scan: the table is reduced to distinct rows with their multiplicity,
+    those to (user, movie) pairs carrying the per-check row counts, and a
+    last aggregation adds them up.  Both reductions combine inside each map
+    task first, so a group of copies holding a third of the table costs one
+    partial row per task.
     """
     cols = ["user_id", "movie_id", "rating", "time_recorded"]
     g = _ratings(spark, data_dir).groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
 
     def n_if(cond):
-        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
 
-    row_checks = g.agg(
+    pairs = g.groupBy("user_id", "movie_id").agg(
+        F.count(F.lit(1)).alias("d"), F.sum("n").alias("rows"),
         n_if(F.col("rating").isNull()).alias("null_rating"),
         n_if(F.col("rating").isNotNull() & ~F.coalesce(valid_rating(), F.lit(False)))
         .alias("rating_out_of_range"),
         n_if(F.col("time_recorded").isNull()).alias("null_time"),
-        n_if(F.col("movie_id").isNull()).alias("null_movie"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_row"))
-    pairs = (g.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
-             .groupBy("user_id", "movie_id")
-             .agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("rows")))
-    pair_check = pairs.agg(n_if_pairs().alias("rerated_pair"))
-    stacked = row_checks.unpivot([], list(QUALITY_CHECKS[:5]), "check", "bad_rows").unionByName(
-        pair_check.unpivot([], ["rerated_pair"], "check", "bad_rows"))
+        F.sum(F.col("n") - 1).alias("repeated_row"))
+    keyed = F.col("movie_id").isNotNull() & F.col("user_id").isNotNull()
+    totals = pairs.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_rating", "rating_out_of_range", "null_time")],
+        F.coalesce(F.sum(F.when(F.col("movie_id").isNull(), F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("null_movie"),
+        F.coalesce(F.sum("repeated_row"), F.lit(0)).cast("bigint").alias("repeated_row"),
+        F.coalesce(F.sum(F.when(keyed & (F.col("d") > 1), F.col("rows"))), F.lit(0))
+        .cast("bigint").alias("rerated_pair"))
+    stacked = totals.unpivot([], list(QUALITY_CHECKS), "check", "bad_rows")
     order = F.array_position(F.array(*[F.lit(c) for c in QUALITY_CHECKS]), F.col("check"))
     return stacked.orderBy(order)
 
 
-def n_if_pairs():
-    return F.coalesce(F.sum(F.when(F.col("d") > 1, F.col("rows"))), F.lit(0)).cast("bigint")
-
-
 # ---------------------------------------------------------------- tables
 
 RATINGS_TABLE_REGISTER_SQL = "SELECT * FROM movie_ratings"

@@ -35,3 +35,9 @@ def test_no_python_evaluation(spark, sf_dir):
                ratings.ratings_by_month(spark, sf_dir)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quality_checks_scan_the_table_once(spark, sf_dir):
+    plan = _plan(ratings.ratings_quality_check(spark, sf_dir))
+    assert plan.count("FileScan parquet") == 1
+
