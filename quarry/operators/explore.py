@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from quarry.operators.running import running_totals
+from quarry.session import work_root
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
@@ -60,6 +61,11 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str],
     q x count values <= v (NULLs ignored).  One row per column."""
     counted = (_long_form(df, cols).where(F.col("value").isNotNull())
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
+    if not df.is_cached:
+        # The counts are read several times below; writing them once to the
+        # shared checkpoint folder keeps the input to a single scan.
+        work_root(df.sparkSession)
+        counted = counted.checkpoint(eager=True)
     ranked = running_totals(counted, "value", ["n"], group_cols=["column_name"])
     return ranked.groupBy("column_name").agg(*[
         F.min(F.when(F.col("cum_n") >= F.col("total_n") * F.lit(q), F.col("value"))).alias(name)
