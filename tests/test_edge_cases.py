@@ -184,3 +184,10 @@ def test_text_summary(spark):
     row = explore.summarize_text_columns(df).first()
     assert (row["column_name"], row["count"], row["distinct"], row["min"], row["max"]) == \
         ("t", 3, 2, "a", "b")
+
+
+def test_class_weights_join_path_for_many_classes(spark, monkeypatch):
+    monkeypatch.setattr(fx, "MAX_LITERAL_CLASSES", 1)
+    df = spark.createDataFrame([(i, i % 3) for i in range(9)] + [(9, None)], "id int, y int")
+    got = {r["id"]: r["weight"] for r in fx.class_weights(df, "y").collect()}
+    assert got[0] == pytest.approx(10 / (4 * 3)) and got[9] == pytest.approx(10 / 4)
