@@ -18,7 +18,7 @@ from quarry.functions.scalar import epoch_to_timestamp, round_mean
 from quarry.operators.dedup import keep_preferred
 from quarry.operators.explore import approx_quantiles, histogram
 from quarry.operators.sampling import row_identity, sample_exact
-from quarry.session import fresh_dir, use_utc
+from quarry.session import fresh_dir, use_utc, work_root
 from quarry.sources import catalog
 from quarry.sources.files import read_table, table_path
 
@@ -138,8 +138,15 @@ def ratings_one_percent_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_sample_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-bin histogram of the ratings in the one percent sample."""
-    return histogram(one_percent_sample(spark, data_dir), "rating", 10)
+    """Ten-bin histogram of the ratings in the one percent sample.
+
+    The sample is written once to the shared checkpoint folder, so the
+    histogram's two passes (bounds, then counts) read the small sample
+    instead of drawing it from the whole table twice.
+    """
+    work_root(spark)
+    sample = one_percent_sample(spark, data_dir).select("rating").checkpoint(eager=True)
+    return histogram(sample, "rating", 10)
 
 
 def rating_quartiles_approx(spark: SparkSession, data_dir: str,
