@@ -82,3 +82,18 @@ def test_csv_round_trip_keeps_types_and_text(spark, odd_dir, tmp_path):
                                  "estimated_salary": "int", "purchased": "int"}
     original = spark.read.parquet(os.path.join(odd_dir, "ad_responses.parquet"))
     assert _rows(back) == _rows(original)
+
+
+def test_table_schemas_list_every_column_in_order(spark, sf_dir):
+    rows = tables.table_schemas(spark, sf_dir).collect()
+    got = {}
+    for r in rows:
+        got.setdefault(r["table_name"], []).append((r["position"], r["column_name"], r["data_type"]))
+    assert set(got) == set(tables.ANALYTICS_TABLES)
+    for name, cols in got.items():
+        schema = spark.read.parquet(os.path.join(sf_dir, f"{name}.parquet")).schema
+        assert cols == [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    run_log = dict((c, t) for _, c, t in got["run_log"])
+    assert run_log["params"] == "array<struct<key:string,value:string>>"
+    assert run_log["start_time"] == "timestamp" and dict(
+        (c, t) for _, c, t in got["movie_ratings"])["rating"] == "float"
