@@ -94,9 +94,11 @@ def test_approximate_quartiles_within_rank_error(spark, sf_dir):
     assert got["q1"] <= got["median"] <= got["q3"]
 
 
-def test_preview_has_five_distinct_input_rows(spark, sf_dir):
+def test_preview_has_five_input_rows(spark, sf_dir):
     rows = ratings.ratings_preview(spark, sf_dir).collect()
     assert len(rows) == 5
+    whole = _multiset(ratings._ratings(spark, sf_dir).collect())
+    assert all(whole.get(k, 0) >= c for k, c in _multiset(rows).items())
 
 
 def test_oversampling_repeats_minority_rows(spark):
