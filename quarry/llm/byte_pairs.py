@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import pickle
 import re
+import zlib
+from collections import defaultdict
 from functools import lru_cache
 
 import numpy as np
@@ -58,8 +61,16 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def encode_word(ranks: bytes, word: str) -> bytes:
-    """The word's ids as 32-bit numbers."""
-    return np.array(encoder(ranks).encode_ordinary(word), "<i4").tobytes()
+    """The word's ids as 16-bit numbers; a vocabulary has 65,536 tokens at most."""
+    return np.array(encoder(ranks).encode_ordinary(word), "<u2").tobytes()
+
+
+def pack(value) -> bytes:
+    return zstandard.compress(pickle.dumps(value), 3)
+
+
+def unpack(data: bytes):
+    return pickle.loads(zstandard.decompress(data))
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
@@ -70,7 +81,8 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 
     The corpus is handled in as many parts as it is read in (or as shuffles
     have partitions, if that is fewer).  A word is sent once per part, however
-    often it occurs there, so common words weigh no more than others.
+    often it occurs there, so common words weigh no more than others; words and
+    texts travel compressed.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
@@ -81,51 +93,69 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     def distinct_words(batches):
         held: set[str] = set()
         part = 0
+
+        def packed():
+            own = defaultdict(list)
+            for word in sorted(held):
+                own[zlib.crc32(word.encode()) % parts].append(word)
+            held.clear()
+            return pa.record_batch([pa.array(own, pa.int32()), pa.array([part] * len(own), pa.int32()),
+                                    pa.array(map(pack, own.values()), pa.binary())], names=["bucket", "part", "data"])
+
         for batch in batches:
-            for part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for part, text in zip(*(c.to_pylist() for c in batch.columns)):
                 held.update(split_words(text))
                 if len(held) > HELD_WORDS:
-                    yield pa.record_batch([pa.array([part] * len(held), pa.int32()), pa.array(held, pa.string())], names=["part", "word"])
-                    held = set()
-        yield pa.record_batch([pa.array([part] * len(held), pa.int32()), pa.array(held, pa.string())], names=["part", "word"])
+                    yield packed()
+        yield packed()
 
     def encode_words(batches):
+        known: dict[str, bytes] = {}
         for batch in batches:
-            ids = [encode_word(shared.value, word) for word in batch.column(0).to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(ids, pa.binary())], names=["word", "parts", "data"])
+            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
+                words = unpack(data)
+                if len(known) > HELD_WORDS:
+                    known.clear()
+                known.update((w, encode_word(shared.value, w)) for w in words if w not in known)
+                both = pack((words, [known[w] for w in words]))
+                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([both])], names=["part", "data"])
 
     @F.pandas_udf("binary")
-    def pack(text):
-        return text.map(lambda x: zstandard.compress(x.encode(), 3))
+    def packed_text(text):
+        return text.map(pack)
 
     def assemble(batches):
         known: dict[str, bytes] = {}
         for batch in batches:
-            doc_ids, found = [], []
-            for doc_id, word, data in zip(*(c.to_pylist() for c in batch.columns)):
-                if word is not None:
-                    known[word] = data
-                    continue
-                words = split_words(zstandard.decompress(data).decode())
-                try:
-                    own = b"".join(map(known.__getitem__, words))
-                except KeyError:  # this part was read in other pieces the second time
-                    known.update((w, encode_word(shared.value, w)) for w in set(words) - known.keys())
-                    own = b"".join(map(known.__getitem__, words))
-                doc_ids.append(doc_id)
-                found.append(own)
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.record_batch([pa.array(doc_ids, batch.schema.field(0).type), ids], names=["doc_id", "ids"])
-
-    words = (read.select("part", "text").mapInArrow(distinct_words, "part int, word string")
-             .groupBy("word").agg(F.collect_set("part").alias("parts"))
-             .mapInArrow(encode_words, "word string, parts array<int>, data binary")
-             .select(F.explode("parts").alias("part"), F.lit(None).cast(docs.schema["doc_id"].dataType).alias("doc_id"), "word", "data"))
-    texts = read.select("part", "doc_id", F.lit(None).cast("string").alias("word"), pack("text").alias("data"))
-    return (words.union(texts).repartitionById(parts, F.col("part")).sortWithinPartitions(F.col("word").isNull())
-            .select("doc_id", "word", "data")
-            .mapInArrow(assemble, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>"))
+            doc_ids, found, held = [], [], 0
+            for n, (doc_id, is_text, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
+                if is_text:
+                    words = split_words(unpack(data))
+                    try:
+                        own = b"".join(map(known.__getitem__, words))
+                    except KeyError:  # this part was read in other pieces the second time
+                        known.update((w, encode_word(shared.value, w)) for w in set(words) - known.keys())
+                        own = b"".join(map(known.__getitem__, words))
+                    doc_ids.append(doc_id)
+                    found.append(own)
+                    held += len(own)
+                else:
+                    known.update(zip(*unpack(data)))
+                if held > 1 << 22 or n == len(batch):
+                    ends = np.cumsum([0, *(len(x) // 2 for x in found)], dtype=np.int32)
+                    ids = np.frombuffer(b"".join(found), "<u2").astype(np.int32)
+                    yield pa.record_batch([pa.array(doc_ids, batch.schema.field(0).type),
+                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
+                    doc_ids, found, held = [], [], 0
+
+    kind = docs.schema["doc_id"].dataType
+    words = (read.select("part", "text").mapInArrow(distinct_words, "bucket int, part int, data binary")
+             .repartitionById(parts, F.col("bucket")).select("part", "data").mapInArrow(encode_words, "part int, data binary")
+             .select("part", F.lit(None).cast(kind).alias("doc_id"), F.lit(False).alias("is_text"), "data"))
+    texts = read.select("part", "doc_id", F.lit(True).alias("is_text"), packed_text("text").alias("data"))
+    return (words.union(texts).repartitionById(parts, F.col("part")).sortWithinPartitions("is_text")
+            .select("doc_id", "is_text", "data")
+            .mapInArrow(assemble, f"doc_id {kind.simpleString()}, ids array<int>"))
 
 
 def with_decoded(encoded: DataFrame, ranks_path: str | None = None, column: str = "decoded") -> DataFrame:
