@@ -60,6 +60,27 @@ def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=token_ranks(ranks), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def token_table(ranks: bytes) -> pa.Array:
+    """The bytes of each token, by id."""
+    tokens = [None] * (1 + max(token_ranks(ranks).values()))
+    for token, rank in token_ranks(ranks).items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
+
+
+def join_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """Join every list of ids with the token table and string its bytes together."""
+    found = table.take(ids.flatten())
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    if not len(found):
+        return pa.array([b""] * len(ids), pa.binary())
+    ends = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1)
+    counts = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[counts].tobytes()), found.buffers()[2]])
+
+
 def encode_word(ranks: bytes, word: str) -> bytes:
     """The word's ids as 16-bit numbers; a vocabulary has 65,536 tokens at most."""
     return np.array(encoder(ranks).encode_ordinary(word), "<u2").tobytes()
@@ -73,11 +94,13 @@ def unpack(data: bytes):
     return pickle.loads(zstandard.decompress(data))
 
 
-def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool = False) -> DataFrame:
     """Token ids of every document: ``doc_id`` and ``ids`` (array of int), one row per input row.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  A null
     or empty text has no ids.  Strings of special tokens are ordinary text.
+    ``decode_again`` adds ``decoded``, the bytes that the ids stand for, in the
+    same pass; :func:`with_decoded` does so for ids from elsewhere.
 
     The corpus is handled in as many parts as it is read in (or as shuffles
     have partitions, if that is fewer).  A word is sent once per part, however
@@ -144,8 +167,11 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
                 if held > 1 << 22 or n == len(batch):
                     ends = np.cumsum([0, *(len(x) // 2 for x in found)], dtype=np.int32)
                     ids = np.frombuffer(b"".join(found), "<u2").astype(np.int32)
-                    yield pa.record_batch([pa.array(doc_ids, batch.schema.field(0).type),
-                                           pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], names=["doc_id", "ids"])
+                    out = {"doc_id": pa.array(doc_ids, batch.schema.field(0).type),
+                           "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
+                    if decode_again:
+                        out["decoded"] = join_tokens(out["ids"], token_table(shared.value))
+                    yield pa.record_batch(out)
                     doc_ids, found, held = [], [], 0
 
     kind = docs.schema["doc_id"].dataType
@@ -155,7 +181,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     texts = read.select("part", "doc_id", F.lit(True).alias("is_text"), packed_text("text").alias("data"))
     return (words.union(texts).repartitionById(parts, F.col("part")).sortWithinPartitions("is_text")
             .select("doc_id", "is_text", "data")
-            .mapInArrow(assemble, f"doc_id {kind.simpleString()}, ids array<int>"))
+            .mapInArrow(assemble, f"doc_id {kind.simpleString()}, ids array<int>" + ", decoded binary" * decode_again))
 
 
 def with_decoded(encoded: DataFrame, ranks_path: str | None = None, column: str = "decoded") -> DataFrame:
@@ -168,23 +194,14 @@ def with_decoded(encoded: DataFrame, ranks_path: str | None = None, column: str
 
     @F.arrow_udf("binary")
     def decode(ids):
-        tokens = [None] * (1 + max(token_ranks(shared.value).values()))
-        for token, rank in token_ranks(shared.value).items():
-            tokens[rank] = token
-        found = pa.array(tokens, pa.binary()).take(ids.flatten())
-        if found.null_count:
-            raise ValueError("an id is not in the vocabulary")
-        ends = np.frombuffer(found.buffers()[1], np.int32, len(found) + 1) if len(found) else np.zeros(1, np.int32)
-        counts = np.cumsum([0, *(n or 0 for n in ids.value_lengths().to_pylist())])
-        data = found.buffers()[2] if len(found) else pa.py_buffer(b"")
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[counts].astype(np.int32).tobytes()), data])
+        return join_tokens(ids, token_table(shared.value))
 
     return encoded.withColumn(column, decode(F.col("ids")))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the ``documents`` table and decode the ids again, as checksums."""
-    found = with_decoded(encode(read_table(spark, data_dir, "documents", ["doc_id", "text"])))
+    found = encode(read_table(spark, data_dir, "documents", ["doc_id", "text"]), decode_again=True)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))

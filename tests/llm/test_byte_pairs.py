@@ -32,6 +32,8 @@ def test_ids_and_round_trip(spark, monkeypatch, held):
     key = lambda r: (r[0] is None, r[0], r[1])
     assert sorted(((r["doc_id"], r["ids"]) for r in got), key=key) == sorted(((i, whole(t)) for i, t, _ in rows), key=key)
     assert sorted(bytes(r["decoded"]) for r in got) == sorted((t or "").encode() for _, t, _ in rows)
+    again = bp.encode(df, decode_again=True).collect()
+    assert sorted(bytes(r["decoded"]) for r in again) == sorted((t or "").encode() for _, t, _ in rows)
     assert bp.with_decoded(bp.encode(df.limit(0))).count() == 0
 
 
