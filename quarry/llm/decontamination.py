@@ -5,11 +5,11 @@ Aho-Corasick automaton over all windows reads each document once, word by
 word, and every find is mapped back to its place in the original text.
 """
 
-from __future__ import annotations
-
 import re
+from collections.abc import Iterator
 
 import ahocorasick
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -88,6 +88,15 @@ def joined_spans(found):
     return out
 
 
+def shared_windows(benchmark: DataFrame, window: int):
+    """Yield the windows for one pass after another, as broadcasts of bounded size."""
+    windows = item_windows(benchmark, window)
+    passes = max(1, -(-windows.count() // AUTOMATON_WINDOWS))
+    for n in range(passes):
+        own = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == n).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast([(bytes(r["words"]), r["item_id"]) for r in own])
+
+
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Find the benchmark's word windows in every document.
 
@@ -101,13 +110,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     Windows beyond ``AUTOMATON_WINDOWS`` are dealt by hash to further passes
     over the documents, whose finds are merged, so memory stays bounded.
     """
-    windows = item_windows(benchmark, window)
-    passes = max(1, -(-windows.count() // AUTOMATON_WINDOWS))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("binary").alias("text"))
     parts = []
-    for n in range(passes):
-        own = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == n).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(bytes(r["words"]), r["item_id"]) for r in own])
+    for shared in shared_windows(benchmark, window):
 
         def scan(batches, shared=shared):
             finder = WindowFinder(shared.value)
@@ -121,7 +126,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
         kind = docs.schema["doc_id"].dataType.simpleString()
         parts.append(rows.mapInArrow(scan, f"row long, doc_id {kind}, n_words long, found {FOUND}, items array<string>"))
-    if passes == 1:
+    if len(parts) == 1:
         return parts[0].drop("row")
     every = parts[0]
     for part in parts[1:]:
@@ -132,6 +137,24 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")).drop("row")
 
 
+def clean_test(shared):
+    """A column function that is true for texts without any of the shared windows."""
+    @F.pandas_udf("boolean")
+    def is_clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        finder = WindowFinder(shared.value)
+        for texts in batches:
+            yield texts.map(lambda text: not finder.find(text)[1]).astype(bool)
+
+    return is_clean
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """Keep the documents that hold no window of the benchmark; all columns stay."""
+    for shared in shared_windows(benchmark, window):
+        docs = docs.where(clean_test(shared)(F.col("text").cast("binary")))
+    return docs
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each document inside 10-word windows of benchmark items, and which items."""
     found = benchmark_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

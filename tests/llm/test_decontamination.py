@@ -50,6 +50,15 @@ def test_finds_match_plain_search(spark, monkeypatch, limit):
         assert [(x["start"], x["end"]) for x in row["found"]] == [(places[a].start(), places[b].end()) for a, b in spans]
 
 
+@pytest.mark.parametrize("limit", [dc.AUTOMATON_WINDOWS, 2])
+def test_clean_documents_stay_whole(spark, monkeypatch, limit):
+    monkeypatch.setattr(dc, "AUTOMATON_WINDOWS", limit)
+    docs = spark.createDataFrame([(1, "x a-B c d e", 1), (2, "a b c", 2), (3, None, 3), (None, "b c d e f", 4)], "doc_id long, text string, found int")
+    items = spark.createDataFrame([(1, "A b c D e!"), (2, "q r s t u v")], "item_id long, text string")
+    kept = dc.drop_contaminated(docs, items, 4)
+    assert kept.columns == docs.columns and sorted(r["found"] for r in kept.collect()) == [2, 3]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
