@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (MinMaxScaler, OneHotEncoder, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -88,26 +88,12 @@ def std_scaled(df: DataFrame, cols: Sequence[str], keep: Sequence[str],
     return model.transform(df).select(*keep, as_array("_scaled").alias(out))
 
 
-# Above this many classes the weights are joined rather than inlined.
-MAX_LITERAL_CLASSES = 10_000
-
-
 def class_weights(df: DataFrame, label: str, out: str = "weight") -> DataFrame:
     """Weight N / (C x N_c) for each row, balancing the classes: every
-    class's weights sum to N / C.  Only the per-class counts (one row per
-    class) reach the driver; the weights go back as a literal map, so the
-    table is read once more without a join."""
-    grouped = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n_c"))
-    if grouped.limit(MAX_LITERAL_CLASSES + 1).count() > MAX_LITERAL_CLASSES:
-        # Too many classes for a literal: join the per-class weights instead.
-        stats = grouped.agg(F.sum("_n_c").alias("n"), F.count(F.lit(1)).alias("c")).first()
-        weights = grouped.select(label, (F.lit(float(stats["n"]))
-                                         / (F.lit(float(stats["c"])) * F.col("_n_c"))).alias(out))
-        return df.join(weights, df[label].eqNullSafe(weights[label]), "left").drop(weights[label])
-    counts = {r[label]: r["_n_c"] for r in grouped.collect()}
-    n, c = sum(counts.values()), len(counts)
-    known = [(k, n / (c * v)) for k, v in counts.items() if k is not None]
-    weight = F.create_map(*[x for k, w in known for x in (F.lit(k), F.lit(w))])[F.col(label)]
-    if None in counts:
-        weight = F.when(F.col(label).isNull(), F.lit(n / (c * counts[None]))).otherwise(weight)
-    return df.withColumn(out, weight.cast("double"))
+    class's weights sum to N / C.  The weights, one row per class, are
+    joined to the rows; NULL is a class of its own."""
+    every = Window.partitionBy()
+    counts = df.groupBy(F.col(label).alias("_class")).agg(F.count(F.lit(1)).alias("_n"))
+    weights = counts.select("_class", (F.sum("_n").over(every) / (F.count(F.lit(1)).over(every) * F.col("_n")))
+                            .cast("double").alias(out))
+    return df.join(weights, df[label].eqNullSafe(weights["_class"]), "left").drop("_class")

@@ -1,6 +1,6 @@
 """DataFrame operators: DataFrames in, DataFrames out.
 
-* ``relational`` - projection, filters, joins, grouping, ordering
+* ``relational`` - common values, top rows
 * ``explore``    - column profiles, histograms, shares of a total
 * ``running``    - cumulative sums over an ordered column, computed in
   ranges so no single task sees every row

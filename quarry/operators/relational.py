@@ -1,89 +1,12 @@
-"""Relational operators: projection, filtering, joins, grouping, ordering.
-
-Joins against small dimensions use :func:`broadcast_if_bounded`, which
-broadcasts a side only after counting that it holds at most a stated
-number of rows; otherwise the join stays a shuffle join and adaptive
-execution may still broadcast it once the real size is known.
-"""
+"""Relational operators that take more than one Spark call."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import round_mean
-
-# Dimensions at or below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows``.
-
-    The proof is a count of at most ``max_rows + 1`` rows, a cheap job for
-    a dimension table; a larger input is returned unmarked.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def project(df: DataFrame, cols: Sequence[str] | str) -> DataFrame:
-    if cols == "*" or cols == ["*"]:
-        return df
-    return df.select(*cols)
-
-
-def project_except(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
-
-
-def filter_rows(df: DataFrame, cond: Column | str) -> DataFrame:
-    """Keep rows where ``cond`` is true; NULL drops the row."""
-    return df.where(cond)
-
-
-def filter_compound(df: DataFrame, all_of: Sequence[Column] = (),
-                    any_of: Sequence[Column] = ()) -> DataFrame:
-    """Keep rows meeting every predicate of ``all_of`` and, if given, at
-    least one of ``any_of``."""
-    cond = F.lit(True)
-    for c in all_of:
-        cond = cond & c
-    if any_of:
-        either = F.lit(False)
-        for c in any_of:
-            either = either | c
-        cond = cond & either
-    return df.where(cond)
-
-
-def join_lookup(df: DataFrame, lookup: DataFrame, key: str | Sequence[str],
-                max_lookup_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner join to a small table on a shared key, which appears once."""
-    return df.join(broadcast_if_bounded(lookup, max_lookup_rows), key, "inner")
-
-
-def join_on(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-            how: str = "inner") -> DataFrame:
-    """Join on keys with different names; NULL keys never match."""
-    return left.join(right, left[left_key] == right[right_key], how)
-
-
-def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations; NULL counts as one value."""
-    return df.select(*cols).distinct()
-
 
 def common_values(left: DataFrame, lcol: str, right: DataFrame, rcol: str,
                   out: str | None = None) -> DataFrame:
@@ -99,50 +22,6 @@ def common_values(left: DataFrame, lcol: str, right: DataFrame, rcol: str,
     return lv.join(rv, lv[out] == rv["_v"], "left_semi")
 
 
-def count_common_values(left: DataFrame, lcol: str, right: DataFrame, rcol: str,
-                        out: str = "common_count") -> DataFrame:
-    return common_values(left, lcol, right, rcol).agg(F.count(F.lit(1)).alias(out))
-
-
-def group_aggregate(df: DataFrame, keys: Sequence[str],
-                    aggs: Mapping[str, Column]) -> DataFrame:
-    """Named aggregates per group; Spark aggregates partially before the shuffle."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in aggs.items()])
-
-
-def value_counts(df: DataFrame, col: str, where: Column | None = None,
-                 out: str = "count") -> DataFrame:
-    """Rows per value, most frequent first (ties by value)."""
-    if where is not None:
-        df = df.where(where)
-    return (df.groupBy(col).agg(F.count(F.lit(1)).alias(out))
-            .orderBy(F.desc(out), F.asc_nulls_first(col)))
-
-
-def group_totals(df: DataFrame, key: str, value: str, out: str = "total",
-                 key_out: str | None = None) -> DataFrame:
-    """Sum of ``value`` per ``key``, largest first; negatives included."""
-    key_out = key_out or key
-    return (df.groupBy(F.col(key).alias(key_out))
-            .agg(F.sum(value).alias(out))
-            .orderBy(F.desc(out), F.asc_nulls_first(key_out)))
-
-
-def enrich_totals(totals: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-                  cols: Mapping[str, str], how: str = "inner",
-                  max_dim_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Attach dimension columns (``{new_name: dim_column}``) to group totals.
-
-    With ``how='inner'`` groups without a match drop out; ``left``, ``right``
-    or ``full`` keep them.
-    """
-    picked = dim.select(F.col(right_key).alias("_dim_key"),
-                        *[F.col(src).alias(dst) for dst, src in cols.items()])
-    if how in ("inner", "left"):
-        picked = broadcast_if_bounded(picked, max_dim_rows)
-    return totals.join(picked, totals[left_key] == picked["_dim_key"], how)
-
-
 def top_k(df: DataFrame, by: str, k: int, descending: bool = True,
           tie_break: Sequence[Column] = ()) -> DataFrame:
     """The k highest (or lowest) rows under a total order.
@@ -152,41 +31,3 @@ def top_k(df: DataFrame, by: str, k: int, descending: bool = True,
     """
     first = F.desc_nulls_last(by) if descending else F.asc_nulls_last(by)
     return df.orderBy(first, *tie_break).limit(k)
-
-
-def row_count(df: DataFrame, out: str = "row_count") -> DataFrame:
-    """Rows in the table, nulls and repeats included."""
-    return df.agg(F.count(F.lit(1)).alias(out))
-
-
-def count_where(df: DataFrame, col: str, cond: Column, out: str = "count") -> DataFrame:
-    """Non-null values of ``col`` on rows meeting ``cond``."""
-    return df.where(cond).agg(F.count(col).alias(out))
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """A total sort (a range-partitioned shuffle, then a sort per partition).
-    Ascending keys put NULLs first, descending keys last."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any n rows; Spark stops reading once it has them."""
-    return df.limit(n)
-
-
-def average_by(df: DataFrame, key: Column, value: str, scale: int, key_name: str,
-               out: str = "avg_value", descending: bool = True) -> DataFrame:
-    """Mean of ``value`` per derived key (a year, a month ...), rounded half up."""
-    order = F.desc_nulls_last(out) if descending else F.asc_nulls_last(out)
-    return (df.groupBy(key.alias(key_name)).agg(round_mean(value, scale).alias(out))
-            .orderBy(order, F.asc_nulls_last(key_name)))
-
-
-def join_outer(left: DataFrame, right: DataFrame, on: str | Sequence[str],
-               how: str = "full") -> DataFrame:
-    """Left, right or full outer join on shared key columns; unmatched rows
-    keep NULLs on the other side."""
-    if how not in ("left", "right", "full"):
-        raise ValueError("how must be 'left', 'right' or 'full'")
-    return left.join(right, on, how)

@@ -15,20 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
-
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
-                   ranges: int = DEFAULT_RANGES) -> DataFrame:
+                   ranges: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` (sum of ``c`` over rows up to and including this one in
     the order) and ``total_<c>`` (sum over the group) for each ``c``.
 
     ``df`` must hold one row per distinct (group, order value), as after a
     ``groupBy`` on them; ``order_col`` must be numeric.  With
-    ``descending`` the running sum starts at the largest value.
+    ``descending`` the running sum starts at the largest value.  There are
+    as many ranges as shuffle partitions unless ``ranges`` is given.
     """
     g = list(group_cols)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sign = -1.0 if descending else 1.0
     keyed = df.withColumn("_k", F.col(order_col).cast("double") * F.lit(sign))
     probs = [i / ranges for i in range(1, ranges)]

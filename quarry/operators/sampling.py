@@ -41,11 +41,14 @@ def fold_column(key, folds: int = 3, salt: str = "fold") -> Column:
                    F.lit(folds - 1)).cast("int")
 
 
-def row_identity(df: DataFrame) -> DataFrame:
-    """Add ``_src_file`` and ``_src_row`` (file name and row position) to a
-    DataFrame read straight from Parquet files: an identity that tells
-    equal rows apart and does not change with the partitioning."""
-    return df.select("*", F.col("_metadata.file_name").alias("_src_file"),
+def row_identity(df: DataFrame, path: str) -> DataFrame:
+    """Add ``_src_file`` and ``_src_row`` to a table read from ``path``: the
+    file's place below the table's parent folder, and the row's position in
+    it.  They tell equal rows apart, in partition folders too, and stay the
+    same wherever the table is copied and however it is read."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    file = F.concat(F.lit(name), F.substring_index(F.col("_metadata.file_path"), f"/{name}", -1))
+    return df.select("*", file.alias("_src_file"),
                      F.col("_metadata.row_index").alias("_src_row"))
 
 

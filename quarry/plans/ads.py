@@ -312,8 +312,15 @@ def logistic_baseline_report(spark: SparkSession, data_dir: str) -> dict[str, Da
 
 
 def ads_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out ROC area, PR area and accuracy of a baseline logistic regression."""
-    return logistic_baseline_report(spark, data_dir)["summary"]
+    """Held-out ROC area, PR area and accuracy of a baseline logistic regression.
+
+    The confusion counts of the same rows are reported in the temporary view
+    ``ads_logistic_baseline_confusion`` (actual, predicted, count)."""
+    report = logistic_baseline_report(spark, data_dir)
+    counts = report["confusion"]
+    spark.createDataFrame(counts.collect(), counts.schema).createOrReplaceTempView(
+        "ads_logistic_baseline_confusion")
+    return report["summary"]
 
 
 def _tuning_rows(result, test: DataFrame, names: list[tuple[str, str, str]]) -> list[tuple]:
@@ -438,15 +445,18 @@ def model_save_load_scoring(spark: SparkSession, data_dir: str, root: str | None
 
 # ---------------------------------------------------------------- recorded runs
 
-def _runs_dir(spark: SparkSession) -> tuple[str, str]:
-    return fresh_dir(spark, "runs"), fresh_dir(spark, "models")
+def _runs_dir(spark: SparkSession, runs_path: str | None) -> tuple[str, str]:
+    """The run table to append to (a new one unless given) and a folder for models."""
+    return runs_path or fresh_dir(spark, "runs"), fresh_dir(spark, "models")
 
 
 def tracked_baseline_vs_tuned(spark: SparkSession, data_dir: str,
-                              experiment: str = "ads_logistic") -> DataFrame:
+                              experiment: str = "ads_logistic",
+                              runs_path: str | None = None) -> DataFrame:
     """Record a baseline and a cross-validated logistic regression as runs
-    (params, held-out ROC area, saved pipelines) and compare them."""
-    runs_path, models_root = _runs_dir(spark)
+    (params, held-out ROC area, saved pipelines) and compare them.  With
+    ``runs_path`` the runs are appended to that run table."""
+    runs_path, models_root = _runs_dir(spark, runs_path)
     data = prepared(spark, data_dir)
     train, test = split(data)
     train, test = train.persist(), test.persist()
@@ -476,22 +486,23 @@ def tracked_baseline_vs_tuned(spark: SparkSession, data_dir: str,
 
 
 def ensemble_tuning_selection(spark: SparkSession, data_dir: str,
-                              experiment: str = "ads_ensembles") -> DataFrame:
-    """Tune forest and boosted classifiers by cross-validation, record each
-    family's best as a run, and choose the family by its CV score."""
-    runs_path, models_root = _runs_dir(spark)
+                              experiment: str = "ads_ensembles",
+                              runs_path: str | None = None) -> DataFrame:
+    """Tune forest and boosted classifiers by cross-validation, save and
+    record each family's best as a run (appended to ``runs_path`` if given),
+    and choose the family by its CV score."""
+    runs_path, models_root = _runs_dir(spark, runs_path)
     rows = []
     for family, est, grid in (("RandomForest", mdl.forest_classifier(LABEL), FOREST_GRID),
                               ("GBT", mdl.boosted_classifier(LABEL), BOOSTED_GRID)):
+        start = tracking.utc_now()
         result, test = _tune(spark, data_dir, est, grid)
         best = result.points[result.best_index]
         test_eval = _evaluate(result.best_model, test)
-        params = {"model": type(est).__name__, **{k: v for k, v in best.items()
-                                                 if k != "cv_metric"}}
-        tracking.append_run(spark, runs_path, tracking.new_record(
-            experiment, f"{family.lower()}_tuned", params,
-            {"cv_best_auc": best["cv_metric"], "test_auc": test_eval["auc_roc"],
-             "accuracy": test_eval["accuracy"]}, tracking.utc_now()))
+        tracking.record_model(spark, runs_path, models_root, experiment, f"{family.lower()}_tuned",
+                              f"{experiment}_{family.lower()}", result.best_model,
+                              {"cv_best_auc": best["cv_metric"], "test_auc": test_eval["auc_roc"],
+                               "accuracy": test_eval["accuracy"]}, start, type(est).__name__)
         rows.append((family, best.get("numTrees"), best.get("maxDepth"), best.get("maxIter"),
                      float(best["cv_metric"]), test_eval["auc_roc"]))
     top = max(r[4] for r in rows)
@@ -505,12 +516,14 @@ def ensemble_tuning_selection(spark: SparkSession, data_dir: str,
 
 def recorded_training_run(spark: SparkSession, data_dir: str, experiment: str = "ads_classifier",
                           run_name: str = "baseline_lr", model_name: str = "ads_classifier_lr",
-                          estimator=None) -> DataFrame:
+                          estimator=None, runs_path: str | None = None) -> DataFrame:
     """Train and evaluate one estimator, save its pipeline as the model's
-    next version and append a run record to a run table that starts as
-    the exported run log.  Returns the appended record."""
-    runs_path, models_root = _runs_dir(spark)
-    tracking.import_runs(read_table(spark, data_dir, "run_log"), runs_path)
+    next version and append a run record to the run table at ``runs_path``.
+    A table that holds no runs yet starts as the exported run log.  Returns
+    the appended record."""
+    runs_path, models_root = _runs_dir(spark, runs_path)
+    if tracking.read_runs(spark, runs_path).isEmpty():
+        tracking.import_runs(read_table(spark, data_dir, "run_log"), runs_path)
     data = prepared(spark, data_dir)
     train, test = split(data)
     est = estimator or mdl.logistic(LABEL)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import round_mean
-from quarry.operators.relational import broadcast_if_bounded, common_values
-from quarry.session import use_utc
+from quarry.operators.relational import common_values
+from quarry.session import in_utc
 from quarry.sources import catalog
 from quarry.sources.files import read_table, table_path
 
@@ -33,10 +33,10 @@ FROM people GROUP BY 1 ORDER BY avg_salary DESC NULLS LAST
 """
 
 
+@in_utc
 def people_salary_by_birth_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary per birth year (UTC; NULL birth date is one group),
     rounded half up to cents, highest first."""
-    use_utc(spark)
     return (_people(spark, data_dir, "birth_date", "salary")
             .groupBy(F.year("birth_date").alias("birth_year"))
             .agg(round_mean("salary", 2).alias("avg_salary"))
@@ -75,6 +75,7 @@ FROM people WHERE gender = 'F' AND year(birth_date AT TIME ZONE 'UTC') > 1990
 """
 
 
+@in_utc
 def female_people_born_after_1990(spark: SparkSession, data_dir: str,
                                   after_year: int = 1990) -> DataFrame:
     """People recorded as 'F' born in a UTC calendar year after ``after_year``.
@@ -82,7 +83,6 @@ def female_people_born_after_1990(spark: SparkSession, data_dir: str,
     The year test is written as a timestamp bound so that it, too, is
     pushed into the Parquet scan.
     """
-    use_utc(spark)
     start = F.make_timestamp(F.lit(after_year + 1), F.lit(1), F.lit(1),
                              F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     return (_people(spark, data_dir, *PERSON_COLUMNS)
@@ -134,11 +134,10 @@ FROM people p JOIN name_counts n ON p.first_name = n.name
 def people_name_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person paired with every register row for their first name.
 
-    The register is a fixed-size lookup table, broadcast after a
-    bounded count; a very common name then costs no shuffle skew.
+    Spark broadcasts the register while its files are small, and splits a
+    very common name's partition once they are not.
     """
-    names = broadcast_if_bounded(
-        read_table(spark, data_dir, NAMES, ["name", "year_of_birth", "sex", "total"]))
+    names = read_table(spark, data_dir, NAMES, ["name", "year_of_birth", "sex", "total"])
     people = _people(spark, data_dir, "id", "first_name")
     joined = people.join(names, people["first_name"] == names["name"], "inner")
     return joined.select("id", "first_name", "year_of_birth", "sex", "total")

@@ -18,7 +18,7 @@ from quarry.functions.scalar import epoch_to_timestamp, round_mean
 from quarry.operators.dedup import keep_preferred
 from quarry.operators.explore import approx_quantiles, histogram
 from quarry.operators.sampling import row_identity, sample_exact
-from quarry.session import fresh_dir, use_utc, work_root
+from quarry.session import fresh_dir, in_utc, work_root
 from quarry.sources import catalog
 from quarry.sources.files import read_table, table_path
 
@@ -70,25 +70,45 @@ def month_of_epoch(col: str = "time_recorded"):
     return F.month(epoch_to_timestamp(col))
 
 
+@in_utc
 def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating per month of the year (UTC, years pooled; NULL time is
     its own row), rounded half up to 3 places, lowest first."""
-    use_utc(spark)
     return (_ratings(spark, data_dir, "rating", "time_recorded")
             .groupBy(month_of_epoch().alias("month"))
             .agg(round_mean("rating", 3).alias("avg_rating"))
             .orderBy(F.asc_nulls_last("avg_rating"), F.asc_nulls_last("month")))
 
 
+RATINGS_CALENDAR_MONTH_TREND_SQL = """
+SELECT CAST(year(to_timestamp(time_recorded) AT TIME ZONE 'UTC') AS INT) AS year,
+       CAST(month(to_timestamp(time_recorded) AT TIME ZONE 'UTC') AS INT) AS month,
+       CAST(ROUND(CAST(AVG(rating) AS DECIMAL(38,12)), 3) AS DOUBLE) AS avg_rating,
+       COUNT(rating) AS rating_count
+FROM movie_ratings GROUP BY 1, 2
+"""
+
+
+@in_utc
+def ratings_calendar_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating and number of ratings per calendar year and month (UTC),
+    in order of time; ratings without a time are one row at the end."""
+    at = epoch_to_timestamp("time_recorded")
+    return (_ratings(spark, data_dir, "rating", "time_recorded")
+            .groupBy(F.year(at).alias("year"), F.month(at).alias("month"))
+            .agg(round_mean("rating", 3).alias("avg_rating"), F.count("rating").alias("rating_count"))
+            .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
+
+
 RATINGS_TIMESTAMPED_SQL = """
 SELECT user_id, movie_id, rating, to_timestamp(time_recorded) AS recorded_at
 FROM movie_ratings
 """
 
 
+@in_utc
 def ratings_timestamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings with epoch seconds turned into a timestamp."""
-    use_utc(spark)
     return _ratings(spark, data_dir).select(
         "user_id", "movie_id", "rating",
         epoch_to_timestamp("time_recorded").alias("recorded_at"))
@@ -126,7 +146,7 @@ def one_percent_sample(spark: SparkSession, data_dir: str, fraction: float = 0.0
     Each row is identified by its file and position, so copies of the same
     rating are drawn independently and the draw ignores partitioning.
     """
-    rows = row_identity(_ratings(spark, data_dir))
+    rows = row_identity(_ratings(spark, data_dir), table_path(data_dir, RATINGS))
     sample = sample_exact(rows, fraction=fraction, seed=seed,
                           identity=["_src_file", "_src_row"])
     return sample.drop("_src_file", "_src_row")
@@ -271,7 +291,7 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
     order, one after another into a persistent current-ratings table."""
     root = root or fresh_dir(spark, "current_ratings")
     catalog.drop_table(spark, table)
-    rows = row_identity(_ratings(spark, data_dir))
+    rows = row_identity(_ratings(spark, data_dir), table_path(data_dir, RATINGS))
     total = rows.count()
     per_batch = max(1, math.ceil(total / batches))
     # File order: by file name, then position inside the file.
@@ -308,11 +328,11 @@ FROM movie_ratings GROUP BY user_id
 """
 
 
+@in_utc
 def ratings_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: rows, non-null ratings, mean rating and first and last
     rating time, most active first.  Shows the heavy tail of user activity
     (and automated raters) before per-user analysis."""
-    use_utc(spark)
     return (_ratings(spark, data_dir, "user_id", "rating", "time_recorded").groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("row_count"), F.count("rating").alias("rating_count"),
                  F.avg("rating").alias("avg_rating"),

@@ -17,8 +17,8 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry.functions.scalar import line_amount, parse_invoice_date
 from quarry.operators.explore import collapse_small, share_of_total
-from quarry.operators.relational import broadcast_if_bounded, top_k
-from quarry.session import fresh_dir, use_utc
+from quarry.operators.relational import top_k
+from quarry.session import fresh_dir, in_utc
 from quarry.sources import catalog
 from quarry.sources.files import read_table, write_parquet
 
@@ -41,7 +41,7 @@ def _country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coded_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = broadcast_if_bounded(_codes(spark, data_dir))
+    codes = _codes(spark, data_dir)
     totals = _country_totals(spark, data_dir)
     return (totals.join(codes, totals["country_name"] == codes["country_common"], "inner")
             .select("country_name", "total_quantity", F.col("iso3").alias("alpha3_code")))
@@ -218,7 +218,6 @@ FROM s WHERE ts IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 
 
 def _dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
     lines = _lines(spark, data_dir, "country", "quantity", "unit_price", "invoice_date")
     return (lines.where(F.col("quantity") > 0)
             .select("country", parse_invoice_date("invoice_date").alias("ts"),
@@ -226,6 +225,7 @@ def _dated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("ts").isNotNull()))
 
 
+@in_utc
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales revenue per calendar month (UTC) of lines with a readable date."""
     return (_dated_sales(spark, data_dir)
@@ -245,6 +245,7 @@ FROM s WHERE ts IS NOT NULL GROUP BY 1, 2, 3
 """
 
 
+@in_utc
 def country_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and line count per country text and calendar month."""
     return (_dated_sales(spark, data_dir)
@@ -320,12 +321,12 @@ def typed_ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     return f"{out_dir}/lane=valid", f"{out_dir}/lane=quarantine"
 
 
+@in_utc
 def retail_typed_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         valid_table: str = "retail_lines_valid",
                         quarantine_table: str = "retail_lines_quarantine") -> DataFrame:
     """Type the raw lines, write valid ones as a table and quarantine lines
     whose date cannot be read; returns the valid table."""
-    use_utc(spark)
     out_dir = out_dir or fresh_dir(spark, "retail_ingest")
     valid_dir, bad_dir = typed_ingest(_lines(spark, data_dir), out_dir)
     catalog.create_typed_table(spark, quarantine_table, bad_dir, _QUARANTINE_COLUMNS,
@@ -355,11 +356,11 @@ def write_partitioned_by_month(lines: DataFrame, out_dir: str) -> str:
     return out_dir
 
 
+@in_utc
 def retail_partitioned_write(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the lines as a folder partitioned by invoice year and month
     (unreadable dates in one NULL partition) and read the folder back."""
-    use_utc(spark)
     out_dir = out_dir or fresh_dir(spark, "retail_by_month")
     lines = _lines(spark, data_dir)
     write_partitioned_by_month(lines, out_dir)
@@ -386,3 +387,44 @@ def retail_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum("quantity").cast("bigint").alias("net_quantity"),
                  F.sum(line_amount("quantity", "unit_price")).cast("double").alias("amount"))
             .withColumn("is_cancellation", F.col("invoice_no").startswith("C")))
+
+
+RETAIL_CANCELLATION_PAIRS_SQL = f"""
+WITH l AS (SELECT *, row_number() OVER () AS line, ({_VALID_DATE_SQL}) AT TIME ZONE 'UTC' AS ts FROM retail_lines),
+c AS (SELECT * FROM l WHERE starts_with(invoice_no, 'C') AND quantity < 0),
+o AS (SELECT * FROM l WHERE NOT starts_with(invoice_no, 'C') AND quantity > 0),
+p AS (SELECT c.line, o.invoice_no, o.quantity, o.ts, row_number() OVER (
+          PARTITION BY c.line ORDER BY o.ts DESC, o.quantity DESC, o.invoice_no) AS place
+      FROM c JOIN o ON c.customer_id = o.customer_id AND c.stock_code = o.stock_code
+                   AND o.ts <= c.ts AND o.quantity >= -c.quantity)
+SELECT c.invoice_no AS cancel_invoice_no, c.customer_id, c.stock_code, c.quantity AS cancelled_quantity,
+       c.ts AS cancelled_at, p.invoice_no AS original_invoice_no, p.quantity AS original_quantity, p.ts AS original_at
+FROM c LEFT JOIN p ON c.line = p.line AND p.place = 1
+"""
+
+
+@in_utc
+def retail_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cancelled line with the sales line it reverses: the customer's
+    latest earlier one of the same product that was large enough.
+
+    Repeated lines are reduced first, and each combination of customer,
+    product, time and quantity is looked up once; the join's matches go
+    straight into a maximum."""
+    lines = (_lines(spark, data_dir, "invoice_no", "customer_id", "stock_code", "quantity", "invoice_date")
+             .withColumn("ts", parse_invoice_date("invoice_date")))
+    is_cancelled = F.col("invoice_no").startswith("C")
+    cancelled = lines.where(is_cancelled & (F.col("quantity") < 0)).select(
+        F.col("invoice_no").alias("cancel_invoice_no"), "customer_id", "stock_code",
+        F.col("quantity").alias("cancelled_quantity"), F.col("ts").alias("cancelled_at"))
+    same = ["customer_id", "stock_code"]
+    own = [*same, "cancelled_quantity", "cancelled_at"]
+    sales = (lines.where(~is_cancelled & (F.col("quantity") > 0) & F.col("ts").isNotNull())
+             .groupBy(*same, "ts", "quantity").agg(F.min("invoice_no").alias("invoice_no")))
+    found = (cancelled.select(*own).dropna().distinct().join(sales, same)
+             .where((F.col("ts") <= F.col("cancelled_at")) & (F.col("quantity") >= -F.col("cancelled_quantity").cast("bigint")))
+             .groupBy(*own).agg(F.max(F.struct("ts", "quantity", "invoice_no")).alias("original")))
+    return cancelled.join(found, own, "left").select(
+        "cancel_invoice_no", *same, "cancelled_quantity", "cancelled_at",
+        F.col("original.invoice_no").alias("original_invoice_no"),
+        F.col("original.quantity").alias("original_quantity"), F.col("original.ts").alias("original_at"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,16 +21,38 @@ COUNTRY_CODES_TABLE_SQL = "SELECT * FROM country_codes"
 
 
 def country_codes_table(spark: SparkSession, data_dir: str,
-                        name: str = "country_codes_text") -> DataFrame:
+                        name: str | None = None) -> DataFrame:
     """Name the country code file as an all-text table, created only if it
-    does not exist yet, and read it through that name."""
+    does not exist yet, and read it through that name.  The default name
+    is derived from the file's path, so each folder has a table of its own."""
     path = table_path(data_dir, "country_codes")
+    name = name or f"country_codes_{crc32(path.encode()):08x}"
     if not spark.catalog.tableExists(name):
         catalog.create_typed_table(spark, name, path, CODE_COLUMNS, fmt="parquet",
                                    replace=False)
     return spark.table(name)
 
 
+RETAIL_CSV_TABLE_SQL = "SELECT * FROM retail_lines"
+
+# Quotes are doubled and backslashes plain.  An empty field is null and a quoted empty one is
+# empty text: reading tells them apart if nulls stand for a text that no field holds.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "emptyValue": "", "nullValue": "\u0001",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def retail_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     name: str = "retail_lines_csv") -> DataFrame:
+    """Write the retail lines as a folder of CSV files with headers, name the
+    folder as a table with declared types (an earlier table of that name is
+    dropped, its files stay), and read every line through the name."""
+    lines = read_table(spark, data_dir, "retail_lines")
+    out_dir = out_dir or fresh_dir(spark, "retail_csv")
+    files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    lines.repartition(files).write.mode("overwrite").options(**CSV_OPTIONS | {"emptyValue": '""', "nullValue": ""}).csv(out_dir)
+    return catalog.create_typed_table(spark, name, out_dir, lines.schema, fmt="csv", options=CSV_OPTIONS)
+
+
 def table_schemas(spark: SparkSession, data_dir: str,
                   tables: list[str] | None = None) -> DataFrame:
     """Every column of every table with its position and DDL type name.

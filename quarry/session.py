@@ -1,6 +1,6 @@
 """Session settings and shared working folders.
 
-Every job that depends on time zones calls :func:`use_utc`.  Jobs that
+Every job that depends on time zones is marked with :func:`in_utc`.  Jobs that
 write intermediate tables, models or stream checkpoints put them under
 :func:`work_root`, which is the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``).  A local session without that setting gets a
@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +47,22 @@ def build_session(app: str = "quarry", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Read and write timestamps in UTC, as the tables record them."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+def in_utc(job):
+    """Run ``job(spark, ...)`` with timestamps in UTC, as the tables record them.
+
+    Spark fixes the zone of an expression when the plan is built, so the result
+    stays in UTC although the caller's own zone is set again afterwards.
+    """
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        zone = spark.conf.get("spark.sql.session.timeZone")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+
+    return run
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:

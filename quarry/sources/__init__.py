@@ -5,7 +5,7 @@ from quarry.sources.catalog import (
     create_view, drop_table, run_sql, table_schema,
 )
 from quarry.sources.files import (
-    from_pandas, lookup_table, read_csv_inferred, read_csv_typed,
+    lookup_table, read_csv_inferred, read_csv_typed,
     read_parquet, read_parquet_columns, read_table, table_path,
     write_csv, write_parquet,
 )
@@ -13,7 +13,7 @@ from quarry.sources.files import (
 __all__ = [
     "create_csv_table", "create_parquet_table", "create_typed_table",
     "create_view", "drop_table", "run_sql", "table_schema",
-    "from_pandas", "lookup_table", "read_csv_inferred", "read_csv_typed",
+    "lookup_table", "read_csv_inferred", "read_csv_typed",
     "read_parquet", "read_parquet_columns", "read_table", "table_path",
     "write_csv", "write_parquet",
 ]

@@ -92,8 +92,3 @@ def lookup_table(spark: SparkSession, rows: Sequence[tuple],
                  schema: StructType | str) -> DataFrame:
     """A small dimension table made from literal rows."""
     return spark.createDataFrame(list(rows), schema)
-
-
-def from_pandas(spark: SparkSession, pdf, schema=None) -> DataFrame:
-    """Distribute a pandas frame (Arrow transfer when enabled)."""
-    return spark.createDataFrame(pdf, schema=schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import epoch_to_timestamp
-from quarry.session import fresh_dir, use_utc
+from quarry.session import fresh_dir, in_utc
 from quarry.sources.files import table_path
 from quarry.streaming.running import file_stream, run_until_caught_up
 
@@ -30,11 +30,11 @@ def monthly_averages(state: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("avg_rating"), F.asc_nulls_last("month")))
 
 
+@in_utc
 def update_monthly_ratings(spark: SparkSession, source: str, checkpoint: str,
                            output_path: str, files_per_batch: int | None = None) -> None:
     """Fold every newly arrived ratings file into the running state and
     rewrite the result table at ``output_path``."""
-    use_utc(spark)
     stream = file_stream(spark, source, spark.createDataFrame([], RATING_SCHEMA).schema,
                          files_per_batch)
     run_until_caught_up(monthly_state(stream), checkpoint, output_path)

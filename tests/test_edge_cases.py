@@ -42,14 +42,6 @@ def test_common_values_ignore_null_and_repeats(spark):
     left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "x string")
     right = spark.createDataFrame([("a",), ("c",), (None,)], "y string")
     assert [r[0] for r in relational.common_values(left, "x", right, "y").collect()] == ["a"]
-    assert relational.count_common_values(left, "x", right, "y").first()[0] == 1
-
-
-def test_inner_and_left_joins_with_null_keys(spark):
-    df = spark.createDataFrame([(1,), (2,), (None,)], "k int")
-    lookup = spark.createDataFrame([(1, "one")], "k int, label string")
-    assert relational.join_lookup(df, lookup, "k").count() == 1
-    assert df.join(lookup, "k", "left").count() == 3
 
 
 def test_describe_counts_non_null_values(spark):
@@ -171,14 +163,6 @@ def test_grouped_summary_equals_per_group_metrics(spark):
     assert got["b"]["auc_roc"] == pytest.approx(0.875)
 
 
-def test_outer_joins_keep_unmatched_rows(spark):
-    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, l string")
-    right = spark.createDataFrame([(2, "x"), (3, "y")], "k int, r string")
-    assert relational.join_outer(left, right, "k", "full").count() == 3
-    assert relational.join_outer(left, right, "k", "left").count() == 2
-    assert relational.join_outer(left, right, "k", "right").count() == 2
-
-
 def test_text_summary(spark):
     df = spark.createDataFrame([("b", 1), ("a", 2), (None, 3), ("b", 4)], "t string, n int")
     row = explore.summarize_text_columns(df).first()
@@ -186,8 +170,7 @@ def test_text_summary(spark):
         ("t", 3, 2, "a", "b")
 
 
-def test_class_weights_join_path_for_many_classes(spark, monkeypatch):
-    monkeypatch.setattr(fx, "MAX_LITERAL_CLASSES", 1)
+def test_class_weights_count_null_as_a_class(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(9)] + [(9, None)], "id int, y int")
     got = {r["id"]: r["weight"] for r in fx.class_weights(df, "y").collect()}
     assert got[0] == pytest.approx(10 / (4 * 3)) and got[9] == pytest.approx(10 / 4)
