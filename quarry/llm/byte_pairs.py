@@ -6,15 +6,13 @@ are joined back to the parts of the corpus that use it, where every document
 is put together again in the order of its words.
 """
 
-from __future__ import annotations
-
 import base64
 import os
 import pickle
 import re
 import zlib
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,17 +48,14 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
 def token_ranks(ranks: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
 
 
-@lru_cache(maxsize=2)
 def encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=token_ranks(ranks), special_tokens={})
 
 
-@lru_cache(maxsize=2)
 def token_table(ranks: bytes) -> pa.Array:
     """The bytes of each token, by id."""
     tokens = [None] * (1 + max(token_ranks(ranks).values()))
@@ -81,9 +76,9 @@ def join_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends[counts].tobytes()), found.buffers()[2]])
 
 
-def encode_word(ranks: bytes, word: str) -> bytes:
+def encode_word(words: tiktoken.Encoding, word: str) -> bytes:
     """The word's ids as 16-bit numbers; a vocabulary has 65,536 tokens at most."""
-    return np.array(encoder(ranks).encode_ordinary(word), "<u2").tobytes()
+    return np.array(words.encode_ordinary(word), "<u2").tobytes()
 
 
 def pack(value) -> bytes:
@@ -133,13 +128,14 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
         yield packed()
 
     def encode_words(batches):
+        vocabulary = encoder(shared.value)  # not kept between tasks, as workers outlive this job
         known: dict[str, bytes] = {}
         for batch in batches:
             for part, data in zip(*(c.to_pylist() for c in batch.columns)):
                 words = unpack(data)
                 if len(known) > HELD_WORDS:
                     known.clear()
-                known.update((w, encode_word(shared.value, w)) for w in words if w not in known)
+                known.update((w, encode_word(vocabulary, w)) for w in words if w not in known)
                 both = pack((words, [known[w] for w in words]))
                 yield pa.record_batch([pa.array([part], pa.int32()), pa.array([both])], names=["part", "data"])
 
@@ -149,6 +145,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
 
     def assemble(batches):
         known: dict[str, bytes] = {}
+        table, vocabulary = token_table(shared.value) if decode_again else None, None
         for batch in batches:
             doc_ids, found, held = [], [], 0
             for n, (doc_id, is_text, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
@@ -157,7 +154,8 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
                     try:
                         own = b"".join(map(known.__getitem__, words))
                     except KeyError:  # this part was read in other pieces the second time
-                        known.update((w, encode_word(shared.value, w)) for w in set(words) - known.keys())
+                        vocabulary = vocabulary or encoder(shared.value)
+                        known.update((w, encode_word(vocabulary, w)) for w in set(words) - known.keys())
                         own = b"".join(map(known.__getitem__, words))
                     doc_ids.append(doc_id)
                     found.append(own)
@@ -170,7 +168,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
                     out = {"doc_id": pa.array(doc_ids, batch.schema.field(0).type),
                            "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
                     if decode_again:
-                        out["decoded"] = join_tokens(out["ids"], token_table(shared.value))
+                        out["decoded"] = join_tokens(out["ids"], table)
                     yield pa.record_batch(out)
                     doc_ids, found, held = [], [], 0
 
@@ -193,8 +191,10 @@ def with_decoded(encoded: DataFrame, ranks_path: str | None = None, column: str
     shared = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("binary")
-    def decode(ids):
-        return join_tokens(ids, token_table(shared.value))
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = token_table(shared.value)
+        for ids in batches:
+            yield join_tokens(ids, table)
 
     return encoded.withColumn(column, decode(F.col("ids")))
 

@@ -11,8 +11,11 @@ ODD = [None, "", " ", "  a", "a  b\n\n c\t", "don't we'll I'M", "Ünï çödé 
        "<|endoftext|> x", "🙂🙂 ok", "x\r\n\r\ny", "_a_ 'tis '", " \n", "é" * 50 + " 7" * 40, "º½ ×÷"]
 
 
+VOCABULARY = bp.encoder(bp.read_ranks())
+
+
 def whole(text):
-    return bp.encoder(bp.read_ranks()).encode_ordinary(text or "")
+    return VOCABULARY.encode_ordinary(text or "")
 
 
 @settings(max_examples=300, deadline=None)
