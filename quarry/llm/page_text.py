@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from quarry.session import fresh_dir
 from quarry.sources.files import read_table
 
 #: A class is part of the template from this many pages and this share of the host's pages on.
@@ -116,7 +117,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(vectors, pa.int64())], names=["host", "token", "vector"])
 
     found = (pages.mapInArrow(count, "host string, token long, vector long").groupBy("host", "token")
-             .agg(F.count("*").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector")))
+             .agg(F.count("*").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector")).checkpoint())
     # token 0 stands for the page itself, so its count is the host's number of pages
     classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max(F.when(F.col("token") == 0, F.col("pages"))).alias("every"),
                                                   F.count("*").alias("size"))
@@ -146,7 +147,10 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     html = F.coalesce("html", F.lit(""))
-    templates = host_templates(pages.select(host.alias("host"), html.alias("html"))).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    # Written as a table, the templates have a known size: while that is small, Spark joins them without moving any page.
+    path = fresh_dir(pages.sparkSession, "templates")
+    host_templates(pages.select(host.alias("host"), html.alias("html"))).write.parquet(path)
+    templates = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
 
     @F.pandas_udf("string")
     def extract(html: pd.Series, template: pd.Series) -> pd.Series:
