@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,16 +62,17 @@ def metric(key: str, col: str = "metrics") -> Column:
     return F.array_max(ranked)["value"]
 
 
-def compare_runs(runs: DataFrame, experiment: str) -> DataFrame:
+def compare_runs(runs: DataFrame, experiment: str, more: Sequence[str] = ()) -> DataFrame:
     """One row per final run of an experiment with chosen params and
-    metrics as columns, best test ROC area first."""
+    metrics as columns, best test ROC area first.  ``more`` names further
+    columns of the run table to show."""
     final = latest_runs(runs).where(F.col("experiment") == F.lit(experiment))
     return (final.select(
         "run_id", "run_name", "status", "start_time",
         param("model").alias("model"), param("regParam").alias("reg_param"),
         param("elasticNetParam").alias("elastic_net"), param("numTrees").alias("num_trees"),
         param("maxDepth").alias("max_depth"), metric("test_auc").alias("test_auc"),
-        metric("accuracy").alias("accuracy"))
+        metric("accuracy").alias("accuracy"), *more)
         .orderBy(F.desc_nulls_last("test_auc"), F.asc("run_id")))
 
 

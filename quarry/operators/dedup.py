@@ -1,8 +1,8 @@
 """One record per key, chosen by a stated preference.
 
-``max_by`` is an ordinary aggregate, so Spark reduces each key inside
-every map task before the shuffle: a key holding a third of all rows
-sends one partial result per task, not its rows.
+Spark reduces each key inside every map task before the shuffle: a key
+holding a third of all rows sends one partial result per task, not its
+rows.  As whole rows are compared, each task sorts its rows by key.
 """
 
 from __future__ import annotations

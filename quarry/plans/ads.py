@@ -538,6 +538,38 @@ def recorded_training_run(spark: SparkSession, data_dir: str, experiment: str =
     return tracking.read_runs(spark, runs_path).where(F.col("run_id") == run_id)
 
 
+def run_table_search(spark: SparkSession, data_dir: str, experiment: str = "ads_classifier",
+                     runs_path: str | None = None) -> DataFrame:
+    """Train and record a logistic regression and a forest, then search the
+    run table for all runs of the experiment, best test ROC area first.
+
+    The run table at ``runs_path`` lasts: later calls append to it.  One that
+    holds no runs yet starts with the final records of the exported log."""
+    runs_path, _ = _runs_dir(spark, runs_path)
+    if tracking.read_runs(spark, runs_path).isEmpty():
+        tracking.import_runs(tracking.latest_runs(read_table(spark, data_dir, "run_log")), runs_path)
+    for run_name, model_name, estimator in (("baseline_lr", "ads_classifier_lr", mdl.logistic(LABEL)),
+                                            ("rf_default", "ads_classifier_rf", mdl.forest_classifier(LABEL))):
+        recorded_training_run(spark, data_dir, experiment, run_name, model_name, estimator, runs_path)
+    return tracking.compare_runs(tracking.read_runs(spark, runs_path), experiment, ["model_path"]).select(
+        "run_id", "run_name", "status", "start_time", "model", "test_auc", "accuracy", "model_path")
+
+
+def tuned_ensemble_scoring(spark: SparkSession, data_dir: str, experiment: str = "ads_ensembles",
+                           runs_path: str | None = None) -> DataFrame:
+    """Tune and save both ensembles, load the chosen one and score every
+    response that has an age and a salary."""
+    runs_path, _ = _runs_dir(spark, runs_path)
+    family = ensemble_tuning_selection(spark, data_dir, experiment, runs_path).where("chosen").first()["family"]
+    runs = tracking.read_runs(spark, runs_path).where(
+        (F.col("experiment") == experiment) & (F.col("run_name") == f"{family.lower()}_tuned"))
+    model = PipelineModel.load(runs.orderBy(F.desc("start_time")).first()["model_path"])
+    probability = mx.positive_probability()
+    return model.transform(prepared(spark, data_dir)).select(
+        "user_id", split_label(F.col("user_id"), TRAIN_FRACTION, SPLIT_SEED).alias("split"), F.lit(family).alias("family"),
+        probability.alias("probability"), F.when(probability > 0.5, 1.0).otherwise(0.0).alias("prediction"))
+
+
 ADS_OVERSAMPLED_TRAINING_SQL = """
 WITH c AS (SELECT purchased, COUNT(*) AS n FROM ad_responses GROUP BY purchased),
 m AS (SELECT MAX(n) AS n_max FROM c),

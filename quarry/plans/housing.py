@@ -111,3 +111,16 @@ def housing_linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame
     rows.append(("intercept", float(fitted.intercept)))
     out = spark.createDataFrame(rows, "feature string, coefficient double")
     return out.orderBy(F.desc(F.abs("coefficient")), "feature")
+
+
+def housing_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each feature in the decrease of variance that the forest's and
+    the boosted trees' splits bring; both learn from the training split."""
+    df = _housing(spark, data_dir)
+    cols = feature_columns(df)
+    train = df.where(unit_hash(str(SPLIT_SEED), F.col(KEY)) < F.lit(TRAIN_FRACTION))
+    scaled = Pipeline(stages=fx.feature_stages(cols)).fit(train).transform(train).persist()
+    found = [mdl.feature_importances(spark, est.fit(scaled), cols).select(F.lit(name).alias("model"), "feature", "importance")
+             for name, est in (("RandomForest", mdl.forest_regressor(LABEL)), ("GBT", mdl.boosted_regressor(LABEL)))]
+    scaled.unpersist()
+    return found[0].unionByName(found[1])

@@ -9,13 +9,11 @@ Samples and quantiles avoid global sorts (see
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import epoch_to_timestamp, round_mean
-from quarry.operators.dedup import keep_preferred
 from quarry.operators.explore import approx_quantiles, histogram
 from quarry.operators.sampling import row_identity, sample_exact
 from quarry.session import fresh_dir, in_utc, work_root
@@ -260,64 +258,66 @@ WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND time_recorded IS NOT NULL
 GROUP BY user_id, movie_id
 """
 
-_KEYS = ["user_id", "movie_id"]
+#: Parts of the current-ratings table; a merge rewrites only those that its keys fall into.
+BUCKETS = 64
 
 
 def latest_ratings(df: DataFrame) -> DataFrame:
     """One row per (user, movie): the largest time, then the largest rating."""
-    return keep_preferred(df.select("user_id", "movie_id", "rating", "time_recorded"), _KEYS,
-                          [F.col("time_recorded"), F.col("rating")])
+    return (df.groupBy("user_id", "movie_id", "time_recorded").agg(F.max("rating").alias("rating"))
+            .groupBy("user_id", "movie_id").agg(F.max_by("rating", "time_recorded").alias("rating"),
+                                                F.max("time_recorded").alias("time_recorded")))
 
 
-def merge_batch(spark: SparkSession, table: str, batch: DataFrame, version_dir: str) -> DataFrame:
-    """Merge one batch of ratings into the current-ratings table.
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge one batch of ratings into the current-ratings table at ``path``.
 
-    The merged state (current table plus batch, reduced per key) is written
-    as a new Parquet version and the table name is pointed at it, so a
-    reader never sees a half-written table.  Merging is idempotent:
-    merging the same batch again yields the same rows.
+    The table is partitioned by a hash of (user, movie).  Spark writes the
+    merged partitions beside the table and swaps them in when all are
+    complete; partitions that the batch doesn't touch stay as they are.
+    Merging the same batch again changes nothing.
     """
-    clean = batch.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-                        & F.col("time_recorded").isNotNull())
-    if spark.catalog.tableExists(table):
-        clean = spark.table(table).unionByName(clean.select(*spark.table(table).columns))
-    latest_ratings(clean).write.mode("overwrite").parquet(version_dir)
-    return catalog.create_parquet_table(spark, table, version_dir, replace=True)
+    bucket = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(BUCKETS)).cast("int")
+    merged = latest_ratings(batch.dropna(subset=["movie_id", "rating", "time_recorded"])).withColumn("bucket", bucket)
+    try:
+        current = spark.read.schema(RATING_COLUMNS + ", bucket int").parquet(path)
+    except AnalysisException:  # nothing was merged yet
+        current = None
+    if current is not None:
+        touched = [r["bucket"] for r in merged.select("bucket").distinct().collect()]
+        both = merged.unionByName(current.where(F.col("bucket").isin(touched)))
+        merged = latest_ratings(both).withColumn("bucket", bucket)
+    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def in_batches(rows: DataFrame, batches: int) -> DataFrame:
+    """Number rows of known file and position (see ``row_identity``) by ``batch``:
+    consecutive stretches of about equal size, in file order."""
+    sizes = rows.groupBy("_src_file").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.orderBy("_src_file")) - F.col("n")
+    starts = sizes.select("_src_file", before.alias("start"), F.sum("n").over(Window.partitionBy()).alias("total"))
+    place = (F.col("start") + F.col("_src_row")) * batches / F.col("total")
+    return rows.join(starts, "_src_file").withColumn("batch", F.floor(place).cast("int")).drop("_src_file", "_src_row", "start", "total")
 
 
 def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
-                          table: str = "current_ratings", root: str | None = None) -> DataFrame:
+                          table: str = "current_ratings", path: str | None = None) -> DataFrame:
     """Merge the ratings, cut into ``batches`` consecutive batches in file
-    order, one after another into a persistent current-ratings table."""
-    root = root or fresh_dir(spark, "current_ratings")
-    catalog.drop_table(spark, table)
+    order, one after another into a persistent current-ratings table.
+
+    The table lies at ``path``, where later calls find and extend it; without
+    a path each call starts a new one.  ``table`` is its name in the catalog."""
+    path = path or fresh_dir(spark, "current_ratings")
     rows = row_identity(_ratings(spark, data_dir), table_path(data_dir, RATINGS))
-    total = rows.count()
-    per_batch = max(1, math.ceil(total / batches))
-    # File order: by file name, then position inside the file.
-    files = sorted(r["_src_file"] for r in rows.select("_src_file").distinct().collect())
-    if len(files) > 1:
-        sizes = dict(rows.groupBy("_src_file").count().collect())
-        starts, acc = {}, 0
-        for f in files:
-            starts[f] = acc
-            acc += sizes[f]
-        start = F.create_map(*[x for f, s in starts.items() for x in (F.lit(f), F.lit(s))])
-        position = start[F.col("_src_file")] + F.col("_src_row")
-    else:
-        position = F.col("_src_row")
-    ordered = rows.withColumn("_batch", F.floor(position / per_batch).cast("int"))
-    # One pass cuts the source into batch partitions; each merge then reads
-    # only its own partition instead of scanning the whole source again.
-    staged = f"{root}/batches"
-    (ordered.select("user_id", "movie_id", "rating", "time_recorded", "_batch")
-     .hint("rebalance", "_batch")
-     .write.mode("overwrite").partitionBy("_batch").parquet(staged))
-    batched = spark.read.schema(RATING_COLUMNS + ", _batch int").parquet(staged)
-    for b in range(batches):
-        batch = batched.where(F.col("_batch") == b).drop("_batch")
-        merge_batch(spark, table, batch, f"{root}/v{b:05d}")
-    return spark.table(table)
+    # Written once by batch, so that each merge reads its own batch only.
+    staged = fresh_dir(spark, "rating_batches")
+    in_batches(rows, batches).hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
+    for n in range(batches):
+        merge_batch(spark, path, spark.read.schema(RATING_COLUMNS + ", batch int").parquet(staged).where(F.col("batch") == n).drop("batch"))
+    catalog.create_parquet_table(spark, table, path)
+    spark.catalog.recoverPartitions(table)
+    return spark.table(table).select("user_id", "movie_id", "rating", "time_recorded")
 
 
 RATINGS_USER_ACTIVITY_SQL = """

@@ -256,6 +256,45 @@ def country_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("country_name", "year", "month"))
 
 
+COUNTRY_REVENUE_GROWTH_SQL = f"""
+WITH s AS (
+  SELECT c.iso3 AS alpha3_code, year({_VALID_DATE_SQL}) AS year,
+         ROUND(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(20,6)), 2) AS amount
+  FROM retail_lines JOIN country_codes c ON country = c.country_common WHERE quantity > 0),
+y AS (SELECT alpha3_code, CAST(year AS INT) AS year, CAST(SUM(amount) AS DOUBLE) AS revenue
+      FROM s WHERE year IS NOT NULL GROUP BY 1, 2)
+SELECT y.*, p.revenue AS previous_revenue,
+       CASE WHEN p.revenue <> 0 THEN 100 * (y.revenue - p.revenue) / p.revenue END AS growth_pct
+FROM y LEFT JOIN y p ON p.alpha3_code = y.alpha3_code AND p.year = y.year - 1
+ORDER BY alpha3_code, year
+"""
+
+_YEARLY_REVENUE = """
+SELECT c.iso3 AS alpha3_code, year(s.ts) AS year, CAST(SUM(s.amount) AS DOUBLE) AS revenue
+FROM dated_sales s JOIN sales_countries c ON s.country = c.country_common
+GROUP BY c.iso3, year(s.ts)
+"""
+_GROWTH = """
+SELECT y.alpha3_code, y.year, y.revenue, p.revenue AS previous_revenue,
+       100 * try_divide(y.revenue - p.revenue, p.revenue) AS growth_pct
+FROM country_yearly_revenue y LEFT JOIN country_yearly_revenue p
+  ON p.alpha3_code = y.alpha3_code AND p.year = y.year - :years_back
+ORDER BY y.alpha3_code, y.year
+"""
+
+
+@in_utc
+def country_revenue_growth(spark: SparkSession, data_dir: str, years_back: int = 1) -> DataFrame:
+    """Yearly revenue per coded country and its change on an earlier year.
+
+    Leaves the views ``dated_sales`` (country, ts, amount), ``sales_countries``
+    and ``country_yearly_revenue`` for further queries."""
+    catalog.create_view(spark, "dated_sales", _dated_sales(spark, data_dir))
+    catalog.create_view(spark, "sales_countries", _codes(spark, data_dir))
+    catalog.create_view(spark, "country_yearly_revenue", _YEARLY_REVENUE)
+    return catalog.run_sql(spark, _GROWTH, {"years_back": years_back})
+
+
 TOP_CUSTOMERS_BY_REVENUE_SQL = """
 SELECT customer_id,
        CAST(SUM(ROUND(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(20,6)), 2))

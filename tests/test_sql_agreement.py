@@ -10,14 +10,14 @@ import pytest
 from tests.oracle import compare, duck_for
 
 MODULES = [f"quarry.plans.{m}" for m in
-           ("retail", "ratings", "people", "passengers", "ads", "housing", "runs", "tables")]
+           ("retail", "ratings", "people", "passengers", "ads", "housing", "runs", "tables", "customers")]
 MODULES += ["quarry.streaming.ratings_monthly", "quarry.streaming.retail_totals"]
 
 # Jobs whose row order is part of their result.
 ORDERED = {
     "country_quantity_shares", "monthly_revenue", "passengers_by_class",
     "rating_histogram", "salary_score_threshold_curve", "salary_rule_confusion",
-    "top_sales_lines", "top_customers_by_revenue", "model_versions",
+    "top_sales_lines", "top_customers_by_revenue", "model_versions", "country_revenue_growth",
 }
 
 

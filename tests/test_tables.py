@@ -65,15 +65,27 @@ def test_partitioned_write_replaces_only_rewritten_months(spark, sf_dir, tmp_pat
 
 
 def test_upsert_is_order_free_and_idempotent(spark, small_dir, tmp_path):
-    two = ratings.ratings_latest_upsert(spark, small_dir, batches=2, table="cur_a",
-                                        root=str(tmp_path / "a"))
-    five = ratings.ratings_latest_upsert(spark, small_dir, batches=5, table="cur_b",
-                                         root=str(tmp_path / "b"))
+    two = ratings.ratings_latest_upsert(spark, small_dir, batches=2, table="cur_a", path=str(tmp_path / "a"))
+    five = ratings.ratings_latest_upsert(spark, small_dir, batches=5, table="cur_b", path=str(tmp_path / "b"))
     a, b = _rows(two), _rows(five)
     assert a == b
-    batch = ratings._ratings(spark, small_dir).limit(100)
-    again = ratings.merge_batch(spark, "cur_a", batch, str(tmp_path / "a" / "again"))
-    assert _rows(again) == a
+    files = {f: os.path.getmtime(f) for f in two.inputFiles() for f in [f.removeprefix("file://")]}
+    one_pair = ratings._ratings(spark, small_dir).dropna().limit(1)
+    ratings.merge_batch(spark, str(tmp_path / "a"), one_pair)
+    spark.catalog.refreshTable("cur_a")
+    again = spark.table("cur_a")
+    assert _rows(again.drop("bucket")) == a
+    # Only the partition that holds the pair is written anew.
+    kept = {f.removeprefix("file://") for f in again.inputFiles()} & set(files)
+    assert len({os.path.dirname(f) for f in set(files) - kept}) == 1
+
+
+def test_upsert_extends_an_existing_table(spark, small_dir, odd_dir, tmp_path):
+    path = str(tmp_path / "current")
+    ratings.ratings_latest_upsert(spark, small_dir, batches=1, path=path)
+    both = ratings.ratings_latest_upsert(spark, odd_dir, batches=2, path=path)
+    want = ratings.latest_ratings(ratings._ratings(spark, small_dir).union(ratings._ratings(spark, odd_dir)).dropna())
+    assert _rows(both) == _rows(want.select(*both.columns))
 
 
 def test_csv_round_trip_keeps_types_and_text(spark, odd_dir, tmp_path):
