@@ -25,7 +25,8 @@ from quarry.sources.files import read_table
 
 #: Payloads below this many bytes are stored again rather than referred to.
 LEAST_SHARED = 1000
-RECORDS_PER_ARCHIVE = 5000
+#: Archives are read whole, so this bounds what a task holds.
+RECORDS_PER_ARCHIVE = 1000
 #: Addresses that are looked at, on average, to cut the index into even ranges.
 SAMPLED_KEYS = 20_000
 RECORD_ID = "urn:x-capture:"

@@ -71,9 +71,15 @@ class WindowFinder:
         if not spans:
             return len(words), [], []
         places = [m.span() for m in re.finditer(rb"[^ ]+", plain)]
-        point = lambda at: len(text[:at].decode("utf-8", "replace"))
-        return len(words), [{"first": a, "last": b, "start": point(places[a][0]), "end": point(places[b][1])}
-                            for a, b in spans], sorted(items)
+        out, at, points = [], 0, 0
+        for a, b in spans:
+            edges = []
+            for edge in (places[a][0], places[b][1]):
+                points += len(text[at:edge].decode("utf-8", "replace"))
+                at = edge
+                edges.append(points)
+            out.append({"first": a, "last": b, "start": edges[0], "end": edges[1]})
+        return len(words), out, sorted(items)
 
 
 def joined_spans(found):
