@@ -49,6 +49,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     stored = (rows.where(F.col("size") >= LEAST_SHARED).groupBy("digest")
               .agg(F.max("page_id").alias("stored"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Written as a table, the repeated payloads' list has a known size: while that is small, Spark joins it without moving any page.
+    repeated = fresh_dir(pages.sparkSession, "repeated")
+    stored.write.parquet(repeated)
+    stored = pages.sparkSession.read.parquet(repeated)
     refers = F.col("stored").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))
     block = F.when(refers, http).otherwise(F.concat(http, "html"))
