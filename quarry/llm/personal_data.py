@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.boosting import BoostedTrees, fit
@@ -137,22 +138,38 @@ class SecretModel:
 def train_secret_model(docs: DataFrame) -> SecretModel:
     """Fit on proposals from a sample of documents, labelled by :func:`is_named_secret`.
 
+    Named and other proposals have half of ``TRAINING_ROWS`` each, chosen by a
+    hash of document and span, and a document gives only so many of either: no
+    document full of numbers crowds out the credentials of the others.
+
     Every row is also given without its context, so that the form alone has to
     tell.  A third of the documents sets the threshold: the lowest at which at
     least ``PRECISION`` of the finds are right.  Without training rows nothing
     passes it.
     """
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
+    total = docs.count()
+    share = min(1.0, SAMPLE_DOCS / max(1, total))
+    most = max(1, 4 * TRAINING_ROWS // max(1, min(total, SAMPLE_DOCS)))
     mixed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
     sample = docs.select("text", mixed.alias("mixed")).where(F.col("text").isNotNull() & (F.col("mixed") < int(share * (1 << 20))))
 
     def propose(batches):
         for batch in batches:
-            rows = [(features(t, *s), is_named_secret(t, *s), m % 3 == 0) for t, m in zip(batch["text"], batch["mixed"]) for s in proposals(t)]
-            yield pd.DataFrame(rows, columns=["features", "secret", "kept"])
-
-    rows = sample.mapInPandas(propose, "features array<double>, secret boolean, kept boolean").limit(TRAINING_ROWS).toPandas()
-    if not 0 < rows["secret"].sum() < len(rows):
+            rows = []
+            for t, m in zip(batch["text"], batch["mixed"]):
+                left = {True: most, False: most}
+                for place, *s in sorted((xxhash.xxh64_intdigest(f"{m} {a} {b}") >> 1, a, b) for a, b in proposals(t)):
+                    secret = is_named_secret(t, *s)
+                    if left[secret]:
+                        left[secret] -= 1
+                        rows.append((features(t, *s), secret, m % 3 == 0, place))
+                    elif not any(left.values()):
+                        break
+            yield pd.DataFrame(rows, columns=["features", "secret", "kept", "place"])
+
+    found = sample.mapInPandas(propose, "features array<double>, secret boolean, kept boolean, place long").toPandas()
+    rows = found.sort_values("place").groupby("secret").head(TRAINING_ROWS // 2)
+    if rows["secret"].nunique() < 2:
         return SecretModel(fit(np.zeros((0, 13)), []), 2.0)
     x, y, kept = np.array(rows["features"].tolist()), rows["secret"].to_numpy(bool), rows["kept"].to_numpy(bool)
     bare = x.copy()
@@ -160,7 +177,9 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
     trees = fit(np.r_[x[~kept], bare[~kept]], np.r_[y[~kept], y[~kept]])
     scores, right = np.r_[trees.scores(x[kept]), trees.scores(bare[kept])], np.r_[y[kept], y[kept]]
     order = np.argsort(-scores, kind="stable")
-    good = np.flatnonzero(np.cumsum(right[order]) / np.arange(1, len(order) + 1) >= PRECISION)
+    # each row stands for all of its kind that were found, so that the bounds don't change the precision
+    weight = np.where(right, found["secret"].sum() / y.sum(), (~found["secret"]).sum() / (~y).sum())[order]
+    good = np.flatnonzero(np.cumsum(right[order] * weight) / np.cumsum(weight) >= PRECISION)
     return SecretModel(trees, max(0.5, float(scores[order[good[-1]]])) if len(good) else 2.0)
 
 

@@ -61,6 +61,16 @@ def test_model_finds_credentials_it_was_not_told_of(spark):
     assert pd_.redact(df.limit(0)).count() == 0 and pd_.redact(df).columns == df.columns
 
 
+def test_a_document_full_of_numbers_does_not_hide_credentials(spark):
+    rng = random.Random(4)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=24))
+    log = " ".join(f"line-{i}-of-the-log" for i in range(30_000))
+    texts = [log] + [f"the chapter-{i}-of-novels was password={code()} here" for i in range(200)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["text"] for r in pd_.redact(df).collect()}
+    assert got[0] == log and all(got[i] == f"the chapter-{i - 1}-of-novels was password=<secret> here" for i in range(1, 201))
+
+
 def test_job_agrees_with_plain_patterns_on_the_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
