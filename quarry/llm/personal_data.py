@@ -31,9 +31,13 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+NAME = "(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)"
 #: Proposals: long runs with a digit, quoted strings, and whatever follows an equals sign or colon.
-PROPOSALS = [re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{10,}"), re.compile(r'"[^"\s]{6,}"'), re.compile(r"(?<=[=:])\s?[^\s\"]{6,}")]
-NAMED = re.compile(r"(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)\W{0,4}$", re.I)
+LONG_RUN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{10,}")
+VALUES = [re.compile(r'"[^"\s]{6,}"'), re.compile(r"(?<=[=:])\s?[^\s\"]{6,}")]
+#: A quoted value after a naming word may have spaces.
+PHRASE = re.compile(NAME + r"""["']?\s?[=:]\s?(["'])((?:(?!\1)[^\n]){6,200})\1""", re.I)
+NAMED = re.compile(NAME + r"(\W{0,4})$", re.I)
 KEY_FORM = re.compile(r"AKIA[A-Z0-9]{16}")
 
 
@@ -70,14 +74,14 @@ def fixed_formats(text: str) -> list[tuple[str, int, int]]:
 
 
 def proposals(text: str) -> list[tuple[int, int]]:
-    """Overlapping spans that may be credentials: each has a digit."""
-    found = set()
-    for pattern in PROPOSALS:
+    """Overlapping spans that may be credentials; long runs count only with a digit."""
+    found = {m.span(2) for m in PHRASE.finditer(text)}
+    for pattern in (LONG_RUN, *VALUES):
         for m in pattern.finditer(text):
             own = m.group()
             start = m.start() + len(own) - len(own.lstrip(" \t\n\""))
             end = m.end() - len(own) + len(own.rstrip(".,;\""))
-            if end - start >= 6 and any(map(str.isdecimal, text[start:end])):
+            if end - start >= 6 and (pattern is not LONG_RUN or any(map(str.isdecimal, own))):
                 found.add((start, end))
     return sorted(found)
 
@@ -95,6 +99,19 @@ def clear_of(spans: list[tuple[int, int]], taken: list[tuple[str, int, int]]) ->
     return out
 
 
+def is_named(text: str, start: int, end: int) -> bool:
+    """Whether a naming word stands before the span.
+
+    A span without a digit has to be its value, too: after an equals sign, or
+    after a colon and in quotes or last in its line.  "The secret: always
+    smile" names nothing.
+    """
+    name = NAMED.search(text[max(0, start - 24):start])
+    if not name or any(map(str.isdecimal, text[start:end])):
+        return bool(name)
+    return "=" in name[1] or ":" in name[1] and (name[1][-1] in "\"'" or text[end:end + 1] in ("", "\r", "\n"))
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """Form and context of a span; the last two tell of a naming word or mark before it."""
     own = text[start:end]
@@ -105,12 +122,12 @@ def features(text: str, start: int, end: int) -> list[float]:
     hexadecimal = float(all(c in "0123456789abcdefABCDEF" for c in own))
     before, after = text[max(0, start - 24):start], text[end:end + 1]
     return [n, *shares, 1 - sum(shares), spread, changes, hexadecimal, len(counts) / n, float(own[0].isdecimal()),
-            float(after in ("", " ", "\n", '"')), float(before[-1:] in ("=", '"', ":")), float(bool(NAMED.search(before)))]
+            float(after in ("", " ", "\n", '"')), float(before[-1:] in ("=", '"', ":")), float(is_named(text, start, end))]
 
 
 def is_named_secret(text: str, start: int, end: int) -> bool:
     """What training takes for a credential: a value named as one, or an access key's fixed form."""
-    return bool(KEY_FORM.fullmatch(text, start, end) or NAMED.search(text[max(0, start - 24):start]))
+    return bool(KEY_FORM.fullmatch(text, start, end)) or is_named(text, start, end)
 
 
 @dataclass
@@ -143,9 +160,10 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
     document full of numbers crowds out the credentials of the others.
 
     Every row is also given without its context, so that the form alone has to
-    tell.  A third of the documents sets the threshold: the lowest at which at
-    least ``PRECISION`` of the finds are right.  Without training rows nothing
-    passes it.
+    tell.  Some that are no credentials are given once more as if named, so that
+    a name tells where a form was never seen.  A third of the documents sets the
+    threshold: the lowest at which at least ``PRECISION`` of the finds are
+    right.  Without training rows nothing passes it.
     """
     total = docs.count()
     share = min(1.0, SAMPLE_DOCS / max(1, total))
@@ -174,7 +192,10 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
     x, y, kept = np.array(rows["features"].tolist()), rows["secret"].to_numpy(bool), rows["kept"].to_numpy(bool)
     bare = x.copy()
     bare[:, -2:] = 0
-    trees = fit(np.r_[x[~kept], bare[~kept]], np.r_[y[~kept], y[~kept]])
+    plain = x[~kept & ~y]
+    named = np.resize(plain, (-(-int(x[~kept, -1].sum()) // 8) if len(plain) else 0, x.shape[1]))
+    named[:, -1] = 1
+    trees = fit(np.r_[x[~kept], bare[~kept], named], np.r_[y[~kept], y[~kept], np.ones(len(named), bool)])
     scores, right = np.r_[trees.scores(x[kept]), trees.scores(bare[kept])], np.r_[y[kept], y[kept]]
     order = np.argsort(-scores, kind="stable")
     # each row stands for all of its kind that were found, so that the bounds don't change the precision
@@ -184,7 +205,7 @@ def train_secret_model(docs: DataFrame) -> SecretModel:
 
 
 def spans_of(text: str | None, model: SecretModel) -> list[tuple[str, int, int]]:
-    if not text or not ("@" in text or re.search("[0-9]", text)):
+    if not text:
         return []
     found = fixed_formats(text)
     return found + model.find(text, found)

@@ -71,6 +71,18 @@ def test_a_document_full_of_numbers_does_not_hide_credentials(spark):
     assert got[0] == log and all(got[i] == f"the chapter-{i - 1}-of-novels was password=<secret> here" for i in range(1, 201))
 
 
+def test_named_values_without_digits_are_found(spark):
+    rng = random.Random(6)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=24))
+    texts = [f'the chapter-{i}-of-novels, "wonderful" note:something and password = "{code()}" here' for i in range(300)]
+    own = ['a password = "correct-horse-battery" b', "a token=QwErTyUiOpAsDf b", 'a "password": "correct horse battery" b', "x\npassword: swordfish\ny"]
+    plain = ["The secret: always smile at people.", 'a "wonderful" day: sunshine all over']
+    df = spark.createDataFrame(list(enumerate(texts + own + plain)), "doc_id long, text string")
+    got = [r["text"] for r in pd_.redact(df).orderBy("doc_id").collect()]
+    assert got[300:304] == ['a password = "<secret>" b', "a token=<secret> b", 'a "password": "<secret>" b', "x\npassword: <secret>\ny"]
+    assert got[304:] == plain and all(t.count("<secret>") == 1 and '"wonderful" note:something' in t for t in got[:300])
+
+
 def test_job_agrees_with_plain_patterns_on_the_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
