@@ -36,14 +36,28 @@ ASIDE = frozenset("nav footer aside form dialog menu head".split())
 ASIDE_WORD = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|"
                         r"sidebar|widget|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|"
                         r"comments?|disqus|replies|form|search|login|contentinfo|complementary)(?=$|[\s_-])", re.I)
+#: The rest of a class name that tells how a page is laid out, such as has-sidebar.
+LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-def tokens_and_blocks(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
+def is_aside(name: str, names: str, inside: bool, by_word: bool = True) -> bool:
+    """Whether an element is none of the article; ``inside`` tells that it is part of one.
+
+    An article's own header belongs to it.  ``by_word`` lets class names decide, too.
+    """
+    if name in ("article", "main", "body", "html", "header"):
+        return name == "header" and not inside
+    words = ASIDE_WORD.findall(LAYOUT.sub("", names)) if by_word else []
+    return name in ASIDE or any(not inside or w.lower().strip(" \t\r\n\f_-") != "header" for w in words)
+
+
+def tokens_and_blocks(html: str, by_word: bool = True) -> tuple[list[str], list[tuple[str, bool]]]:
     """Opening tags with their names, and blocks of text outside marked parts.
 
     Each block says whether it is inside an ``article`` or ``main`` element.
+    Without ``by_word``, only elements mark parts, and class names don't.
     """
     tags, blocks, line = [], [], []
     skipped, depth, main, at = "", 0, 0, 0
@@ -76,11 +90,11 @@ def tokens_and_blocks(html: str) -> tuple[list[str], list[tuple[str, bool]]]:
         if opening:
             names = " ".join(a or b or c for a, b, c in NAMES.findall(m[3] or m[6] or ""))
             tags.append(f"<{name} {names}>")
-            if skipped and name in ("article", "main", "body") and skipped != name and not ASIDE_WORD.search(names):
+            if skipped and (name in ("main", "body") or name == "article" and not ASIDE_WORD.search(LAYOUT.sub("", names))):
                 skipped = ""  # the marked part was never closed
             if skipped:
                 depth += name == skipped
-            elif name not in VOID and (name in ASIDE or name == "header" and not main or name not in ("body", "html") and ASIDE_WORD.search(names)):
+            elif name not in VOID and is_aside(name, names, main > 0, by_word):
                 close()
                 skipped, depth = name, 1
             elif name in ("article", "main"):
@@ -108,7 +122,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             hosts, tokens, vectors = [], [], []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                tags, blocks = tokens_and_blocks(html)
+                tags, blocks = tokens_and_blocks(html, by_word=False)
                 page = xxhash.xxh64_intdigest(html.encode("utf-8", "replace"))
                 for token, n in [*Counter(map(number, tags + [b for b, _ in blocks])).items(), (0, 1)]:
                     hosts.append(host)
@@ -131,12 +145,17 @@ def main_text(html: str, template) -> str:
     """Blocks of the article, joined by an empty line; blocks of the template are dropped.
 
     Where a page marks its article, only that is read, and whole: a site may
-    carry the same article on many pages.
+    carry the same article on many pages.  Where the parts that class names mark
+    hold all text that the template lacks, they are wrappers and are read, too.
     """
-    _, blocks = tokens_and_blocks(html)
-    marked = [text for text, inside in blocks if inside]
     known = frozenset(() if template is None else np.asarray(template).tolist())
-    return "\n\n".join(marked or [text for text, _ in blocks if number(text) not in known])
+    for by_word in (True, False):
+        tags, blocks = tokens_and_blocks(html, by_word)
+        marked = [text for text, inside in blocks if inside]
+        own = marked or [text for text, _ in blocks if number(text) not in known]
+        if own or any(tag.startswith(("<article ", "<main ")) for tag in tags):
+            break
+    return "\n\n".join(own)
 
 
 def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:

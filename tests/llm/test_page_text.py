@@ -17,6 +17,16 @@ def test_marked_parts_markup_and_references():
     assert pt.main_text("<p>a<p>b", None) == "a\n\nb" and pt.main_text("<" * 50000 + "a '" * 50000, None).startswith("<<")
 
 
+def test_class_names_of_wrappers_and_articles_lose_no_text(spark):
+    assert pt.main_text('<div class="layout has-sidebar"><p>story</p><div class="sidebar">side</div></div>', None) == "story"
+    assert pt.main_text('<article class="post has-comments comments-open"><header class="entry-header"><h1>Head</h1></header><p>story</p>'
+                        '<div class="comments">nice</div></article>', None) == "Head\n\nstory"
+    assert pt.main_text('<head><meta charset=x><body class="search has-menu"><p>story', None) == "story"
+    page = lambda i: f'<div class="top">Daily News</div><div class="share-page"><p>Town paper</p><p>Story {i}.</p></div>'
+    df = spark.createDataFrame([(f"http://a.example/{i}", page(i)) for i in range(8)], "url string, html string")
+    assert sorted(r["text"] for r in pt.with_main_text(df).collect()) == [f"Story {i}." for i in range(8)]
+
+
 def test_shared_template_is_dropped_on_pages_without_marks(spark):
     page = lambda i: f"<div class=x1>Daily News of Town</div><div class=x2><p>Story {i} begins.</p><p>It ends {i * i}.</p></div><div class=x3>All rights kept</div>"
     rows = [(i, f"http://News.example.com/{i}", page(i), "clash") for i in range(12)]
