@@ -22,16 +22,17 @@ WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum(
 FOUND = "array<struct<first:int,last:int,start:int,end:int>>"
 
 
-def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def item_windows(benchmark: DataFrame, window: int, least_words: int = 1) -> DataFrame:
     """Distinct ``(words, item_id)`` for each run of ``window`` words of an item.
 
-    An item of fewer words is one window; one without words has none.
+    An item of fewer words is one window; one of fewer than ``least_words``
+    or without words has none.
     """
     def cut(batches):
         for batch in batches:
             out = [(b" ".join(words[i:i + window]), item)
                    for item, text in zip(*(c.to_pylist() for c in batch.columns))
-                   for words in [(text or b"").translate(WORD_BYTES).split()] if words
+                   for words in [(text or b"").translate(WORD_BYTES).split()] if len(words) >= max(1, least_words)
                    for i in range(max(1, len(words) - window + 1))]
             yield pa.record_batch([pa.array([w for w, _ in out], pa.binary()),
                                    pa.array([i for _, i in out], pa.string())], names=["words", "item_id"])
@@ -94,9 +95,9 @@ def joined_spans(found):
     return out
 
 
-def shared_windows(benchmark: DataFrame, window: int):
+def shared_windows(benchmark: DataFrame, window: int, least_words: int = 1):
     """Yield the windows for one pass after another, as broadcasts of bounded size."""
-    windows = item_windows(benchmark, window)
+    windows = item_windows(benchmark, window, least_words)
     passes = max(1, -(-windows.count() // AUTOMATON_WINDOWS))
     for n in range(passes):
         own = windows.where(F.pmod(F.xxhash64("words"), F.lit(passes)) == n).collect()
@@ -154,9 +155,13 @@ def clean_test(shared):
     return is_clean
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Keep the documents that hold no window of the benchmark; all columns stay."""
-    for shared in shared_windows(benchmark, window):
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, least_words: int = 1) -> DataFrame:
+    """Keep the documents that hold no window of the benchmark; all columns stay.
+
+    Items of fewer than ``least_words`` words drop nothing: a one-word answer
+    stands in many texts that have nothing to do with the benchmark.
+    """
+    for shared in shared_windows(benchmark, window, least_words):
         docs = docs.where(clean_test(shared)(F.col("text").cast("binary")))
     return docs
 

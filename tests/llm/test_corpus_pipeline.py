@@ -30,6 +30,13 @@ def test_stages_take_effect_and_keep_columns(spark):
     assert decoded == {(r["doc_id"], r["text"] or "") for r in docs.collect()}
 
 
+def test_short_benchmark_answers_drop_no_documents(spark, tmp_path):
+    items = [(1, "Yes"), (2, "Paris"), (3, "what is the capital of France")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes, we went to Paris"), (2, "So what is the capital of France?")], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.unseen_documents(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_run_gives_tokens(spark):
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert rows.columns == ["doc_id", "ids"] and 0 < rows.count() < 200
