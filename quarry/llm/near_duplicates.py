@@ -162,6 +162,20 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
             .groupBy("bucket").applyInArrow(meet, "a long, b long"))
 
 
+def rooted_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """:func:`near_duplicate_groups` with ``root``, a fingerprint that tells groups apart."""
+    work_root(docs.sparkSession)
+    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).checkpoint()
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    linked = linked.where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = linked.groupBy("root").agg(F.min("least").alias("component_id"))
+    groups = linked.join(named, "root").select("fingerprint", "component_id", "root")
+    return prints.join(groups, "fingerprint", "left").select(
+        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
     """Give each document its fingerprint and the group it belongs to.
 
@@ -173,22 +187,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, max_bits: int
     without ``doc_id`` belong to groups but never name them, unless no row of
     the group has one: then ``component_id`` is null.
     """
-    work_root(docs.sparkSession)
-    prints = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("n")).checkpoint()
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    linked = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    linked = linked.where("n > 1 or root is not null").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = linked.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = linked.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rooted_groups(docs, shingle_words, max_bits).drop("root")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group, all columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = (groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("own"))
+    groups = rooted_groups(docs, shingle_words, max_bits)
+    kept = (groups.groupBy("root", "component_id")
             .agg(F.min(F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("fingerprint"))).alias("print")))
     marked = with_fingerprint(docs, shingle_words, "_print")
     found = marked.join(kept, marked["doc_id"].eqNullSafe(kept["component_id"]) & (marked["_print"] == kept["print"]), "left_semi")

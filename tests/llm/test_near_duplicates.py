@@ -78,6 +78,12 @@ def test_one_document_per_group_stays_with_all_columns(spark):
     assert kept.count() == 3 and got == {(2, "a b c d e f"), (None, "x y z q"), (7, "")}
 
 
+def test_unrelated_documents_that_share_an_id_both_stay(spark):
+    rows = [(1, "a b c d e f g"), (1, "t u v w x y z"), (2, "a b c d e f g")]
+    kept = nd.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"), 4, 4)
+    assert sorted(map(tuple, kept.collect())) == rows[:2]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert nd.near_duplicate_groups(df).count() == 0
