@@ -35,9 +35,10 @@ FOLLOWS = {(START, "s"): SYSTEM, (START, "u"): USER, (SYSTEM, "u"): USER, (USER,
 ENDS = (START, ASSISTANT)
 KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
 
-#: A pair becomes a rule if it makes up this share of all neighbouring pairs.  It decides how
-#: many tables are shared, not what they hold.
-RULE_SHARE = 1 / 2000
+#: A pair becomes a rule if it makes up this share of all neighbouring pairs, and rules are
+#: sought while a pass covers the second share.  Both decide how many tables are shared, not
+#: what they hold.
+RULE_SHARE, PASS_SHARE = 1 / 1000, 1 / 20
 #: Bytes of one conversation held in memory while its edits are not known yet; more goes to a file of the task.
 HELD_BYTES = 1 << 24
 
@@ -170,12 +171,13 @@ def learn_rules(sequences: DataFrame) -> dict[str, str]:
         counts = sequences.mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
         total = counts.agg(F.sum("n")).first()[0] or 0
         frequent = counts.where((F.col("n") > 1) & (F.col("n") >= total * RULE_SHARE)).orderBy(F.desc("n"), "pair").collect()
-        used: set[str] = set()
-        for pair, _ in frequent:
+        used, covered = set(), 0
+        for pair, n in frequent:
             if not used & set(pair):
                 rules[chr(0x100 + len(rules))] = pair
                 used |= set(pair)
-        if not used:
+                covered += n
+        if covered <= total * PASS_SHARE:
             return rules
 
 
