@@ -28,6 +28,8 @@ from quarry.sources.files import read_table
 BANDS, BAND_ROWS = 40, 4
 #: Shingles that one block of a hub's members holds on average (8 bytes each).
 BLOCK_SHINGLES = 4_000_000
+#: Rows of 40 bytes that may be sent to all tasks at once.
+SENT_ROWS = 1_000_000
 
 
 def shingle_set(text: bytes | None, shingle_words: int) -> np.ndarray:
@@ -72,40 +74,43 @@ def signature(shingles: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray
 
 
 def with_signature(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (a digest of the shingle set, null if it is empty) and ``buckets``."""
+    """``doc_id``, ``n_shingles``, ``digest`` of the shingle set (null if it is empty) and ``buckets``."""
     def sign(batches):
         for batch in batches:
-            counts, nodes, buckets = [], [], []
+            counts, digests, buckets = [], [], []
             for text in batch.column(1):
                 own = shingle_set(text.as_py(), shingle_words)
                 counts.append(len(own))
-                nodes.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
+                digests.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
                 bands = signature(own).reshape(BANDS, BAND_ROWS) if len(own) else []
                 buckets.append(np.array([xxhash.xxh3_64_intdigest(b.tobytes(), n) for n, b in enumerate(bands)], np.uint64).view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()),
-                                   pa.array(buckets, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "node", "buckets"])
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
+                                   pa.array(buckets, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "digest", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
-        sign, "doc_id long, n_shingles long, node binary, buckets array<long>")
+        sign, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``node``, ``size`` and ``shingles`` (hashes as bytes) of the ``wanted`` rows ``(node, least)``.
+    """``node``, ``size`` and ``shingles`` (hashes as bytes) of the ``wanted`` rows ``(node, digest, least)``.
 
-    ``least`` is a ``doc_id`` that holds the set, so only such documents are hashed again.
+    ``least`` is a ``doc_id`` that holds the set, so only such documents are
+    hashed again.  Up to ``SENT_ROWS`` wanted rows go to all tasks, which
+    saves dealing out the texts by ``doc_id``.
     """
     def unpack(batches):
         for batch in batches:
-            sets = [shingle_set(text.as_py(), shingle_words) for text in batch.column(0)]
-            yield pa.record_batch([pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                                   pa.array([len(s) for s in sets], pa.int64()),
-                                   pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "size", "shingles"])
-
-    ids = wanted.select("least").distinct()
+            node, digest, text = batch.columns
+            sets = [shingle_set(t.as_py(), shingle_words) for t in text]
+            same = pa.array([xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(sets, digest.to_pylist())], pa.bool_())
+            yield pa.record_batch([node, pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                  names=["node", "size", "shingles"]).filter(same)
+
+    if wanted.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    texts = texts.join(ids, texts["doc_id"].eqNullSafe(ids["least"]), "left_semi").select("text")
-    found = texts.mapInArrow(unpack, "node binary, size long, shingles binary")
-    return found.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    return (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["least"])).select("node", "digest", "text")
+            .mapInArrow(unpack, "node long, size long, shingles binary").dropDuplicates(["node"]))
 
 
 def alike(common, size_a, size_b, percent: int):
@@ -140,11 +145,8 @@ def compare_with_hub(stars: DataFrame, sets: DataFrame, percent: int) -> DataFra
     @F.pandas_udf("boolean")
     def near(a, b):
         import pandas as pd
-        sizes = zip(a, b)
-        def one(x, y):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            return bool(alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent))
-        return pd.Series([one(x, y) for x, y in sizes], dtype=bool)
+        pairs = ((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(a, b))
+        return pd.Series([alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y), percent) for x, y in pairs], dtype=bool)
 
     low, high = F.least("n_hub", "size") * 100, F.greatest("n_hub", "size") * percent
     return (stars.where("hub != node").join(sets, "node")
@@ -153,28 +155,32 @@ def compare_with_hub(stars: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def compare_apart(stars: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links between members of a hub that are not in its group yet and all other members."""
+    """Links between members of a hub that are not in its group yet and all other members.
+
+    Both sides are cut into blocks.  A cell ``(i, j)`` compares block i of the
+    members apart with block j of all.
+    """
     def meet(key, table):
-        own = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")]
-        nodes = table.column("node").to_pylist()
-        _, group = np.unique(np.array([r.hex() for r in table.column("root").to_pylist()]), return_inverse=True)
-        rows = np.flatnonzero(table.column("row").to_numpy())
-        links = links_in_block(own, rows, group, percent)
-        return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.binary()), "b": pa.array([nodes[j] for _, j in links], pa.binary())})
-
-    placed = stars.join(roots.withColumnRenamed("root", "known"), "node", "left").withColumn("root", F.coalesce("known", "node")).drop("known")
-    hubs = placed.where("hub = node").select("hub", F.col("root").alias("hub_root"))
-    placed = placed.join(hubs, "hub").withColumn("apart", F.col("root") != F.col("hub_root")).join(sets.select("node", "size"), "node")
-    cuts = placed.groupBy("hub").agg(
-        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("all_blocks"),
-        F.ceil(F.sum(F.when(F.col("apart"), F.col("size"))) / BLOCK_SHINGLES).cast("int").alias("row_blocks")).where("row_blocks > 0")
-    dealt = placed.join(cuts, "hub")
-    place = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
-    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    rows = dealt.where("apart").select("hub", "node", "root", F.lit(True).alias("row"), place("row_blocks").alias("i"), each("all_blocks").alias("j"))
-    others = dealt.select("hub", "node", "root", F.lit(False).alias("row"), each("row_blocks").alias("i"), place("all_blocks").alias("j"))
-    members = rows.union(others).groupBy("hub", "i", "j", "node").agg(F.first("root").alias("root"), F.max("row").alias("row"))
-    return members.join(sets.select("node", "shingles"), "node").groupBy("hub", "i", "j").applyInArrow(meet, "a binary, b binary")
+        nodes = table.column("node").to_numpy()
+        _, group = np.unique(table.column("root").to_numpy(), return_inverse=True)
+        links = links_in_block([np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")],
+                               np.flatnonzero(table.column("row").to_numpy(zero_copy_only=False)), group, percent)
+        return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()), "b": pa.array([nodes[j] for _, j in links], pa.int64())})
+
+    known = sets.select("node", "size").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).checkpoint()
+    placed = (stars.join(known, "node").join(known.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub")
+              .withColumn("apart", F.col("root") != F.col("hub_root")))
+    blocks = lambda size: F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
+    cuts = placed.groupBy("hub").agg(blocks(F.col("size")).alias("columns"), blocks(F.when(F.col("apart"), F.col("size"))).alias("rows"))
+    i, j = (F.pmod(F.xxhash64("node"), F.col(side)).cast("int") for side in ("rows", "columns"))
+    cell = lambda i, j: F.struct(i.alias("i"), j.alias("j"))
+    own_column = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda x: cell(x, j))
+    own_row = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda x: cell(i, x))
+    members = (placed.join(cuts.where("rows > 0"), "hub")
+               .select("hub", "node", "root", "apart", i.alias("own"),
+                       F.explode(F.when(F.col("apart"), F.array_union(own_column, own_row)).otherwise(own_column)).alias("cell"))
+               .select("hub", "node", "root", (F.col("apart") & (F.col("own") == F.col("cell.i"))).alias("row"), "cell.i", "cell.j"))
+    return members.join(sets.select("node", "shingles"), "node").groupBy("hub", "i", "j").applyInArrow(meet, "a long, b long")
 
 
 def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -189,20 +195,23 @@ def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     """
     work_root(docs.sparkSession)
     signed = with_signature(docs, shingle_words).checkpoint()
-    classes = (signed.where("node is not null").groupBy("node")
-               .agg(F.min("doc_id").alias("least"), F.first("buckets").alias("buckets")).checkpoint())
+    classes = (signed.where("digest is not null").groupBy("digest")
+               .agg(F.min("doc_id").alias("least"), F.first("buckets").alias("buckets"))
+               .withColumn("node", F.monotonically_increasing_id()).checkpoint())
     dealt = classes.select("node", F.explode("buckets").alias("bucket"))
     hubs = dealt.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     stars = dealt.join(hubs, "bucket").select("hub", "node").distinct().checkpoint()
-    sets = shingle_sets(docs, classes.join(stars.select("node").distinct(), "node").select("node", "least"), shingle_words).checkpoint()
+    met = classes.select("node", "digest", "least").join(stars.select("node").distinct(), "node").checkpoint()
+    sets = shingle_sets(docs, met, shingle_words).checkpoint()
     first = compare_with_hub(stars, sets, percent).checkpoint()
     links = first.union(compare_apart(stars, sets, connected_components(first), percent))
-    roots = connected_components(links)
-    placed = classes.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = met.join(connected_components(links), "node")
     named = placed.groupBy("root").agg(F.min("least").alias("component_id"))
-    groups = placed.join(named, "root").select("node", "component_id")
-    return signed.select("doc_id", "n_shingles", "node").join(groups, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    groups = placed.join(named, "root").select("digest", "component_id", F.lit(True).alias("linked"))
+    alone = classes.select("digest", "least").join(groups, "digest", "left").select(
+        "digest", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("least")).alias("component_id"))
+    return signed.select("doc_id", "n_shingles", "digest").join(alone, "digest", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def overlap_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
