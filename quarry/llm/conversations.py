@@ -38,7 +38,9 @@ KEEP, REROLE, DELETE, INSERT, TRUNCATED = 0, 1, 2, 5, 5
 #: A pair becomes a rule if it makes up this share of all neighbouring pairs, and rules are
 #: sought while a pass covers the second share.  Both decide how many tables are shared, not
 #: what they hold.
-RULE_SHARE, PASS_SHARE = 1 / 1000, 1 / 20
+RULE_SHARE, PASS_SHARE = 1 / 1000, 1 / 10
+#: Distinct sequences that one task counts at least.
+TASK_SEQUENCES = 10_000
 #: Bytes of one conversation held in memory while its edits are not known yet; more goes to a file of the task.
 HELD_BYTES = 1 << 24
 
@@ -152,9 +154,10 @@ def learn_rules(sequences: DataFrame) -> dict[str, str]:
 
     Each pass counts the pairs that are left and turns the frequent ones into
     rules, the most frequent first; pairs that share a letter with an earlier
-    one wait for the next pass.  The counts that reach the driver are limited by the
-    number of rules, which the share limits.
+    one wait for the next pass.  The counts that reach the driver are at most the
+    square of the number of letters and rules, which the shares limit.
     """
+    sequences = sequences.coalesce(1 + sequences.count() // TASK_SEQUENCES)
     rules: dict[str, str] = {}
     while True:
         known = dict(rules)
@@ -168,15 +171,15 @@ def learn_rules(sequences: DataFrame) -> dict[str, str]:
                         pairs["".join(pair)] += n
             yield pa.record_batch([pa.array(list(pairs), pa.string()), pa.array(list(pairs.values()), pa.int64())], names=["pair", "n"])
 
-        counts = sequences.mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-        total = counts.agg(F.sum("n")).first()[0] or 0
-        frequent = counts.where((F.col("n") > 1) & (F.col("n") >= total * RULE_SHARE)).orderBy(F.desc("n"), "pair").collect()
+        counts = sequences.mapInArrow(count, "pair string, n long").groupBy("pair").agg(F.sum("n")).collect()
+        total = sum(n for _, n in counts)
+        frequent = sorted((-n, pair) for pair, n in counts if n > 1 and n >= total * RULE_SHARE)
         used, covered = set(), 0
-        for pair, n in frequent:
+        for n, pair in frequent:
             if not used & set(pair):
                 rules[chr(0x100 + len(rules))] = pair
                 used |= set(pair)
-                covered += n
+                covered -= n
         if covered <= total * PASS_SHARE:
             return rules
 
