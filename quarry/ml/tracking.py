@@ -2,10 +2,10 @@
 
 Columns: run_id, experiment, run_name, status, start/end time, params
 (key/value text pairs), metrics (key, value, step, ts), model name,
-version and path, note.  Records are appended as new Parquet files, so
-earlier rows are never rewritten.  Exported logs may hold repeats and
-in-progress snapshots; :func:`latest_runs` reduces them to one final
-record per run.
+version and path, note.  The table is a snapshot table: appending leaves
+earlier records as they are, and small files are merged, so that a search over
+very many runs reads few.  Exported logs may hold repeats and in-progress
+records; :func:`latest_runs` reduces them to one final record per run.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from quarry.operators.dedup import keep_preferred
+from quarry.sources.snapshots import append_snapshot, create_once, read_snapshot
 
 RUN_SCHEMA = (
     "run_id string, experiment string, run_name string, status string, "
@@ -33,10 +33,7 @@ RUN_COLUMNS = ["run_id", "experiment", "run_name", "status", "start_time", "end_
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """The run table at ``path``; an empty table if nothing was recorded yet."""
-    try:
-        return spark.read.schema(RUN_SCHEMA).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], RUN_SCHEMA)
+    return read_snapshot(spark, path, RUN_SCHEMA)
 
 
 def latest_runs(runs: DataFrame) -> DataFrame:
@@ -110,14 +107,25 @@ def next_version(runs: DataFrame, model_name: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def claim_version(spark: SparkSession, models_root: str, model_name: str, first: int) -> int:
+    """The smallest free version from ``first`` on, taken for the caller alone.
+
+    A small file beside the models marks each taken version.  Only one caller
+    can create it, so two runs that end at once never share a version."""
+    version = first
+    while not create_once(spark, f"{models_root.rstrip('/')}/_versions/{model_name}_v{version}", utc_now().isoformat()):
+        version += 1
+    return version
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
 def append_run(spark: SparkSession, runs_path: str, record: dict) -> DataFrame:
-    """Append one record to the run table as a new file."""
+    """Append one record to the run table."""
     row = spark.createDataFrame([tuple(record.get(c) for c in RUN_COLUMNS)], RUN_SCHEMA)
-    row.write.mode("append").parquet(runs_path)
+    append_snapshot(row, runs_path)
     return row
 
 
@@ -141,10 +149,9 @@ def record_model(spark: SparkSession, runs_path: str, models_root: str, experime
     """Save a fitted pipeline as the model's next version and append its run
     record (the model type and every parameter of the final stage as text,
     the given metrics at step 0).  Returns the appended record."""
-    runs = read_runs(spark, runs_path)
-    version = next_version(runs, model_name)
+    version = claim_version(spark, models_root, model_name, next_version(read_runs(spark, runs_path), model_name))
     path = f"{models_root.rstrip('/')}/{model_name}_v{version}"
-    model.write().overwrite().save(path)
+    model.save(path)
     fitted = model.stages[-1]
     params = {"model": model_type}
     for p in fitted.params:
@@ -174,5 +181,5 @@ def recorded_fit(spark: SparkSession, runs_path: str, models_root: str, experime
 
 def import_runs(exported: DataFrame, runs_path: str) -> str:
     """Append an exported run log, unchanged, to the run table at ``runs_path``."""
-    exported.select(*RUN_COLUMNS).write.mode("append").parquet(runs_path)
+    append_snapshot(exported.select(*RUN_COLUMNS), runs_path)
     return runs_path

@@ -9,7 +9,6 @@ Samples and quantiles avoid global sorts (see
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from quarry.operators.sampling import row_identity, sample_exact
 from quarry.session import fresh_dir, in_utc, work_root
 from quarry.sources import catalog
 from quarry.sources.files import read_table, table_path
+from quarry.sources.snapshots import append_snapshot, read_snapshot
 
 RATINGS = "movie_ratings"
 RATING_COLUMNS = "user_id bigint, movie_id int, rating float, time_recorded bigint"
@@ -258,10 +258,6 @@ WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND time_recorded IS NOT NULL
 GROUP BY user_id, movie_id
 """
 
-#: Parts of the current-ratings table; a merge rewrites only those that its keys fall into.
-BUCKETS = 64
-
-
 def latest_ratings(df: DataFrame) -> DataFrame:
     """One row per (user, movie): the largest time, then the largest rating."""
     return (df.groupBy("user_id", "movie_id", "time_recorded").agg(F.max("rating").alias("rating"))
@@ -269,26 +265,18 @@ def latest_ratings(df: DataFrame) -> DataFrame:
                                                 F.max("time_recorded").alias("time_recorded")))
 
 
-def merge_batch(spark: SparkSession, path: str, batch: DataFrame) -> None:
+def merge_batch(path: str, batch: DataFrame) -> None:
     """Merge one batch of ratings into the current-ratings table at ``path``.
 
-    The table is partitioned by a hash of (user, movie).  Spark writes the
-    merged partitions beside the table and swaps them in when all are
-    complete; partitions that the batch doesn't touch stay as they are.
-    Merging the same batch again changes nothing.
-    """
-    bucket = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(BUCKETS)).cast("int")
-    merged = latest_ratings(batch.dropna(subset=["movie_id", "rating", "time_recorded"])).withColumn("bucket", bucket)
-    try:
-        current = spark.read.schema(RATING_COLUMNS + ", bucket int").parquet(path)
-    except AnalysisException:  # nothing was merged yet
-        current = None
-    if current is not None:
-        touched = [r["bucket"] for r in merged.select("bucket").distinct().collect()]
-        both = merged.unionByName(current.where(F.col("bucket").isin(touched)))
-        merged = latest_ratings(both).withColumn("bucket", bucket)
-    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    Only the batch is written; what it replaces is left out when reading and
+    dropped when parts of the table are merged.  Merging a batch again changes
+    nothing, and readers always see a complete table."""
+    append_snapshot(latest_ratings(batch.dropna(subset=["movie_id", "rating", "time_recorded"])), path, latest_ratings)
+
+
+def current_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`merge_batch` keeps: one row per user and movie."""
+    return latest_ratings(read_snapshot(spark, path, RATING_COLUMNS))
 
 
 def in_batches(rows: DataFrame, batches: int) -> DataFrame:
@@ -307,17 +295,15 @@ def ratings_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 4,
     order, one after another into a persistent current-ratings table.
 
     The table lies at ``path``, where later calls find and extend it; without
-    a path each call starts a new one.  ``table`` is its name in the catalog."""
+    a path each call starts a new one.  ``table`` names a view of it."""
     path = path or fresh_dir(spark, "current_ratings")
     rows = row_identity(_ratings(spark, data_dir), table_path(data_dir, RATINGS))
     # Written once by batch, so that each merge reads its own batch only.
     staged = fresh_dir(spark, "rating_batches")
     in_batches(rows, batches).hint("rebalance", "batch").write.partitionBy("batch").parquet(staged)
     for n in range(batches):
-        merge_batch(spark, path, spark.read.schema(RATING_COLUMNS + ", batch int").parquet(staged).where(F.col("batch") == n).drop("batch"))
-    catalog.create_parquet_table(spark, table, path)
-    spark.catalog.recoverPartitions(table)
-    return spark.table(table).select("user_id", "movie_id", "rating", "time_recorded")
+        merge_batch(path, spark.read.schema(RATING_COLUMNS + ", batch int").parquet(staged).where(F.col("batch") == n).drop("batch"))
+    return catalog.create_view(spark, table, current_ratings(spark, path))
 
 
 RATINGS_USER_ACTIVITY_SQL = """

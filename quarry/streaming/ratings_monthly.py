@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import epoch_to_timestamp
 from quarry.session import fresh_dir, in_utc
 from quarry.sources.files import table_path
+from quarry.sources.snapshots import read_snapshot
 from quarry.streaming.running import file_stream, run_until_caught_up
 
 RATING_SCHEMA = "user_id bigint, movie_id int, rating float, time_recorded bigint"
@@ -34,7 +35,7 @@ def monthly_averages(state: DataFrame) -> DataFrame:
 def update_monthly_ratings(spark: SparkSession, source: str, checkpoint: str,
                            output_path: str, files_per_batch: int | None = None) -> None:
     """Fold every newly arrived ratings file into the running state and
-    rewrite the result table at ``output_path``."""
+    replace the result table at ``output_path``."""
     stream = file_stream(spark, source, spark.createDataFrame([], RATING_SCHEMA).schema,
                          files_per_batch)
     run_until_caught_up(monthly_state(stream), checkpoint, output_path)
@@ -55,4 +56,4 @@ def ratings_stream_monthly(spark: SparkSession, data_dir: str,
     source = table_path(data_dir, "movie_ratings")
     for _ in range(2):
         update_monthly_ratings(spark, source, f"{work}/checkpoint", f"{work}/result")
-    return monthly_averages(spark.read.parquet(f"{work}/result"))
+    return monthly_averages(read_snapshot(spark, f"{work}/result"))

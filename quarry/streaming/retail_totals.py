@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.session import fresh_dir
 from quarry.sources.files import table_path
+from quarry.sources.snapshots import read_snapshot
 from quarry.streaming.running import file_stream, run_until_caught_up
 
 RETAIL_SCHEMA = ("invoice_no string, stock_code string, description string, quantity int, "
@@ -41,4 +42,4 @@ def retail_stream_country_totals(spark: SparkSession, data_dir: str,
     source = table_path(data_dir, "retail_lines")
     for _ in range(2):
         update_country_totals(spark, source, f"{work}/checkpoint", f"{work}/result")
-    return spark.read.parquet(f"{work}/result").orderBy(F.desc("net_quantity"), "country")
+    return read_snapshot(spark, f"{work}/result").orderBy(F.desc("net_quantity"), "country")

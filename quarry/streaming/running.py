@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarry.sources.snapshots import replace_snapshot
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -25,22 +27,17 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
-def overwrite_each_batch(output_path: str):
-    """A foreachBatch writer that replaces the result table with the
-    batch's complete running result, so a replayed batch rewrites the
-    same content."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
-    return write
-
-
 def run_until_caught_up(running: DataFrame, checkpoint: str, output_path: str,
                         name: str | None = None) -> StreamingQuery:
     """Process every file present now, then stop.  A later call with the
-    same checkpoint continues with files that arrived since."""
+    same checkpoint continues with files that arrived since.
+
+    Every batch replaces the snapshot table at ``output_path`` with its complete
+    running result: readers always find a whole one, and a batch delivered
+    again writes the same content."""
     writer = (running.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(overwrite_each_batch(output_path))
+              .foreachBatch(lambda batch, _: replace_snapshot(batch, output_path))
               .trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)

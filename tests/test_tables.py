@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.plans import passengers, people, ratings, retail, tables
+from quarry.sources.snapshots import current
 
 
 def _rows(df):
@@ -65,19 +66,26 @@ def test_partitioned_write_replaces_only_rewritten_months(spark, sf_dir, tmp_pat
 
 
 def test_upsert_is_order_free_and_idempotent(spark, small_dir, tmp_path):
-    two = ratings.ratings_latest_upsert(spark, small_dir, batches=2, table="cur_a", path=str(tmp_path / "a"))
-    five = ratings.ratings_latest_upsert(spark, small_dir, batches=5, table="cur_b", path=str(tmp_path / "b"))
-    a, b = _rows(two), _rows(five)
-    assert a == b
-    files = {f: os.path.getmtime(f) for f in two.inputFiles() for f in [f.removeprefix("file://")]}
-    one_pair = ratings._ratings(spark, small_dir).dropna().limit(1)
-    ratings.merge_batch(spark, str(tmp_path / "a"), one_pair)
-    spark.catalog.refreshTable("cur_a")
-    again = spark.table("cur_a")
-    assert _rows(again.drop("bucket")) == a
-    # Only the partition that holds the pair is written anew.
-    kept = {f.removeprefix("file://") for f in again.inputFiles()} & set(files)
-    assert len({os.path.dirname(f) for f in set(files) - kept}) == 1
+    path = str(tmp_path / "a")
+    a = _rows(ratings.ratings_latest_upsert(spark, small_dir, batches=2, table="cur_a", path=path))
+    assert a == _rows(ratings.ratings_latest_upsert(spark, small_dir, batches=5, table="cur_b", path=str(tmp_path / "b")))
+    assert a == _rows(spark.table("cur_a"))
+    before = current(spark, path).parts
+    reader = ratings.current_ratings(spark, path)
+    ratings.merge_batch(path, ratings._ratings(spark, small_dir).dropna().limit(10))
+    # Only the batch is written, and the table and earlier readers see the same ratings.
+    added = {n: rows for n, rows in current(spark, path).parts.items() if n not in before}
+    assert list(added.values()) == [10] and before.items() <= current(spark, path).parts.items()
+    assert a == _rows(ratings.current_ratings(spark, path)) == _rows(reader)
+
+
+def test_many_small_merges_keep_few_parts(spark, tmp_path):
+    # Made-up ratings: one user changes their mind about one movie twenty times.
+    path = str(tmp_path / "t")
+    for n in range(20):
+        ratings.merge_batch(path, spark.createDataFrame([(1, 2, float(n % 5), n)], ratings.RATING_COLUMNS))
+    assert len(current(spark, path).parts) < 8
+    assert [tuple(r) for r in ratings.current_ratings(spark, path).collect()] == [(1, 2, 4.0, 19)]
 
 
 def test_upsert_extends_an_existing_table(spark, small_dir, odd_dir, tmp_path):

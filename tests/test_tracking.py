@@ -2,8 +2,14 @@
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+
+from quarry.ml import models as mdl
 from quarry.ml import tracking
+from quarry.sources.snapshots import current
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -81,6 +87,32 @@ def test_model_versions_latest_writer_wins(spark):
     assert out == [("m", 1, "b", None, 0.7), ("m", 2, "c", 0.9, None)]
 
 
+def test_parallel_runs_get_versions_of_their_own(spark, tmp_path):
+    data = spark.createDataFrame([(1.0, 0), (2.0, 1), (3.0, 1), (0.5, 0)], "x double, label int")
+    model = Pipeline(stages=[VectorAssembler(inputCols=["x"], outputCol="features"), mdl.decision_tree()]).fit(data)
+    runs_path, models = str(tmp_path / "runs"), str(tmp_path / "models")
+
+    def record(n):
+        tracking.record_model(spark, runs_path, models, "ads_x", f"r{n}", "m", model, {"test_auc": n / 10}, T0, "DecisionTreeClassifier")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(record, range(6)))
+    rows = tracking.read_runs(spark, runs_path).collect()
+    assert sorted(r["model_version"] for r in rows) == [1, 2, 3, 4, 5, 6]
+    for r in rows:
+        assert PipelineModel.load(r["model_path"]).transform(data).count() == 4
+
+
+def test_many_appended_runs_stay_in_few_parts_and_unchanged(spark, tmp_path):
+    path = str(tmp_path / "runs")
+    first = tracking.append_run(spark, path, tracking.new_record("ads_x", "first", {"model": "M"}, {"test_auc": 0.5}, T0)).first()
+    for n in range(20):
+        tracking.append_run(spark, path, tracking.new_record("ads_x", f"r{n}", {}, {}, T0))
+    runs = tracking.read_runs(spark, path)
+    assert runs.count() == 21 and len(current(spark, path).parts) <= 7
+    assert runs.where("run_name = 'first'").first() == first
+
+
 def test_next_version_and_append(spark, tmp_path):
     path = str(tmp_path / "runs")
     assert tracking.next_version(tracking.read_runs(spark, path), "m") == 1
