@@ -1,15 +1,15 @@
-"""Catalog registration and format round trips."""
+"""Catalog tables, schemas and raw CSV files."""
 
 from __future__ import annotations
 
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, in_utc
 from quarry.sources import catalog
-from quarry.sources.files import read_csv_inferred, read_table, table_path, write_csv
+from quarry.sources.files import read_table, table_path
+from quarry.sources.raw_csv import CSV_TEXT, load_typed, read_csv_text
 
 ANALYTICS_TABLES = ["movie_ratings", "retail_lines", "country_codes", "people", "name_counts",
                  "passengers", "ad_responses", "housing", "run_log"]
@@ -33,24 +33,36 @@ def country_codes_table(spark: SparkSession, data_dir: str,
     return spark.table(name)
 
 
-RETAIL_CSV_TABLE_SQL = "SELECT * FROM retail_lines"
+RETAIL_COLUMNS = ("invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
+                  "unit_price double, customer_id bigint, country string")
+#: What the columns of raw retail lines are declared to hold; cancellations have no such invoice number.
+RETAIL_TYPES = {"invoice_no": "int", "stock_code": "string", "description": "string", "quantity": "int",
+                "invoice_date": "timestamp", "unit_price": "double", "customer_id": "int", "country": "string"}
 
-# Quotes are doubled and backslashes plain.  An empty field is null and a quoted empty one is
-# empty text: reading tells them apart if nulls stand for a text that no field holds.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "emptyValue": "", "nullValue": "\u0001",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+def retail_csv_table(spark: SparkSession, csv_dir: str, name: str = "retail_lines_csv") -> DataFrame:
+    """Name a folder of retail CSV files as a table with declared types (an
+    earlier table of that name is dropped, its files stay) and read every
+    line through the name."""
+    return catalog.create_typed_table(spark, name, csv_dir, RETAIL_COLUMNS, fmt="csv", options=CSV_TEXT)
 
-def retail_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     name: str = "retail_lines_csv") -> DataFrame:
-    """Write the retail lines as a folder of CSV files with headers, name the
-    folder as a table with declared types (an earlier table of that name is
-    dropped, its files stay), and read every line through the name."""
-    lines = read_table(spark, data_dir, "retail_lines")
-    out_dir = out_dir or fresh_dir(spark, "retail_csv")
-    files = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lines.repartition(files).write.mode("overwrite").options(**CSV_OPTIONS | {"emptyValue": '""', "nullValue": ""}).csv(out_dir)
-    return catalog.create_typed_table(spark, name, out_dir, lines.schema, fmt="csv", options=CSV_OPTIONS)
+
+def name_register_csv_table(spark: SparkSession, csv_dir: str, name: str = "name_register_csv") -> DataFrame:
+    """Name a folder of register CSV files as an all-text table and read every row through the name."""
+    return catalog.create_csv_table(spark, name, csv_dir)
+
+
+@in_utc
+def retail_csv_rejects(spark: SparkSession, csv_dir: str, out_dir: str | None = None,
+                       loaded_table: str = "retail_lines_loaded", rejects_table: str = "retail_lines_rejects") -> DataFrame:
+    """Load raw retail CSV with declared types and report the lines that don't fit them.
+
+    Lines that fit go to a typed table and the others, as text with the names
+    of the columns at fault, to a table of rejects, both under ``out_dir`` and
+    named as given.  Returns the rejects."""
+    loaded, rejects = load_typed(read_csv_text(spark, csv_dir), RETAIL_TYPES, out_dir or fresh_dir(spark, "retail_load"))
+    catalog.create_view(spark, loaded_table, loaded)
+    return catalog.create_view(spark, rejects_table, rejects)
 
 
 def table_schemas(spark: SparkSession, data_dir: str,
@@ -64,16 +76,3 @@ def table_schemas(spark: SparkSession, data_dir: str,
                  for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string")
-
-
-AD_RESPONSES_CSV_INFERRED_SQL = "SELECT * FROM ad_responses"
-
-
-def ad_responses_csv_inferred(spark: SparkSession, data_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
-    """Write the advert responses as header CSV text and read them back with
-    column types inferred from the text."""
-    out_dir = out_dir or fresh_dir(spark, "ad_responses_csv")
-    write_csv(read_table(spark, data_dir, "ad_responses"), out_dir)
-    back = read_csv_inferred(spark, out_dir)
-    return back.select(*[F.col(c) for c in back.columns])

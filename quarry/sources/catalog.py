@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarry.sources.raw_csv import CSV_TEXT
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -18,6 +20,10 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _options(options: dict[str, str] | None) -> str:
+    return f" OPTIONS ({', '.join(f'{_literal(k)} {_literal(v)}' for k, v in options.items())})" if options else ""
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists; an external table's files stay."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
@@ -33,16 +39,12 @@ def create_parquet_table(spark: SparkSession, name: str, path: str,
     return spark.table(name)
 
 
-def create_csv_table(spark: SparkSession, name: str, path: str,
-                     if_not_exists: bool = True, infer: bool = False,
-                     header: bool = True) -> DataFrame:
-    """Name a header CSV file as a table.  Without ``infer`` every column
-    is text; with ``if_not_exists`` a second call is a no-op."""
-    guard = "IF NOT EXISTS " if if_not_exists else ""
-    spark.sql(
-        f"CREATE TABLE {guard}{_quote(name)} USING csv "
-        f"OPTIONS (header '{str(header).lower()}', "
-        f"inferSchema '{str(infer).lower()}') LOCATION {_literal(path)}")
+def create_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name a folder of CSV files as a table without declaring types: the
+    header names the columns, and all are text.  An earlier table of that
+    name is dropped, its files stay."""
+    drop_table(spark, name)
+    spark.sql(f"CREATE TABLE {_quote(name)} USING csv{_options(CSV_TEXT)} LOCATION {_literal(path)}")
     return spark.table(name)
 
 
@@ -55,12 +57,8 @@ def create_typed_table(spark: SparkSession, name: str, path: str,
         drop_table(spark, name)
     ddl = schema if isinstance(schema, str) else ", ".join(
         f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    opts = ""
-    if options:
-        opts = " OPTIONS (" + ", ".join(
-            f"{_literal(k)} {_literal(v)}" for k, v in options.items()) + ")"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({ddl}) USING {fmt}"
-              f"{opts} LOCATION {_literal(path)}")
+              f"{_options(options)} LOCATION {_literal(path)}")
     return spark.table(name)
 
 
@@ -74,12 +72,3 @@ def create_view(spark: SparkSession, name: str, df_or_sql) -> DataFrame:
 def run_sql(spark: SparkSession, text: str, args: dict | None = None) -> DataFrame:
     """Run one SQL statement; a trailing ``;`` is allowed."""
     return spark.sql(text.strip().rstrip(";"), args=args)
-
-
-def table_schema(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column: table_name, position (from 1), column_name and
-    the DDL type name in lower case.  Reads no data rows."""
-    rows = [(table_name, i + 1, f.name, f.dataType.simpleString().lower())
-            for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(
-        rows, "table_name string, position int, column_name string, data_type string")

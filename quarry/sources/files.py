@@ -1,9 +1,8 @@
-"""File sources and sinks: CSV and Parquet.
+"""Parquet files and small literal tables.
 
 Parquet is the working format: it is columnar, so a projection reads
-only the named columns and filters are pushed into the scan.  CSV is the
-raw format the data arrives in; it is read once, with a declared schema
-where one is known, and converted.
+only the named columns and filters are pushed into the scan.  Raw CSV is
+read once and converted, see :mod:`quarry.sources.raw_csv`.
 """
 
 from __future__ import annotations
@@ -51,43 +50,6 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True,
-              mode: str = "overwrite", sep: str = ",") -> str:
-    """Write header CSV text.  Empty strings are quoted, so they stay
-    distinct from nulls, which are written as empty fields."""
-    (df.write.mode(mode)
-       .option("header", header)
-       .option("sep", sep)
-       .option("quoteAll", False)
-       .option("ignoreLeadingWhiteSpace", False)
-       .option("ignoreTrailingWhiteSpace", False)
-       .option("emptyValue", '""')
-       .option("nullValue", "")
-       .csv(path))
-    return path
-
-
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
-                   header: bool = True, sep: str = ",",
-                   mode: str = "PERMISSIVE",
-                   timestamp_format: str | None = None) -> DataFrame:
-    """Read CSV with a declared schema; fields bind by position and a value
-    that does not parse becomes NULL in PERMISSIVE mode."""
-    reader = (spark.read.schema(schema)
-              .option("header", header).option("sep", sep)
-              .option("mode", mode))
-    if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    return reader.csv(path)
-
-
-def read_csv_inferred(spark: SparkSession, path: str, header: bool = True,
-                      sep: str = ",") -> DataFrame:
-    """Read CSV and infer column types from the text (one extra pass)."""
-    return (spark.read.option("header", header).option("sep", sep)
-            .option("inferSchema", True).csv(path))
-
-
 def lookup_table(spark: SparkSession, rows: Sequence[tuple],
                  schema: StructType | str) -> DataFrame:
     """A small dimension table made from literal rows."""

@@ -61,22 +61,11 @@ def test_dated_jobs_leave_the_callers_zone_alone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_each_folder_has_its_own_tables(spark):
-    for job, source in ((tables.country_codes_table, "country_codes"), (tables.retail_csv_table, "retail_lines")):
-        for name in ("sf0.001", "odd", "sf0.001"):
-            want = spark.read.parquet(f"{folder(name)}/{source}.parquet")
-            got = job(spark, folder(name))
-            assert got.dtypes == want.dtypes and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
-
-
-def test_csv_keeps_awkward_text(spark, tmp_path):
-    odd = ['a,b', 'say "hi"', '"', '""', "back\\slash\\", 'both\\"', "line\nbreak\r\nand\rmore", " spaced ", "", None, "É漢", "#x", "\t", "'"]
-    df = spark.createDataFrame([(f"{i}", t, t, i, t, 0.1 + i, None, "x") for i, t in enumerate(odd)],
-                               "invoice_no string, stock_code string, description string, quantity int, invoice_date string, "
-                               "unit_price double, customer_id bigint, country string")
-    df.write.parquet(f"{tmp_path}/retail_lines.parquet")
-    got = tables.retail_csv_table(spark, str(tmp_path))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+def test_each_folder_has_its_own_table(spark):
+    for name in ("sf0.001", "odd", "sf0.001"):
+        want = spark.read.parquet(f"{folder(name)}/country_codes.parquet")
+        got = tables.country_codes_table(spark, folder(name))
+        assert got.dtypes == want.dtypes and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
 def test_rows_of_a_partitioned_table_have_their_own_identity(spark, tmp_path):

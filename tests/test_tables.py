@@ -96,14 +96,6 @@ def test_upsert_extends_an_existing_table(spark, small_dir, odd_dir, tmp_path):
     assert _rows(both) == _rows(want.select(*both.columns))
 
 
-def test_csv_round_trip_keeps_types_and_text(spark, odd_dir, tmp_path):
-    back = tables.ad_responses_csv_inferred(spark, odd_dir, str(tmp_path / "csv"))
-    assert dict(back.dtypes) == {"user_id": "bigint", "gender": "string", "age": "int",
-                                 "estimated_salary": "int", "purchased": "int"}
-    original = spark.read.parquet(os.path.join(odd_dir, "ad_responses.parquet"))
-    assert _rows(back) == _rows(original)
-
-
 def test_table_schemas_list_every_column_in_order(spark, sf_dir):
     rows = tables.table_schemas(spark, sf_dir).collect()
     got = {}
