@@ -12,10 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_up_to(ascending: str, value: Column, longest: int) -> Column:
+    """How many elements of an ascending array column are at most ``value``.
+
+    Found by bisection, so the cost grows with the logarithm of ``longest``,
+    which no array exceeds.  A null value counts none.
+    """
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(longest.bit_length()))])
+    fits = lambda n: (n <= F.size(ascending)) & (F.try_element_at(F.col(ascending), n) <= value)
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(fits(n + step), n + step).otherwise(n))
+
+
 def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                    group_cols: Sequence[str] = (), descending: bool = False,
                    ranges: int | None = None) -> DataFrame:
@@ -41,8 +52,7 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: Sequence[str],
         edges = sorted({float(x) for x in found})
         ranged = keyed.withColumn(
             "_splits", F.array(*[F.lit(x) for x in edges]).cast("array<double>"))
-    ranged = ranged.withColumn(
-        "_r", F.size(F.filter("_splits", lambda s: s <= F.col("_k")))).drop("_splits")
+    ranged = ranged.withColumn("_r", count_up_to("_splits", F.col("_k"), ranges)).drop("_splits")
 
     part = g + ["_r"]
     range_sums = ranged.groupBy(*part).agg(

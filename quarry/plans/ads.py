@@ -12,6 +12,7 @@ tuning), from age, salary and the one-hot gender.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from quarry.ml import features as fx
 from quarry.ml import metrics as mx
 from quarry.ml import models as mdl
 from quarry.ml import tracking
-from quarry.ml.tuning import cross_validate
+from quarry.ml.tuning import cross_validate, cross_validate_boosted
 from quarry.operators.sampling import (fold_column, oversample_minority, split_label,
                                        undersample_majority)
 from quarry.session import fresh_dir
@@ -341,7 +342,11 @@ def _tune(spark: SparkSession, data_dir: str, estimator, grid) -> tuple:
     data = prepared(spark, data_dir)
     train, test = split(data)
     train = train.persist()
-    result = cross_validate(train, feature_stages(), estimator, grid, fold_col="fold")
+    if isinstance(estimator, GBTClassifier):
+        values = dict(grid)
+        result = cross_validate_boosted(train, feature_stages(), estimator, values["maxDepth"], values["maxIter"])
+    else:
+        result = cross_validate(train, feature_stages(), estimator, grid, fold_col="fold")
     train.unpersist()
     return result, test
 

@@ -5,6 +5,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from quarry.ml import metrics as mx
+from quarry.ml import models as mdl
+from quarry.ml import tuning
 from quarry.plans import ads, housing
 
 
@@ -61,7 +63,6 @@ def test_regressors(spark, sf_dir):
 
 def test_saved_model_scores_equal_in_memory(spark, sf_dir, tmp_path):
     from pyspark.ml import Pipeline
-    from quarry.ml import models as mdl
     loaded = ads.model_save_load_scoring(spark, sf_dir, root=str(tmp_path), version=3)
     assert (tmp_path / "ads_purchase_v3").exists()
     data = ads.prepared(spark, sf_dir)
@@ -125,3 +126,43 @@ def test_tracked_baseline_and_tuned_runs(spark, sf_dir):
     assert rows["tuned_lr"]["elastic_net"] in (0.0, 0.5)
     assert all(r["model"] == "LogisticRegression" and 0.8 <= r["test_auc"] <= 1.0
                for r in rows.values())
+
+
+def test_first_rounds_score_like_fits_of_their_own(spark, small_dir):
+    train, _ = ads.split(ads.prepared(spark, small_dir))
+    train, estimator = train.persist(), mdl.boosted_classifier(ads.LABEL)
+    shared = tuning.cross_validate_boosted(train, ads.feature_stages(), estimator, [2, 3], [2, 5])
+    single = tuning.cross_validate(train, ads.feature_stages(), estimator, [("maxDepth", [2, 3]), ("maxIter", [2, 5])])
+    train.unpersist()
+    assert shared.points == [{**p, "cv_metric": pytest.approx(p["cv_metric"], abs=1e-12)} for p in single.points]
+    assert shared.best_index == single.best_index
+    assert shared.best_model.stages[-1].toDebugString.split("\n", 1)[1] == single.best_model.stages[-1].toDebugString.split("\n", 1)[1]
+
+
+@pytest.mark.parametrize("job,first,second", [("ads_forest_tuning", "num_trees", "max_depth"), ("ads_boosted_tuning", "max_depth", "max_iter")])
+def test_ensemble_grids_have_one_winner(spark, small_dir, job, first, second):
+    rows = getattr(ads, job)(spark, small_dir).collect()
+    points = [(r[first], r[second]) for r in rows]
+    assert len(set(points)) == 4 and points == sorted(points)
+    top = max(r["cv_auc"] for r in rows)
+    # Of equally good points the first in grid order wins.
+    assert [r["is_best"] for r in rows].index(True) == [r["cv_auc"] for r in rows].index(top)
+    assert [r["is_best"] for r in rows].count(True) == 1
+    assert all((r["test_auc"] is not None) == r["is_best"] for r in rows)
+
+
+def test_better_family_is_chosen_by_its_cv_score(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(ads, "FOREST_GRID", [("numTrees", [3]), ("maxDepth", [2, 3])])
+    monkeypatch.setattr(ads, "BOOSTED_GRID", [("maxDepth", [2]), ("maxIter", [2, 3])])
+    rows = {r["family"]: r for r in ads.ensemble_tuning_selection(spark, small_dir).collect()}
+    forest, boosted = rows["RandomForest"], rows["GBT"]
+    assert (forest["num_trees"], forest["max_iter"], boosted["num_trees"], boosted["max_depth"]) == (3, None, None, 2)
+    assert forest["chosen"] != boosted["chosen"] and forest["chosen"] == (forest["cv_auc"] >= boosted["cv_auc"])
+    assert all(0.5 <= r["test_auc"] <= 1 for r in rows.values())
+
+
+def test_three_classifiers_share_one_test_set(spark, small_dir):
+    rows = ads.ads_classifier_comparison(spark, small_dir).collect()
+    assert [r["model"] for r in rows] == ["LogisticRegression", "RandomForest", "GBT"]
+    _, test = ads.split(ads.prepared(spark, small_dir))
+    assert {r["n_test"] for r in rows} == {test.count()} and all(0 <= r["accuracy"] <= 1 for r in rows)

@@ -5,6 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from quarry.operators.running import count_up_to
 from quarry.operators import explore
 from quarry.plans import ads
 
@@ -51,3 +52,11 @@ def test_scaling_divides_by_training_deviation_without_centring(spark, sf_dir):
 def test_fitted_features_are_not_centred(spark, sf_dir):
     feats = ads.ads_feature_fit(spark, sf_dir).select(F.col("features")[0].alias("age"))
     assert feats.agg(F.min("age")).first()[0] > 0
+
+
+def test_count_up_to_matches_a_full_comparison(spark):
+    arrays = [[], [1.0], [1.0, 1.0, 2.0], [float(i // 2) for i in range(40)]]
+    rows = [(a, v) for a in arrays for v in (None, -1.0, 0.0, 1.0, 1.5, 7.0, 19.0, 99.0)]
+    df = spark.createDataFrame(rows, "a array<double>, v double")
+    for r in df.select("a", "v", count_up_to("a", F.col("v"), 40).alias("n")).collect():
+        assert r["n"] == (0 if r["v"] is None else sum(x <= r["v"] for x in r["a"]))
