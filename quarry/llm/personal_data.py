@@ -18,10 +18,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from quarry.llm.boosting import BoostedTrees, fit
+from quarry.session import work_root
 from quarry.sources.files import read_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Documents that candidates for training come from, on average, and training rows at most.
+#: Documents that ordinary proposals for training come from, on average, and training rows at most.
 SAMPLE_DOCS, TRAINING_ROWS = 20_000, 20_000
 #: Share of right finds among those the threshold lets through, on candidates kept from training.
 PRECISION = 0.99
@@ -36,9 +37,11 @@ NAME = "(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)"
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{10,}")
 VALUES = [re.compile(r'"[^"\s]{6,}"'), re.compile(r"(?<=[=:])\s?[^\s\"]{6,}")]
 #: A quoted value after a naming word may have spaces.
-PHRASE = re.compile(NAME + r"""["']?\s?[=:]\s?(["'])((?:(?!\1)[^\n]){6,200})\1""", re.I)
+PHRASE = re.compile(NAME + r"""["']?\s?[=:]\s?(["'])((?:(?!\1)[^\n]){6,})\1""", re.I)
 NAMED = re.compile(NAME + r"(\W{0,4})$", re.I)
 KEY_FORM = re.compile(r"AKIA[A-Z0-9]{16}")
+#: What a text with a named credential or such a key contains.
+HINT = f"(?i:{NAME})|{KEY_FORM.pattern}"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -152,54 +155,78 @@ class SecretModel:
         return [("secret", a, b) for a, b in sorted(found)]
 
 
-def train_secret_model(docs: DataFrame) -> SecretModel:
-    """Fit on proposals from a sample of documents, labelled by :func:`is_named_secret`.
-
-    Named and other proposals have half of ``TRAINING_ROWS`` each, chosen by a
-    hash of document and span, and a document gives only so many of either: no
-    document full of numbers crowds out the credentials of the others.
+def training_rows(docs: DataFrame) -> tuple[pd.DataFrame, dict[bool, float]]:
+    """Proposals to learn from, at most half of ``TRAINING_ROWS`` of each class,
+    and how many the documents hold of each.
 
-    Every row is also given without its context, so that the form alone has to
-    tell.  Some that are no credentials are given once more as if named, so that
-    a name tells where a form was never seen.  A third of the documents sets the
-    threshold: the lowest at which at least ``PRECISION`` of the finds are
-    right.  Without training rows nothing passes it.
+    Credentials are looked for in all documents that have a naming word or key,
+    however rare, other proposals in about ``SAMPLE_DOCS`` documents.  A hash
+    of document and span chooses the rows, and a document gives only so many of
+    either class: none full of numbers crowds out the credentials of others.
     """
+    work_root(docs.sparkSession)
     total = docs.count()
     share = min(1.0, SAMPLE_DOCS / max(1, total))
     most = max(1, 4 * TRAINING_ROWS // max(1, min(total, SAMPLE_DOCS)))
-    mixed = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20))
-    sample = docs.select("text", mixed.alias("mixed")).where(F.col("text").isNotNull() & (F.col("mixed") < int(share * (1 << 20))))
+    mixed = F.xxhash64("doc_id", "text")
+    texts = docs.where(F.col("text").isNotNull()).select("text", mixed.alias("doc"), (F.abs(mixed / 2.0**63) < share).alias("sampled"))
 
     def propose(batches):
         for batch in batches:
             rows = []
-            for t, m in zip(batch["text"], batch["mixed"]):
-                left = {True: most, False: most}
-                for place, *s in sorted((xxhash.xxh64_intdigest(f"{m} {a} {b}") >> 1, a, b) for a, b in proposals(t)):
-                    secret = is_named_secret(t, *s)
+            for text, doc, sampled in zip(batch["text"], batch["doc"], batch["sampled"]):
+                left = {True: most, False: most * sampled}
+                for place, *s in sorted((xxhash.xxh64_intdigest(f"{doc} {a} {b}") >> 1, a, b) for a, b in proposals(text)):
+                    secret = is_named_secret(text, *s)
                     if left[secret]:
                         left[secret] -= 1
-                        rows.append((features(t, *s), secret, m % 3 == 0, place))
+                        rows.append((features(text, *s), secret, doc, place))
                     elif not any(left.values()):
                         break
-            yield pd.DataFrame(rows, columns=["features", "secret", "kept", "place"])
+            yield pd.DataFrame(rows, columns=["features", "secret", "doc", "place"])
+
+    found = texts.where(F.col("sampled") | F.col("text").rlike(HINT)).mapInPandas(
+        propose, "features array<double>, secret boolean, doc long, place long").checkpoint()
+    counts = dict(found.groupBy("secret").count().collect())
+    chosen = [found.where(F.col("secret") == secret).orderBy("place").limit(TRAINING_ROWS // 2) for secret in (True, False)]
+    return chosen[0].union(chosen[1]).toPandas(), {True: counts.get(True, 0), False: counts.get(False, 0) / share}
+
+
+def set_apart(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows to learn from and which to set the threshold by.
 
-    found = sample.mapInPandas(propose, "features array<double>, secret boolean, kept boolean, place long").toPandas()
-    rows = found.sort_values("place").groupby("secret").head(TRAINING_ROWS // 2)
+    The second are a third of the documents, and a third of those with
+    credentials, so that few credentials serve both.  Those of a single
+    document do so twice."""
+    places = {doc: n for n, doc in enumerate(sorted(rows["doc"][rows["secret"]].unique()))}
+    kept = np.array([places.get(doc, doc) % 3 == 0 for doc in rows["doc"]], bool)
+    return ~kept | (rows["secret"].to_numpy(bool) if len(places) == 1 else False), kept
+
+
+def train_secret_model(docs: DataFrame) -> SecretModel:
+    """Fit on proposals, labelled by :func:`is_named_secret`.
+
+    Every row is also given without its context, so that the form alone has to
+    tell.  Some that are no credentials are given once more as if named, so that
+    a name tells where a form was never seen.  A third of the documents sets the
+    threshold: the lowest at which at least ``PRECISION`` of the finds are
+    right.  Without training rows of both classes nothing passes it.
+    """
+    rows, held = training_rows(docs)
     if rows["secret"].nunique() < 2:
         return SecretModel(fit(np.zeros((0, 13)), []), 2.0)
-    x, y, kept = np.array(rows["features"].tolist()), rows["secret"].to_numpy(bool), rows["kept"].to_numpy(bool)
+    x, y = np.array(rows["features"].tolist()), rows["secret"].to_numpy(bool)
+    own, kept = set_apart(rows)
     bare = x.copy()
     bare[:, -2:] = 0
-    plain = x[~kept & ~y]
-    named = np.resize(plain, (-(-int(x[~kept, -1].sum()) // 8) if len(plain) else 0, x.shape[1]))
+    plain = x[own & ~y]
+    named = np.resize(plain, (-(-int(x[own, -1].sum()) // 8) if len(plain) else 0, x.shape[1]))
     named[:, -1] = 1
-    trees = fit(np.r_[x[~kept], bare[~kept], named], np.r_[y[~kept], y[~kept], np.ones(len(named), bool)])
+    trees = fit(np.r_[x[own], bare[own], named], np.r_[y[own], y[own], np.ones(len(named), bool)])
     scores, right = np.r_[trees.scores(x[kept]), trees.scores(bare[kept])], np.r_[y[kept], y[kept]]
     order = np.argsort(-scores, kind="stable")
-    # each row stands for all of its kind that were found, so that the bounds don't change the precision
-    weight = np.where(right, found["secret"].sum() / y.sum(), (~found["secret"]).sum() / (~y).sum())[order]
+    # each row stands for all of its kind, so that the bounds don't change the precision
+    weight = np.where(right, held[True] / y.sum(), held[False] / (~y).sum())[order]
     good = np.flatnonzero(np.cumsum(right[order] * weight) / np.cumsum(weight) >= PRECISION)
     return SecretModel(trees, max(0.5, float(scores[order[good[-1]]])) if len(good) else 2.0)
 

@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from quarry.llm import personal_data as pd_
@@ -71,6 +72,25 @@ def test_a_document_full_of_numbers_does_not_hide_credentials(spark):
     assert got[0] == log and all(got[i] == f"the chapter-{i - 1}-of-novels was password=<secret> here" for i in range(1, 201))
 
 
+@pytest.mark.parametrize("total", [2_000, 60_000])
+def test_rare_credentials_are_found_among_many_documents(spark, total):
+    rng = random.Random(7)
+    code = lambda: "".join(rng.choices("0123456789abcdef", k=24))
+    planted = {total // 7 * n + 3: code() for n in range(6)}
+    texts = [(i, f"chapter-{i}-of-novels was password={planted[i]} here" if i in planted else f"chapter-{i}-of-novels was item{i} of 2021-05-{i % 28}")
+             for i in range(total)]
+    df = pd_.redact(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r["doc_id"]: r["text"] for r in df.where("text like '%<secret>%' or text like '%password%'").collect()}
+    assert got == {i: f"chapter-{i}-of-novels was password=<secret> here" for i in planted}
+
+
+def test_one_credential_and_long_quoted_ones(spark):
+    phrase = " ".join(["correct horse"] * 40)
+    texts = [f"page {i} of book-{i}-of-many" for i in range(300)] + [f'a password = "{phrase}" b']
+    got = pd_.redact(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id >= 299").orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[299], 'a password = "<secret>" b']
+
+
 def test_named_values_without_digits_are_found(spark):
     rng = random.Random(6)
     code = lambda: "".join(rng.choices("0123456789abcdef", k=24))
