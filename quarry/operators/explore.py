@@ -130,10 +130,11 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 def share_of_total(totals: DataFrame, value: str, out: str = "share_pct") -> DataFrame:
     """Each row's percentage of the column total (NULL when the total is 0).
 
-    ``totals`` is a grouped result, small by construction; it is cached so
-    the total and the shares come from one computation of it.
+    ``totals`` is a grouped result, small by construction; it is written once
+    so that the total and the shares come from one computation of it.
     """
-    totals = totals.persist()
+    work_root(totals.sparkSession)
+    totals = totals.checkpoint()
     total = totals.agg(F.sum(value)).first()[0]
     share = F.try_divide(F.col(value) * F.lit(100.0), F.lit(total).cast("double"))
     if total is None or total == 0:
@@ -145,7 +146,8 @@ def collapse_small(totals: DataFrame, label: str, value: str,
                    threshold: float = 0.01, other: str = "Others") -> DataFrame:
     """Merge groups whose value is strictly below threshold x total into one
     last row labelled ``other``, emitted only if its sum is above 0."""
-    totals = totals.persist()
+    work_root(totals.sparkSession)
+    totals = totals.checkpoint()
     total = totals.agg(F.sum(value)).first()[0] or 0
     cut = F.lit(threshold) * F.lit(total)
     small = F.col(value) < cut

@@ -120,3 +120,28 @@ def passengers_parquet_conversion(spark: SparkSession, data_dir: str,
     out_dir = out_dir or fresh_dir(spark, "passengers_parquet")
     write_parquet(_passengers(spark, data_dir), out_dir, mode="overwrite")
     return read_parquet_columns(spark, out_dir, ANALYSIS_COLUMNS)
+
+
+PASSENGER_DERIVED_FEATURES_SQL = r"""
+WITH t AS (SELECT ticket, COUNT(*) AS n FROM passengers GROUP BY ticket),
+p AS (SELECT *, trim(coalesce(cabin, ''), ' ') AS place, regexp_extract(name, '^[^,]*,([^.]*)\.', 1) AS own FROM passengers)
+SELECT passenger_id, CASE WHEN contains(name, ',') THEN trim(split_part(name, ',', 1), ' ') END AS surname,
+       CASE WHEN regexp_matches(name, '^[^,]*,[^.]*\.') THEN trim(own, ' ') END AS title, CAST(sib_sp + parch + 1 AS BIGINT) AS family_size,
+       t.n AS ticket_group, fare / t.n AS fare_per_person, nullif(left(place, 1), '') AS deck,
+       CASE WHEN place = '' THEN 0 ELSE len(regexp_split_to_array(place, ' +')) END AS cabins
+FROM p JOIN t ON p.ticket = t.ticket
+"""
+
+
+def passenger_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surname and title, family and ticket group sizes, fare per person, deck
+    and number of cabins, which survival models usually add."""
+    rows = _passengers(spark, data_dir, "passenger_id", "name", "sib_sp", "parch", "ticket", "fare", "cabin")
+    groups = rows.groupBy("ticket").agg(F.count(F.lit(1)).alias("ticket_group"))
+    titled, place = r"^[^,]*,([^.]*)\.", F.trim(F.coalesce("cabin", F.lit("")))
+    return rows.join(groups, "ticket").select(
+        "passenger_id", F.when(F.col("name").contains(","), F.trim(F.substring_index("name", ",", 1))).alias("surname"),
+        F.when(F.col("name").rlike(titled), F.trim(F.regexp_extract("name", titled, 1))).alias("title"),
+        (F.col("sib_sp").cast("bigint") + F.col("parch") + 1).alias("family_size"), "ticket_group",
+        (F.col("fare") / F.col("ticket_group")).alias("fare_per_person"), F.when(place != "", F.left(place, F.lit(1))).alias("deck"),
+        F.when(place != "", F.size(F.split(place, " +"))).otherwise(0).alias("cabins"))

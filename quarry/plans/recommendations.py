@@ -15,8 +15,20 @@ from quarry.sources.files import read_table
 
 
 def tastes() -> ALS:
-    """Factors of users and movies; ids must fit into 32 bits."""
-    return ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=10, regParam=0.2, seed=42, coldStartStrategy="drop")
+    """Factors of users and movies; users go by the numbers of :func:`numbered`."""
+    return ALS(userCol="user_no", itemCol="movie_id", ratingCol="rating", rank=10, regParam=0.2, seed=42, coldStartStrategy="drop")
+
+
+def numbered(values: DataFrame) -> DataFrame:
+    """Number the distinct values of a single column from 0, as ``user_no``.
+
+    Ids are 64 bits wide, the learner takes 32.  Each partition numbers its own
+    values after those of the partitions before it."""
+    own = values.distinct().withColumn("part", F.spark_partition_id()).checkpoint()
+    counts = own.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    starts = counts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start"))
+    place = F.row_number().over(Window.partitionBy("part").orderBy(values.columns[0])) - 1
+    return own.withColumn("place", place).join(starts, "part").select(values.columns[0], (F.col("start") + F.col("place")).cast("int").alias("user_no"))
 
 
 def held_out_errors(valid: DataFrame, share: float = 0.2) -> DataFrame:
@@ -31,24 +43,24 @@ def held_out_errors(valid: DataFrame, share: float = 0.2) -> DataFrame:
 
 def unseen_recommendations(model, seen: DataFrame, k: int) -> DataFrame:
     """The ``k`` best movies for each user of the model, without those in ``seen``
-    (distinct ``user_id``, ``movie_id``).
+    (distinct ``user_no``, ``movie_id``).
 
     A user who has seen n movies needs the best n + k to be sure of k new ones.
     Users are served in classes, each for up to twice as many seen movies as the
     last, so what is computed for a user stays in proportion to what they rated."""
-    known = model.userFactors.select(F.col("id").cast("bigint").alias("user_id"))
-    sized = (known.join(seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")), "user_id")
-             .select("user_id", F.ceil(F.log2("n")).cast("int").alias("size")).checkpoint())
+    known = model.userFactors.select(F.col("id").alias("user_no"))
+    sized = (known.join(seen.groupBy("user_no").agg(F.count(F.lit(1)).alias("n")), "user_no")
+             .select("user_no", F.ceil(F.log2("n")).cast("int").alias("size")).checkpoint())
     sizes = sorted(r["size"] for r in sized.select("size").distinct().collect())
     if not sizes:
-        return known.selectExpr("user_id", "0 as rank", "0 as movie_id", "0D as predicted_rating")
+        return known.selectExpr("user_no", "0 as rank", "0 as movie_id", "0D as predicted_rating")
     parts = [model.recommendForUserSubset(sized.where(F.col("size") == size), 2 ** size + k) for size in sizes]
-    best = (reduce(DataFrame.union, parts).select(F.col("user_id").cast("bigint").alias("user_id"), F.explode("recommendations").alias("r"))
-            .select("user_id", "r.movie_id", F.col("r.rating").cast("double").alias("predicted_rating"))
-            .join(seen, ["user_id", "movie_id"], "left_anti"))
-    order = Window.partitionBy("user_id").orderBy(F.desc("predicted_rating"), "movie_id")
+    best = (reduce(DataFrame.union, parts).select("user_no", F.explode("recommendations").alias("r"))
+            .select("user_no", "r.movie_id", F.col("r.rating").cast("double").alias("predicted_rating"))
+            .join(seen, ["user_no", "movie_id"], "left_anti"))
+    order = Window.partitionBy("user_no").orderBy(F.desc("predicted_rating"), "movie_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "user_id", "rank", "movie_id", "predicted_rating")
+        "user_no", "rank", "movie_id", "predicted_rating")
 
 
 def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, model_path: str | None = None) -> DataFrame:
@@ -59,9 +71,12 @@ def movie_recommendations(spark: SparkSession, data_dir: str, k: int = 10, model
     held-out ratings."""
     work_root(spark)
     rows = read_table(spark, data_dir, RATINGS)
-    valid = latest_ratings(rows.dropna()).where(F.col("rating").between(0.5, 5.0)).checkpoint()
+    valid = latest_ratings(rows.dropna()).where(F.col("rating").between(0.5, 5.0))
+    users = numbered(valid.select("user_id")).checkpoint()
+    valid = valid.join(users, "user_id").checkpoint()
     errors = held_out_errors(valid)
     spark.createDataFrame(errors.collect(), errors.schema).createOrReplaceTempView("movie_recommendation_errors")
     model = tastes().fit(valid)
     model.write().overwrite().save(model_path or fresh_dir(spark, "movie_tastes"))
-    return unseen_recommendations(model, rows.select("user_id", "movie_id").dropna().distinct(), k)
+    seen = rows.select("user_id", "movie_id").dropna().distinct().join(users, "user_id").select("user_no", "movie_id")
+    return unseen_recommendations(model, seen, k).join(users, "user_no").select("user_id", "rank", "movie_id", "predicted_rating")

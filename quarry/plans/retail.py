@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -234,6 +234,37 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy("year", "month"))
 
 
+MONTHLY_BESTSELLERS_SQL = f"""
+WITH s AS (
+  SELECT stock_code, quantity, {_VALID_DATE_SQL} AS ts,
+         ROUND(CAST(quantity AS DECIMAL(12,0)) * CAST(unit_price AS DECIMAL(20,6)), 2) AS amount
+  FROM retail_lines WHERE quantity > 0),
+m AS (SELECT year(ts) * 12 + month(ts) - 1 AS no, stock_code, SUM(quantity) AS units, SUM(amount) AS revenue
+      FROM s WHERE ts IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY no ORDER BY units DESC, stock_code) AS rank FROM m)
+SELECT CAST(a.no // 12 AS INT) AS year, CAST(a.no % 12 + 1 AS INT) AS month, a.rank, a.stock_code, CAST(a.units AS BIGINT) AS units,
+       CAST(a.revenue AS DOUBLE) AS revenue, b.rank AS previous_rank
+FROM r a LEFT JOIN r b ON b.no = a.no - 1 AND b.stock_code = a.stock_code WHERE a.rank <= 10 ORDER BY 1, 2, 3
+"""
+
+
+@in_utc
+def monthly_bestsellers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the most units sold in each month, with each
+    one's rank among all products of the month before (null if unsold then)."""
+    lines = _lines(spark, data_dir, "stock_code", "quantity", "unit_price", "invoice_date").where(F.col("quantity") > 0)
+    ts = parse_invoice_date("invoice_date")
+    sold = (lines.select("stock_code", "quantity", line_amount("quantity", "unit_price").alias("amount"),
+                         (F.year(ts) * 12 + F.month(ts) - 1).alias("no")).where(F.col("no").isNotNull())
+            .groupBy("no", "stock_code").agg(F.sum("quantity").cast("bigint").alias("units"), F.sum("amount").cast("double").alias("revenue")))
+    ranked = sold.withColumn("rank", F.row_number().over(Window.partitionBy("no").orderBy(F.desc("units"), "stock_code")))
+    before = Window.partitionBy("stock_code").orderBy("no")
+    previous = F.when(F.lag("no").over(before) == F.col("no") - 1, F.lag("rank").over(before))
+    return (ranked.withColumn("previous_rank", previous).where(F.col("rank") <= k)
+            .select(F.floor(F.col("no") / 12).cast("int").alias("year"), (F.col("no") % 12 + 1).alias("month"),
+                    "rank", "stock_code", "units", "revenue", "previous_rank").orderBy("year", "month", "rank"))
+
+
 COUNTRY_MONTHLY_REVENUE_SQL = f"""
 WITH s AS (
   SELECT country, {_VALID_DATE_SQL} AS ts,
@@ -467,3 +498,39 @@ def retail_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         "cancel_invoice_no", *same, "cancelled_quantity", "cancelled_at",
         F.col("original.invoice_no").alias("original_invoice_no"),
         F.col("original.quantity").alias("original_quantity"), F.col("original.ts").alias("original_at"))
+
+
+RETAIL_LINES_STANDARDISED_SQL = r"""
+WITH l AS (SELECT *, trim(regexp_replace(upper(country), '[ \t\r\n]+', ' ', 'g')) AS place,
+                  trim(regexp_replace(upper(description), '[ \t\r\n]+', ' ', 'g')) AS form FROM retail_lines),
+c AS (SELECT *, trim(regexp_replace(upper(country_common), '[ \t\r\n]+', ' ', 'g')) AS place FROM country_codes),
+k AS (SELECT l.country, first(c.iso3 ORDER BY c.country_common <> l.country, c.iso3) AS iso3
+      FROM (SELECT DISTINCT country, place FROM l) l JOIN c ON l.place = c.place GROUP BY l.country),
+n AS (SELECT stock_code, form, COUNT(*) AS n FROM l WHERE form <> '' GROUP BY 1, 2),
+p AS (SELECT stock_code, first(form ORDER BY n DESC, form) AS product_name FROM n GROUP BY 1)
+SELECT l.invoice_no, l.stock_code, l.quantity, l.unit_price, l.customer_id, k.iso3 AS alpha3_code, p.product_name
+FROM l LEFT JOIN k ON l.country = k.country LEFT JOIN p ON l.stock_code = p.stock_code
+"""
+
+
+def standard_form(text: str) -> Column:
+    """Upper case, each run of spaces, tabs and line breaks one space, none at either end."""
+    return F.trim(F.regexp_replace(F.upper(text), r"[ \t\r\n]+", " "))
+
+
+def retail_lines_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with its country's code and its product's most frequent name,
+    whatever case and spacing they were typed in.
+
+    Both are looked up per distinct country and product, so lines of the home
+    market don't meet in one task."""
+    lines, codes = _lines(spark, data_dir), _codes(spark, data_dir)
+    places = lines.select("country").distinct().withColumn("place", standard_form("country"))
+    typed_alike = F.struct((F.col("country_common") != F.col("country")).alias("other"), "iso3")
+    coded = (places.join(codes.withColumn("place", standard_form("country_common")), "place")
+             .groupBy("country").agg(F.min(typed_alike)["iso3"].alias("alpha3_code")))
+    names = (lines.select("stock_code", standard_form("description").alias("name")).where(F.col("name") != "")
+             .groupBy("stock_code", "name").agg(F.count(F.lit(1)).alias("n"))
+             .groupBy("stock_code").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("product_name")))
+    return lines.join(coded, "country", "left").join(names, "stock_code", "left").select(
+        "invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "alpha3_code", "product_name")

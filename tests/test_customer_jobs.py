@@ -44,6 +44,15 @@ def test_every_user_gets_unseen_movies(spark, sf_dir):
     assert errors["rmse"] < errors["mean_rmse"]
 
 
+def test_users_may_have_ids_beyond_32_bits(spark, tmp_path):
+    # Made-up ratings: even users like even movies.
+    rows = [(3_000_000_000 + u, m, 4.5 if u % 2 == m % 2 else 1.5, 1000 + m) for u in range(12) for m in range(14) if (u + m) % 5]
+    spark.createDataFrame(rows, ratings.RATING_COLUMNS).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    got = recommendations.movie_recommendations(spark, str(tmp_path), k=2).toPandas()
+    assert set(got["user_id"]) == {r[0] for r in rows} and (got.groupby("user_id").size() == 2).all()
+    assert not set(zip(got["user_id"], got["movie_id"])) & {r[:2] for r in rows}
+
+
 def test_survival_model_is_chosen_by_cross_validation(spark, sf_dir):
     path = fresh_dir(spark, "runs")
     rows = survival.passenger_survival_selection(spark, sf_dir, runs_path=path).collect()

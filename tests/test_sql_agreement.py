@@ -18,6 +18,7 @@ ORDERED = {
     "country_quantity_shares", "monthly_revenue", "passengers_by_class",
     "rating_histogram", "salary_score_threshold_curve", "salary_rule_confusion",
     "top_sales_lines", "top_customers_by_revenue", "model_versions", "country_revenue_growth",
+    "monthly_bestsellers",
 }
 
 
