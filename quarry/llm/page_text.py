@@ -27,39 +27,48 @@ LEAST_PAGES, LEAST_SHARE = 4, 0.5
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>""", re.S)
 #: Elements whose content is no text of the page.
-HIDDEN = frozenset("script style title textarea noscript template iframe svg select button object canvas math audio video".split())
+HIDDEN = frozenset("script style title textarea noscript template iframe svg select button object canvas annotation audio video".split())
 #: Elements that stand inside a line and don't end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup "
-                   "time tt u var wbr input link meta".split())
+                   "time tt u var wbr input link meta math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot msup msub msubsup "
+                   "munder mover munderover mstyle mfenced mtable mtr mtd".split())
 #: Elements, and words in a class, id or role, that mark what is not the article.
 ASIDE = frozenset("nav footer aside form dialog menu head".split())
 ASIDE_WORD = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|"
-                        r"sidebar|widget|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|social|related|recommended|"
-                        r"comments?|disqus|replies|form|search|login|contentinfo|complementary)(?=$|[\s_-])", re.I)
+                        r"sidebar|widget|cookies?|consent|popup|modal|newsletter|social|comments?|disqus|replies|contentinfo|complementary|"
+                        r"(?:notice|alert|subscribe|share|related|recommended|form|search|login)"
+                        # These also begin names of content, such as form-factor, unless a part of a page follows.
+                        r"(?=$|\s|[_-](?:articles?|bar|block|box|button|content|container|group|icons?|inner|items?|links?|list|news|posts?|"
+                        r"section|stories|topics?|videos?|widget|wrap)))(?=$|[\s_-])", re.I)
+#: How much to trust what marks parts other than the article: class names and elements, elements,
+#: elements but forms (some sites wrap the whole page in one).
+WORDS, ELEMENTS, NO_FORMS = LEVELS = range(3)
+#: Unmarked text must be so many times longer than the text of all marked articles to be the main text.
+OUTWEIGHS = 3
 #: The rest of a class name that tells how a page is laid out, such as has-sidebar.
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
-def is_aside(name: str, names: str, inside: bool, by_word: bool = True) -> bool:
+def is_aside(name: str, names: str, inside: bool, level: int = WORDS) -> bool:
     """Whether an element is none of the article; ``inside`` tells that it is part of one.
 
-    An article's own header belongs to it.  ``by_word`` lets class names decide, too.
+    An article's own header belongs to it.
     """
     if name in ("article", "main", "body", "html", "header"):
         return name == "header" and not inside
-    words = ASIDE_WORD.findall(LAYOUT.sub("", names)) if by_word else []
-    return name in ASIDE or any(not inside or w.lower().strip(" \t\r\n\f_-") != "header" for w in words)
+    words = ASIDE_WORD.findall(LAYOUT.sub("", names)) if level == WORDS else []
+    return name in ASIDE and (name != "form" or level < NO_FORMS) or any(not inside or w.lower().strip(" \t\r\n\f_-") != "header" for w in words)
 
 
-def tokens_and_blocks(html: str, by_word: bool = True) -> tuple[list[str], list[tuple[str, bool]]]:
+def tokens_and_blocks(html: str, level: int = WORDS) -> tuple[list[str], list[tuple[str, bool]]]:
     """Opening tags with their names, and blocks of text outside marked parts.
 
     Each block says whether it is inside an ``article`` or ``main`` element.
-    Without ``by_word``, only elements mark parts, and class names don't.
+    ``level`` is one of ``LEVELS``.
     """
-    tags, blocks, line = [], [], []
+    tags, blocks, line, unclosed = [], [], [], set()
     skipped, depth, main, at = "", 0, 0, 0
 
     def close():
@@ -80,7 +89,12 @@ def tokens_and_blocks(html: str, by_word: bool = True) -> tuple[list[str], list[
             continue
         opening = not (m[1] or m[4])
         if opening and name in HIDDEN:
-            end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+            if name == "svg" and (m[3] or m[6] or "").endswith("/"):
+                continue
+            # An element that isn't closed from here on isn't further down either.
+            end = None if name in unclosed else re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+            if not end:
+                unclosed.add(name)
             at = end.end() if end else len(html) if name in ("script", "style", "title", "textarea") else at
             continue
         if name == "br":
@@ -94,7 +108,7 @@ def tokens_and_blocks(html: str, by_word: bool = True) -> tuple[list[str], list[
                 skipped = ""  # the marked part was never closed
             if skipped:
                 depth += name == skipped
-            elif name not in VOID and is_aside(name, names, main > 0, by_word):
+            elif name not in VOID and is_aside(name, names, main > 0, level):
                 close()
                 skipped, depth = name, 1
             elif name in ("article", "main"):
@@ -122,7 +136,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             hosts, tokens, vectors = [], [], []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                tags, blocks = tokens_and_blocks(html, by_word=False)
+                tags, blocks = tokens_and_blocks(html, ELEMENTS)
                 page = xxhash.xxh64_intdigest(html.encode("utf-8", "replace"))
                 for token, n in [*Counter(map(number, tags + [b for b, _ in blocks])).items(), (0, 1)]:
                     hosts.append(host)
@@ -145,14 +159,18 @@ def main_text(html: str, template) -> str:
     """Blocks of the article, joined by an empty line; blocks of the template are dropped.
 
     Where a page marks its article, only that is read, and whole: a site may
-    carry the same article on many pages.  Where the parts that class names mark
-    hold all text that the template lacks, they are wrappers and are read, too.
+    carry the same article on many pages.  Marked articles that are much shorter
+    than the other text are teasers beside the story and are left out.  Where
+    the parts that class names or forms mark hold all text that the template
+    lacks, they are wrappers and are read, too.
     """
     known = frozenset(() if template is None else np.asarray(template).tolist())
-    for by_word in (True, False):
-        tags, blocks = tokens_and_blocks(html, by_word)
+    length = lambda texts: sum(map(len, texts))
+    for level in LEVELS:
+        tags, blocks = tokens_and_blocks(html, level)
         marked = [text for text, inside in blocks if inside]
-        own = marked or [text for text, _ in blocks if number(text) not in known]
+        other = [text for text, inside in blocks if not inside and number(text) not in known]
+        own = marked if marked and length(other) <= OUTWEIGHS * length(marked) else other
         if own or any(tag.startswith(("<article ", "<main ")) for tag in tags):
             break
     return "\n\n".join(own)

@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 from html import unescape
 
 from quarry.llm import page_text as pt
@@ -27,6 +28,33 @@ def test_class_names_of_wrappers_and_articles_lose_no_text(spark):
     assert sorted(r["text"] for r in pt.with_main_text(df).collect()) == [f"Story {i}." for i in range(8)]
 
 
+def test_formulas_pictures_and_forms_lose_no_text():
+    assert pt.main_text("<p>one<svg/> two</p><p>three</p><svg><text>x</text></svg><p>four", None) == "one two\n\nthree\n\nfour"
+    assert pt.main_text("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> hold.", None) == "Let x=2 hold."
+    assert pt.main_text('<body><form id="aspnetForm"><div><p>story</p></div></form></body>', None) == "story"
+    assert pt.main_text('<p>story</p><form><p>your name</p></form>', None) == "story"
+
+
+def test_class_names_of_content_are_no_marks():
+    page = '<div class="{}"><p>part</p></div><p>story</p>'
+    for name in ("form-factor", "related-work", "share-price", "notice-period"):
+        assert pt.main_text(page.format(name), None) == "part\n\nstory"
+    for name in ("contact-form", "related-posts", "share", "box alert", "search_box", "ad-slot"):
+        assert pt.main_text(page.format(name), None) == "story"
+
+
+def test_a_teaser_in_an_article_does_not_hide_the_story():
+    story = "<p>The story goes on and on.</p>" * 9
+    assert pt.main_text(f"<div>{story}</div><article><p>Read more here.</p></article>", None).count("goes on") == 9
+    assert pt.main_text(f"<p>By us</p><article>{story}</article>", None).startswith("The story")
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.perf_counter()
+    assert pt.main_text("<select><b>a" * 60_000, None).startswith("aa")
+    assert time.perf_counter() - start < 5
+
+
 def test_shared_template_is_dropped_on_pages_without_marks(spark):
     page = lambda i: f"<div class=x1>Daily News of Town</div><div class=x2><p>Story {i} begins.</p><p>It ends {i * i}.</p></div><div class=x3>All rights kept</div>"
     rows = [(i, f"http://News.example.com/{i}", page(i), "clash") for i in range(12)]
