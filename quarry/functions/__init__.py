@@ -1,11 +1,5 @@
 """Scalar column expressions shared by the jobs."""
 
-from quarry.functions.scalar import (
-    epoch_to_timestamp, extract_month, extract_year, line_amount,
-    parse_invoice_date, parse_timestamp, round_mean, round_value, unit_hash,
-)
+from quarry.functions.scalar import epoch_to_timestamp, line_amount, parse_invoice_date, round_mean, unit_hash
 
-__all__ = [
-    "epoch_to_timestamp", "extract_month", "extract_year", "line_amount",
-    "parse_invoice_date", "parse_timestamp", "round_mean", "round_value", "unit_hash",
-]
+__all__ = ["epoch_to_timestamp", "line_amount", "parse_invoice_date", "round_mean", "unit_hash"]

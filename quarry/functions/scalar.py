@@ -19,10 +19,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_value(c, scale: int) -> Column:
-    """Round half up (away from zero) to ``scale`` places."""
-    return F.round(_col(c), scale)
-
 
 def round_mean(c, scale: int) -> Column:
     """Mean rounded half up on its exact decimal value.
@@ -33,12 +29,6 @@ def round_mean(c, scale: int) -> Column:
     return F.round(F.avg(_col(c)).cast("decimal(38,12)"), scale).cast("double")
 
 
-def extract_year(c) -> Column:
-    return F.year(_col(c))
-
-
-def extract_month(c) -> Column:
-    return F.month(_col(c))
 
 
 def epoch_to_timestamp(c) -> Column:
@@ -46,11 +36,6 @@ def epoch_to_timestamp(c) -> Column:
     return F.timestamp_seconds(_col(c))
 
 
-def parse_timestamp(c, fmt: str | None = None) -> Column:
-    """Text to a timestamp with an optional pattern; NULL when it does not parse."""
-    text = _col(c)
-    return F.try_to_timestamp(text, F.lit(fmt)) if fmt else F.try_to_timestamp(text)
-
 
 def parse_invoice_date(c) -> Column:
     """Invoice date text to a timestamp, or NULL when the text is not a real

@@ -49,10 +49,6 @@ def feature_stages(numeric: Sequence[str], categorical: Sequence[str] = (),
     return stages
 
 
-def fit_features(df: DataFrame, numeric: Sequence[str], categorical: Sequence[str] = (),
-                 out: str = "features") -> PipelineModel:
-    return Pipeline(stages=feature_stages(numeric, categorical, out)).fit(df)
-
 
 def as_array(col: str) -> F.Column:
     """A vector column as array<double>."""
