@@ -50,6 +50,21 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return path
 
 
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str,
+                   header: bool = True, sep: str = ",",
+                   mode: str = "PERMISSIVE",
+                   timestamp_format: str | None = None) -> DataFrame:
+    """Read CSV with a declared schema; fields bind by position and a value
+    that does not parse becomes NULL in PERMISSIVE mode.  To keep such values,
+    use :func:`quarry.sources.raw_csv.load_typed`."""
+    reader = (spark.read.schema(schema)
+              .option("header", header).option("sep", sep)
+              .option("mode", mode))
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.csv(path)
+
+
 def lookup_table(spark: SparkSession, rows: Sequence[tuple],
                  schema: StructType | str) -> DataFrame:
     """A small dimension table made from literal rows."""
