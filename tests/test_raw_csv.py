@@ -49,6 +49,14 @@ def test_inferred_types_survive_the_round_trip(spark, tmp_path):
     assert got.dtypes == df.dtypes and rows(got) == rows(df)
 
 
+def test_csv_round_trip_keeps_types_and_text(spark, odd_dir, tmp_path):
+    original = spark.read.parquet(f"{odd_dir}/ad_responses.parquet")
+    back = rc.read_csv_inferred(spark, rc.write_csv(original, str(tmp_path / "csv")))
+    assert dict(back.dtypes) == {"user_id": "bigint", "gender": "string", "age": "int",
+                                 "estimated_salary": "int", "purchased": "int"}
+    assert rows(back) == rows(original)
+
+
 def test_rejects_name_every_column_at_fault(spark, tmp_path):
     good = [("536365", "A", AWKWARD[6], "6", "12/1/2010 8:26", "2.55", "17850", "x"), ("1", None, None, None, None, None, None, None), ("+07", "", " ", "-1", None, "1e3", None, "")]
     bad = {("C1000", "A", None, "-1", "12/1/2010 8:26", "2.55", None, "x"): ["invoice_no"],
