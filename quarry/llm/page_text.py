@@ -1,19 +1,23 @@
 """The main text of web pages, without the template that a site's pages share.
 
-Pages of one host come from a few templates.  Tokens (opening tags and blocks
-of text) that occur equally often on the same pages have the same occurrence
-vector and form a class.  Classes that reach most of a host's pages make up its
-template; text is read from the slots between them.  Slots that the template's
-own tags name as menus, adverts, forms and the like are left out.
+Pages of one host come from a few templates.  Tokens (tags and blocks of text,
+told apart by the elements around them) that occur equally often on the same
+pages have the same occurrence vector and form a class.  A class is valid if its
+tokens come in one order on all pages and if it lies in one slot, the gap between
+two neighbouring tokens, of another class.  The valid classes, nested in this
+way, are the host's template.  Text is read from the slots that are left; slots
+that hold links on all pages (menus, adverts, teasers) and parts that their
+tags name as menus, forms and the like are left out.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from html import unescape
+from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -24,6 +28,8 @@ from quarry.sources.files import read_table
 
 #: A class is part of the template from this many pages and this share of the host's pages on.
 LEAST_PAGES, LEAST_SHARE = 4, 0.5
+#: A slot is one of links if they hold this share of its text on all pages together.
+LINKED_SHARE = 0.8
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>""", re.S)
 #: Elements whose content is no text of the page.
@@ -49,6 +55,8 @@ OUTWEIGHS = 3
 LAYOUT = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-]\S*", re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements whose end is often left out, so that nothing can be told from being inside one.
+OPEN_ENDED = frozenset("p li dt dd tr td th thead tbody tfoot option".split())
 
 
 def is_aside(name: str, names: str, inside: bool, level: int = WORDS) -> bool:
@@ -62,25 +70,78 @@ def is_aside(name: str, names: str, inside: bool, level: int = WORDS) -> bool:
     return name in ASIDE and (name != "form" or level < NO_FORMS) or any(not inside or w.lower().strip(" \t\r\n\f_-") != "header" for w in words)
 
 
-def tokens_and_blocks(html: str, level: int = WORDS) -> tuple[list[str], list[tuple[str, bool]]]:
-    """Opening tags with their names, and blocks of text outside marked parts.
+#: Where a block stands: in a part that is none of the article, in none that is marked, in an article.
+OUTSIDE, UNMARKED, INSIDE = range(3)
+
+
+class Marks:
+    """Follows whether a place of a page is in a part marked as none of the article, and whether it is in one.
 
-    Each block says whether it is inside an ``article`` or ``main`` element.
     ``level`` is one of ``LEVELS``.
     """
-    tags, blocks, line, unclosed = [], [], [], set()
-    skipped, depth, main, at = "", 0, 0, 0
 
-    def close():
+    def __init__(self, level: int):
+        self.level, self.skipped, self.depth, self.main = level, "", 0, 0
+
+    def open(self, name: str, names: str) -> None:
+        if self.skipped and (name in ("main", "body") or name == "article" and not ASIDE_WORD.search(LAYOUT.sub("", names))):
+            self.skipped = ""  # the marked part was never closed
+        if self.skipped:
+            self.depth += name == self.skipped
+        elif name not in VOID and is_aside(name, names, self.main > 0, self.level):
+            self.skipped, self.depth = name, 1
+        elif name in ("article", "main"):
+            self.main += 1
+
+    def close(self, name: str) -> None:
+        if self.skipped:
+            self.depth -= name == self.skipped
+            self.skipped = self.skipped if self.depth and name not in ("body", "html") else ""
+        elif name in ("article", "main"):
+            self.main = max(0, self.main - 1)
+
+    def state(self) -> int:
+        return OUTSIDE if self.skipped else INSIDE if self.main else UNMARKED
+
+
+class Part(NamedTuple):
+    """A tag or a block of text; ``states`` has one state per level, ``linked`` counts characters in links."""
+
+    token: int
+    text: str | None = None
+    states: tuple[int, ...] = ()
+    linked: int = 0
+
+
+class Template(NamedTuple):
+    """The class of every token (0 if the class is not valid) and the slots that hold links."""
+
+    classes: Mapping[int, int]
+    linked: frozenset[tuple[int, int]]
+
+
+def number(token: str, inside: int = 0) -> int:
+    return xxhash.xxh64_intdigest(token.encode("utf-8", "replace"), inside & (1 << 64) - 1) - (1 << 63)
+
+
+def parts_of(html: str) -> tuple[list[Part], bool]:
+    """Tags and blocks of text in page order, after token 0 for the page itself; and whether the page has an article."""
+    parts, line, around, opened, unclosed = [Part(0)], [], [("", "", 0)], Counter(), set()
+    marks, states = [Marks(level) for level in LEVELS], (UNMARKED,) * len(LEVELS)
+    at, in_link, linked, article = 0, False, 0, False
+
+    def end_block():
+        nonlocal linked
         text = " ".join(unescape("".join(line)).split())
         if text:
-            blocks.append((text, main > 0))
+            parts.append(Part(number(text, around[-1][2]), text, states, min(linked, len(text))))
         line.clear()
+        linked = 0
 
     while at < len(html):
         m = TAG.search(html, at)
-        if not skipped:
-            line.append(html[at:m.start() if m else len(html)])
+        line.append(html[at:m.start() if m else len(html)])
+        linked += len(line[-1]) * in_link
         if not m:
             break
         at = m.end()
@@ -98,47 +159,89 @@ def tokens_and_blocks(html: str, level: int = WORDS) -> tuple[list[str], list[tu
             at = end.end() if end else len(html) if name in ("script", "style", "title", "textarea") else at
             continue
         if name == "br":
-            line.append(" " * (not skipped))
-        elif name not in INLINE and not skipped:
-            close()
+            line.append(" ")
+        names = " ".join(a or b or c for a, b, c in NAMES.findall(m[3] or m[6] or "")) if opening else ""
+        for mark in marks:
+            mark.open(name, names) if opening else mark.close(name)
+        now = tuple(mark.state() for mark in marks)
+        if name not in INLINE or now != states:
+            end_block()
+        states = now
+        if name in INLINE:
+            in_link = opening if name == "a" else in_link
+            continue
+        article |= opening and name in ("article", "main")
         if opening:
-            names = " ".join(a or b or c for a, b, c in NAMES.findall(m[3] or m[6] or ""))
-            tags.append(f"<{name} {names}>")
-            if skipped and (name in ("main", "body") or name == "article" and not ASIDE_WORD.search(LAYOUT.sub("", names))):
-                skipped = ""  # the marked part was never closed
-            if skipped:
-                depth += name == skipped
-            elif name not in VOID and is_aside(name, names, main > 0, level):
-                close()
-                skipped, depth = name, 1
-            elif name in ("article", "main"):
-                main += 1
-        elif skipped:
-            depth -= name == skipped
-            skipped = skipped if depth and name not in ("body", "html") else ""
-        elif name in ("article", "main"):
-            main = max(0, main - 1)
-    close()
-    return tags, blocks
+            # Numbers in names tell pages apart, not parts of a page.
+            token = number(f"<{name} {re.sub('[0-9]+', '0', names)}>", around[-1][2])
+            parts.append(Part(token))
+            if name not in VOID and name not in OPEN_ENDED:
+                around.append((name, names, token))
+                opened[name] += 1
+        else:
+            in_link = False
+            while opened[name]:
+                last, _, token = around.pop()
+                opened[last] -= 1
+                if last == name:
+                    parts.append(Part(number("</>", token)))
+                    break
+    end_block()
+    return parts, article
 
 
-def number(token: str) -> int:
-    return xxhash.xxh64_intdigest(token.encode("utf-8", "replace")) - (1 << 63)
+def nest(tokens: Sequence[int], classes: Mapping[int, int]) -> tuple[list[tuple[int, int]], dict[int, int]]:
+    """The innermost slot (class and number) at every token, and each nested class with a checksum of its order and place.
 
+    Classes out of order form no slots.  Of two classes that cross, the one with more tokens stays.
+    """
+    found = defaultdict(list)
+    for token in tokens:
+        if classes.get(token):
+            found[classes[token]].append(token)
+    orders = {c: list(dict.fromkeys(places)) for c, places in found.items()}
+    orders = {c: order for c, order in orders.items() if len(order) > 1 and found[c] == order * (len(found[c]) // len(order))}
+    rank = {token: n for order in orders.values() for n, token in enumerate(order)}
+    weight = {c: (len(order), c) for c, order in orders.items()}
+    crossing, begun = set(), []
+    for token in tokens:
+        c = classes.get(token)
+        if c not in orders or c in crossing:
+            continue
+        if not rank[token]:
+            begun.append(c)
+        while begun[-1] != c and c not in crossing:
+            if begun[-1] in crossing or weight[begun[-1]] < weight[c]:
+                crossing.add(begun.pop())
+            else:
+                crossing.add(c)
+        if c not in crossing and rank[token] == len(orders[c]) - 1:
+            begun.pop()
+    slots, within, places = [], [(0, 0)], defaultdict(set)
+    for token in tokens:
+        c = classes.get(token)
+        if c in orders and c not in crossing:
+            if rank[token]:
+                within.pop()
+            else:
+                places[c].add(within[-1])
+            if rank[token] < len(orders[c]) - 1:
+                within.append((c, rank[token]))
+        slots.append(within[-1])
+    return slots, {c: number(f"{orders[c]} {sorted(around)}") for c, around in places.items()}
 
-def host_templates(pages: DataFrame) -> DataFrame:
-    """Template of every ``host``: the numbers of its tokens, as ``template``.
 
-    ``pages`` has ``host`` and ``html``.  An occurrence vector is summed up as
-    a checksum over pages, so no task ever sees all pages of a host.
+def token_classes(pages: DataFrame) -> DataFrame:
+    """Tokens of every ``host`` whose class has two or more and reaches most pages: ``host``, ``token``, ``class``.
+
+    An occurrence vector is summed up as a checksum over pages, so no task ever sees all pages of a host.
     """
     def count(batches):
         for batch in batches:
             hosts, tokens, vectors = [], [], []
             for host, html in zip(*(c.to_pylist() for c in batch.columns)):
-                tags, blocks = tokens_and_blocks(html, ELEMENTS)
                 page = xxhash.xxh64_intdigest(html.encode("utf-8", "replace"))
-                for token, n in [*Counter(map(number, tags + [b for b, _ in blocks])).items(), (0, 1)]:
+                for token, n in Counter(part.token for part in parts_of(html)[0]).items():
                     hosts.append(host)
                     tokens.append(token)
                     vectors.append(xxhash.xxh64_intdigest(b"%d %d" % (page, n)) >> 24)
@@ -147,31 +250,80 @@ def host_templates(pages: DataFrame) -> DataFrame:
     found = (pages.mapInArrow(count, "host string, token long, vector long").groupBy("host", "token")
              .agg(F.count("*").alias("pages"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector")).checkpoint())
     # token 0 stands for the page itself, so its count is the host's number of pages
-    classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max(F.when(F.col("token") == 0, F.col("pages"))).alias("every"),
-                                                  F.count("*").alias("size"))
-    totals = classes.where("every is not null").select("host", "every")
-    valid = (classes.drop("every").join(totals, "host").where((F.col("size") > 1) & (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("every")))
+    classes = found.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.count("*").alias("size"))
+    totals = found.where("token = 0").select("host", F.col("pages").alias("every"))
+    valid = (classes.join(totals, "host").where((F.col("size") > 1) & (F.col("pages") >= LEAST_PAGES) & (F.col("pages") >= LEAST_SHARE * F.col("every")))
              .select("host", "vector"))
-    return found.join(valid, ["host", "vector"]).groupBy("host").agg(F.collect_set("token").alias("template"))
+    return found.join(valid, ["host", "vector"]).select("host", "token", F.xxhash64("vector").alias("class"))
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` as a table of known size: while that is small, Spark joins it without moving any page."""
+    path = fresh_dir(df.sparkSession, "templates")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def host_templates(pages: DataFrame) -> DataFrame:
+    """Template of every ``host``: ``tokens`` with their ``classes``, and the ``linked`` slots.
+
+    ``pages`` has ``host`` and ``html``.  Every page reports the order and the
+    place of each class; only classes on which all pages agree are valid.
+    Texts of the others are the site's own all the same, and get class 0.
+    """
+    listed = written(token_classes(pages).groupBy("host").agg(F.collect_list(F.struct("token", "class")).alias("known"))
+                     .select("host", "known.token", "known.class"))
+
+    def arrange(batches):
+        for batch in batches:
+            rows, templates = [], {}
+            for n, (host, html) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
+                if host not in templates:
+                    templates[host] = dict(zip(batch["token"][n].as_py(), batch["class"][n].as_py()))
+                classes, parts = templates[host], parts_of(html)[0]
+                slots, nested = nest([part.token for part in parts], classes)
+                rows += [(host, c, -1, nested.get(c), 0, 0) for c in {classes[part.token] for part in parts if part.token in classes}]
+                texts = defaultdict(lambda: [0, 0])
+                for part, slot in zip(parts, slots):
+                    if part.text and part.states[WORDS] == UNMARKED and part.token not in classes:
+                        texts[slot][0] += len(part.text)
+                        texts[slot][1] += part.linked
+                rows += [(host, c, slot, None, *sizes) for (c, slot), sizes in texts.items()]
+            columns = zip(*rows) if rows else [()] * 6
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
+                                  names=["host", "class", "slot", "arrangement", "chars", "linked"])
+
+    slots = (pages.join(listed, "host").mapInArrow(arrange, "host string, class long, slot int, arrangement long, chars long, linked long")
+             .groupBy("host", "class", "slot")
+             .agg((F.count("arrangement") == F.count("*")).alias("nested"), F.min("arrangement").alias("low"), F.max("arrangement").alias("high"),
+                  F.sum("chars").alias("chars"), F.sum("linked").alias("linked")))
+    of_links = (F.col("slot") >= 0) & (F.col("class") != 0) & (F.col("linked") >= LINKED_SHARE * F.col("chars"))
+    judged = slots.groupBy("host").agg(
+        F.collect_list(F.when((F.col("slot") == -1) & F.col("nested") & (F.col("low") == F.col("high")), F.col("class"))).alias("valid"),
+        F.collect_list(F.when(of_links, F.struct("class", "slot"))).alias("linked"))
+    kept = F.transform("class", lambda c: F.when(F.array_contains("valid", c), c).otherwise(0))
+    return listed.join(judged, "host").select("host", F.col("token").alias("tokens"), kept.alias("classes"), "linked")
 
 
-def main_text(html: str, template) -> str:
-    """Blocks of the article, joined by an empty line; blocks of the template are dropped.
+def main_text(html: str, template: Template | None) -> str:
+    """Blocks of the slots that hold the article, joined by an empty line.
 
-    Where a page marks its article, only that is read, and whole: a site may
-    carry the same article on many pages.  Marked articles that are much shorter
-    than the other text are teasers beside the story and are left out.  Where
-    the parts that class names or forms mark hold all text that the template
-    lacks, they are wrappers and are read, too.
+    Slots inside an article that the page marks are read whole: a site may
+    carry the same article on many pages.  Marked articles that are much
+    shorter than the text of other slots are teasers beside the story and are
+    left out.  Where the parts that class names or forms mark hold all text
+    that the template lacks, they are wrappers and are read, too.
     """
-    known = frozenset(() if template is None else np.asarray(template).tolist())
+    known, linked = template or Template({}, frozenset())
+    parts, article = parts_of(html)
+    slots = nest([part.token for part in parts], known)[0]
     length = lambda texts: sum(map(len, texts))
     for level in LEVELS:
-        tags, blocks = tokens_and_blocks(html, level)
-        marked = [text for text, inside in blocks if inside]
-        other = [text for text, inside in blocks if not inside and number(text) not in known]
+        blocks = [(part, slot) for part, slot in zip(parts, slots) if part.text and part.states[level] != OUTSIDE]
+        marked = [part.text for part, _ in blocks if part.states[level] == INSIDE]
+        other = [part.text for part, slot in blocks if part.states[level] == UNMARKED and part.token not in known and slot not in linked]
         own = marked if marked and length(other) <= OUTWEIGHS * length(marked) else other
-        if own or any(tag.startswith(("<article ", "<main ")) for tag in tags):
+        if own or article:
             break
     return "\n\n".join(own)
 
@@ -184,17 +336,23 @@ def with_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", "^[^:/?#]+://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     html = F.coalesce("html", F.lit(""))
-    # Written as a table, the templates have a known size: while that is small, Spark joins them without moving any page.
-    path = fresh_dir(pages.sparkSession, "templates")
-    host_templates(pages.select(host.alias("host"), html.alias("html"))).write.parquet(path)
-    templates = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    templates = written(host_templates(pages.select(host.alias("host"), html.alias("html")))).select(
+        F.col("host").alias("_host"), "tokens", "classes", F.col("linked.class").alias("linked"), F.col("linked.slot").alias("slots"))
+    templates = templates.select("_host", *(F.col(c).alias(f"_{c}") for c in ("tokens", "classes", "linked", "slots")))
 
     @F.pandas_udf("string")
-    def extract(html: pd.Series, template: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, t) for h, t in zip(html, template)], dtype=object)
+    def extract(html: pd.Series, host: pd.Series, tokens: pd.Series, classes: pd.Series, linked: pd.Series, slots: pd.Series) -> pd.Series:
+        templates, texts = {None: None}, []
+        for page, name, *lists in zip(html, host, tokens, classes, linked, slots):
+            if name not in templates:
+                tokens_, classes_, linked_, slots_ = (values.tolist() for values in lists)
+                templates[name] = Template(dict(zip(tokens_, classes_)), frozenset(zip(linked_, slots_)))
+            texts.append(main_text(page, templates[name]))
+        return pd.Series(texts, dtype=object)
 
     joined = pages.join(templates, host == F.col("_host"), "left")
-    return joined.withColumn("_text", extract(html, "_template")).select(*(pages[c] for c in pages.columns if c != column), F.col("_text").alias(column))
+    text = extract(html, "_host", "_tokens", "_classes", "_linked", "_slots")
+    return joined.withColumn("_text", text).select(*(pages[c] for c in pages.columns if c != column), F.col("_text").alias(column))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

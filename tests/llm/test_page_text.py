@@ -76,3 +76,21 @@ def test_articles_of_the_table(spark):
         own = re.search(r"<article>(.*)</article>", html[row["page_id"]], re.S)[1]
         blocks = [" ".join(unescape(re.sub("<[^>]+>", "", b)).split()) for b in re.split(r"</?(?:p|h1)>", own)]
         assert row["text"] == "\n\n".join(filter(None, blocks)) and row["n_chars"] == len(row["text"])
+
+
+def test_classes_out_of_order_or_crossing_form_no_slots():
+    # 1 2 3 enclose 4 5; 6 7 change places; 8 9 cross the larger class
+    classes = {1: 10, 2: 10, 3: 10, 4: 20, 5: 20, 6: 30, 7: 30, 8: 40, 9: 40}
+    slots, nested = pt.nest([1, 0, 4, 0, 5, 4, 5, 8, 2, 9, 0, 6, 7, 7, 6, 3, 0], classes)
+    assert set(nested) == {10, 20}
+    assert [slots[n] for n in (1, 3, 10, 16)] == [(10, 0), (20, 0), (10, 1), (0, 0)]
+    assert pt.nest([], classes) == ([], {})
+
+
+def test_slots_of_links_are_left_out_on_pages_without_marks(spark):
+    page = lambda i: (f'<div class=a1><a href=/{i}>Buy thing {i} today</a></div><div class=b2><h1>Head {i}</h1><p>Story {i} with <a href=x>a link</a>.</p>'
+                      f'<div class=c3><a href=/n{i}>Next: tale {i}</a></div></div><div class=d4>By writer {i}</div>')
+    df = spark.createDataFrame([(f"http://a.example/{i}", page(i)) for i in range(9)] + [("http://b.example", page(1))], "url string, html string")
+    got = {(r["url"], r["text"]) for r in pt.with_main_text(df).collect()}
+    alone = "Buy thing 1 today\n\nHead 1\n\nStory 1 with a link.\n\nNext: tale 1\n\nBy writer 1"
+    assert got == {(f"http://a.example/{i}", f"Head {i}\n\nStory {i} with a link.\n\nBy writer {i}") for i in range(9)} | {("http://b.example", alone)}
