@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is joined to the places where a
 known notice has the same pair.  A match votes for its diagonal: its place in
 the document less its place in the notice.  A notice quoted whole collects all
 its votes on one diagonal; one with words added or left out spreads them over
-neighbouring diagonals, which are merged.  Everything is a DataFrame operation.
+neighbouring diagonals, which are merged.  What was found of the notice then
+decides whether it is quoted.  Everything is a DataFrame operation.
 """
 
 from __future__ import annotations
@@ -22,16 +23,25 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
+#: The GNU licenses: label, name and what their notices call the work.
+GNU = [("gpl", "general", "program"), ("lgpl", "lesser general", "library"), ("agpl", "affero general", "program")]
+#: The parts of Creative Commons licenses, short and long.
+TERMS = [("nc", "noncommercial"), ("sa", "sharealike"), ("nd", "noderivatives"), ("nc sa", "noncommercial sharealike"), ("nc nd", "noncommercial noderivatives")]
 #: Usual wordings of public licenses, recognised if most of their words stand there in order.
+#: Words in brackets tell a license from its relatives and must all be there.
 NOTICES = [
-    ("apache-2.0", "licensed under the apache license version 2 0"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("apache-2.0", "licensed under the [apache license version 2 0]"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "licensed under cc by nc 4 0"),
-    ("cc-by-sa", "licensed under cc by sa 4 0"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2.0", "this source code form is subject to the terms of the [mozilla public license v 2 0]"),
+    ("cc0-1.0", "licensed under [cc0 1 0]"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    *((label, f"this {work} is free software you can redistribute it and or modify it under the terms of the [gnu {name} public license]")
+      for label, name, work in GNU),
+    *((f"{label}-{version}.0", f"licensed under the [gnu {name} public license version {version}]") for label, name, _ in GNU for version in (2, 3)),
+    *((f"cc-by-{short.replace(' ', '-')}", f"licensed under [cc by {short} {version} 0]") for short, _ in TERMS for version in (3, 4)),
+    *((f"cc-by-{short.replace(' ', '-')}", f"creative commons [attribution {name} {version} 0]") for short, name in TERMS for version in (3, 4)),
 ]
 #: Share of a notice's word pairs that must be found, and how far diagonals may lie apart.
 LEAST_COVER, DRIFT = 0.75, 3
@@ -52,14 +62,24 @@ def word_pairs(words: Column) -> Column:
     return F.concat(F.array(F.lit("")), F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
 
 
+def required_pairs(text: str) -> list[int]:
+    """Places of the word pairs inside the brackets of a notice."""
+    before, _, rest = text.partition("[")
+    first = len(before.split()) + 1
+    return list(range(first, first + len(rest.partition("]")[0].split()) - 1))
+
+
 def template_pairs(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
     """Each notice's word pairs and their places; the empty pair stands for the document itself."""
-    rows = [(n, label, n < len(phrases), text) for n, (label, text) in enumerate([*phrases, *notices])]
-    known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("notice", "label", "is_phrase", "text"), row))) for row in rows))
+    rows = [(n, label, n < len(phrases), text, required_pairs(text if n >= len(phrases) else f"[{text}]"))
+            for n, (label, text) in enumerate([*phrases, *notices])]
+    known = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(("notice", "label", "is_phrase", "text"), row)),
+                               F.array(*map(F.lit, row[-1])).cast("array<int>").alias("required")) for row in rows))
     pairs = (spark.range(1).select(F.inline(known)).withColumn("words", words_of(F.col("text")))
-             .select("notice", "label", "is_phrase", (F.size("words") - 1).alias("size"), F.posexplode(word_pairs(F.col("words"))).alias("place", "known"))
+             .select("notice", "label", "is_phrase", "required", (F.size("words") - 1).alias("size"), F.posexplode(word_pairs(F.col("words"))).alias("place", "known"))
              .where("known <> ''"))
-    return pairs.union(spark.range(1).selectExpr("-1", "cast(null as string)", "false", "0", "0", "''")).withColumn("hash", F.xxhash64("known"))
+    document = spark.range(1).selectExpr("-1", "cast(null as string)", "true", "cast(array() as array<int>)", "0", "0", "''")
+    return pairs.union(document).withColumn("hash", F.xxhash64("known"))
 
 
 def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
@@ -67,26 +87,30 @@ def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
 
     Columns: ``row`` (a number for the input row), ``doc_id``, ``n_words``,
     ``label``, ``is_phrase``, ``first`` and ``last`` word, ``cover`` (share of
-    the notice found).  Phrases must stand there whole.
+    the notice found).  Phrases must stand there whole.  A span is verified by
+    the places of the notice that were found: each counts once, however often
+    its words are repeated, and those that name the license must all be there.
     """
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words_of(F.col("text")).alias("words"))
     pairs = (words.select("row", "doc_id", F.size("words").cast("long").alias("n_words"), F.posexplode(word_pairs(F.col("words"))).alias("at", "pair"))
              .withColumn("hash", F.xxhash64("pair")))
     known = template_pairs(docs.sparkSession, phrases, notices)
     votes = pairs.join(F.broadcast(known), (pairs["hash"] == known["hash"]) & (pairs["pair"] == known["known"]))
-    own = ["row", "doc_id", "n_words", "notice", "label", "is_phrase", "size"]
+    own = ["row", "doc_id", "n_words", "notice", "label", "is_phrase", "required", "size"]
+    # A diagonal meets each place of a notice at most once, so its lists are as short as the notice.
     lines = (votes.groupBy(*own, (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
-    along = Window.partitionBy("row", "notice").orderBy("diagonal", "first")
-    apart = (F.col("is_phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > DRIFT)
-             | (F.col("first") - F.lag("last").over(along) > F.col("size")))
-    merged = (lines.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("span", F.sum("apart").over(along))
-              .groupBy(*own, "span").agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last")))
-    cover = F.when(F.col("notice") < 0, 0.0).otherwise(F.least(F.lit(1.0), F.col("votes") / F.col("size")))
-    return (merged.withColumn("cover", cover)
-            .where((F.col("notice") < 0) | F.when(F.col("is_phrase"), F.col("votes") == F.col("size"))
-                   .otherwise((F.col("cover") >= LEAST_COVER) & (F.col("last") - F.col("first") < 2 * F.col("size"))))
-            .select("row", "doc_id", "n_words", "label", "is_phrase", (F.col("first") - 1).cast("long").alias("first"), F.col("last").cast("long").alias("last"), "cover"))
+             .agg(F.collect_list("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")))
+    whole = lines.where(F.col("is_phrase") & (F.size("places") >= F.col("size"))).withColumn("cover", F.when(F.col("notice") < 0, 0.0).otherwise(1.0))
+    near = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
+    merged = (lines.where(~F.col("is_phrase")).withColumn("places", F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+              .withColumn("first", F.min("first").over(near)).withColumn("last", F.max("last").over(near))
+              .withColumn("cover", F.size("places") / F.col("size"))
+              .where((F.col("cover") >= LEAST_COVER) & (F.size(F.array_except("required", "places")) == 0)))
+    # Neighbouring diagonals of one quotation see the same places; the best of them stands for it.
+    rank = F.struct("cover", -F.col("diagonal"))
+    best = merged.withColumn("best", F.max(rank).over(near)).where(F.col("best") == rank).drop("best")
+    return whole.unionByName(best).select("row", "doc_id", "n_words", "label", "is_phrase", (F.col("first") - 1).cast("long").alias("first"),
+                                          F.col("last").cast("long").alias("last"), "cover")
 
 
 def license_scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
@@ -99,7 +123,7 @@ def license_scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame
     ``score`` is the largest share of a phrase or notice that was found.  A
     null text has no words.
     """
-    phrase = F.col("is_phrase")
+    phrase = F.col("is_phrase") & F.col("label").isNotNull()
     joined = lambda label: F.array_join(F.array_sort(F.collect_set(label)), ",")
     return (license_spans(docs, phrases, notices).groupBy("row", "doc_id", "n_words")
             .agg(F.count_if(phrase).alias("n_base"), F.min(F.when(phrase, F.col("first"))).alias("first_word"),

@@ -42,3 +42,28 @@ def test_changed_notices_are_still_found(spark):
     got = {r["doc_id"]: (r["labels"], r["score"]) for r in li.license_scan(df).collect()}
     assert [got[i][0] for i in range(6)] == ["bsd", "bsd", "bsd", "", "", "cc-by,cc-by-nc"]
     assert got[0][1] == 1 and 0.75 <= got[1][1] < 1 and got[3][1] == 0
+
+
+def test_related_licenses_get_their_own_labels(spark):
+    gnu = "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published"
+    want = {
+        gnu.format("library", "Lesser General"): "lgpl",
+        gnu.format("program", "Affero General"): "agpl",
+        gnu.format("program", "General"): "gpl",
+        "CC BY; " * 9: "cc-by",
+        "CC BY; " * 9 + "licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc-sa",
+        "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa",
+        "Licensed under the GNU Lesser General Public License, version 3": "lgpl-3.0",
+        "of the and or under the terms of the " * 50: "",
+    }
+    df = spark.createDataFrame(list(enumerate(want)), "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in li.license_scan(df).collect()}
+    assert [got[n] for n in range(len(want))] == list(want.values())
+
+
+def test_spans_of_notices_are_given_once(spark):
+    notice = dict(li.NOTICES)["isc"]
+    df = spark.createDataFrame([(1, f"x y {notice} z {notice.replace('any purpose', 'any good purpose')}")], "doc_id long, text string")
+    size = len(notice.split())
+    spans = [(r["first"], r["last"]) for r in li.license_spans(df).where("label = 'isc'").orderBy("first").collect()]
+    assert spans == [(2, size + 1), (3 + size, 3 + 2 * size)]
