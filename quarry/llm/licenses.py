@@ -100,17 +100,17 @@ def license_spans(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFram
     # A diagonal meets each place of a notice at most once, so its lists are as short as the notice.
     lines = (votes.groupBy(*own, (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.collect_list("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")))
-    whole = lines.where(F.col("is_phrase") & (F.size("places") >= F.col("size"))).withColumn("cover", F.when(F.col("notice") < 0, 0.0).otherwise(1.0))
     near = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(-DRIFT, DRIFT)
-    merged = (lines.where(~F.col("is_phrase")).withColumn("places", F.array_distinct(F.flatten(F.collect_list("places").over(near))))
-              .withColumn("first", F.min("first").over(near)).withColumn("last", F.max("last").over(near))
-              .withColumn("cover", F.size("places") / F.col("size"))
-              .where((F.col("cover") >= LEAST_COVER) & (F.size(F.array_except("required", "places")) == 0)))
+    phrase = F.col("is_phrase")
+    or_near = lambda column, all_near: F.when(phrase, F.col(column)).otherwise(all_near.over(near))
+    merged = (lines.withColumn("first", or_near("first", F.min("first"))).withColumn("last", or_near("last", F.max("last")))
+              .withColumn("places", F.when(phrase, F.col("places")).otherwise(F.array_distinct(F.flatten(F.collect_list("places").over(near)))))
+              .withColumn("cover", F.when(F.col("notice") < 0, 0.0).otherwise(F.size("places") / F.col("size")))
+              .where((F.col("notice") < 0) | (F.col("cover") >= F.when(phrase, 1.0).otherwise(LEAST_COVER)) & (F.size(F.array_except("required", "places")) == 0)))
     # Neighbouring diagonals of one quotation see the same places; the best of them stands for it.
     rank = F.struct("cover", -F.col("diagonal"))
-    best = merged.withColumn("best", F.max(rank).over(near)).where(F.col("best") == rank).drop("best")
-    return whole.unionByName(best).select("row", "doc_id", "n_words", "label", "is_phrase", (F.col("first") - 1).cast("long").alias("first"),
-                                          F.col("last").cast("long").alias("last"), "cover")
+    return (merged.withColumn("best", F.max(rank).over(near)).where(phrase | (F.col("best") == rank))
+            .select("row", "doc_id", "n_words", "label", "is_phrase", (F.col("first") - 1).cast("long").alias("first"), F.col("last").cast("long").alias("last"), "cover"))
 
 
 def license_scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
