@@ -40,3 +40,25 @@ def test_short_benchmark_answers_drop_no_documents(spark, tmp_path):
 def test_run_gives_tokens(spark):
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert rows.columns == ["doc_id", "ids"] and 0 < rows.count() < 200
+
+
+def test_sizes_of_sources(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a b", "x"), (3, "a b", "y"), (4, None, None), (5, None, None), (6, " ", "y")],
+                                 "doc_id long, text string, source string")
+    ids = spark.createDataFrame([(n, [7] * n) for n in range(1, 6)], "doc_id long, ids array<int>")
+    got = {r[0]: tuple(r)[1:] for r in corpus_pipeline.source_sizes(docs, ids).collect()}
+    assert got == {"x": (2, 4, 3, 1), "y": (2, 2, 3, 0), None: (2, 0, 9, 0)}
+    assert corpus_pipeline.source_sizes(docs.limit(0), ids).count() == 0
+
+
+def test_source_report_follows_every_document(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = corpus_pipeline.source_report(spark, folder).collect()
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    per_source = {r["source"]: r["count"] for r in docs.groupBy("source").count().collect()}
+    assert len(rows) == len(per_source) * (len(corpus_pipeline.STAGES) + 1)
+    for source, count in per_source.items():
+        own = sorted((r for r in rows if r["source"] == source), key=lambda r: r["stage_number"])
+        assert own[0]["documents"] == count and own[0]["dropped"] == 0
+        assert own[-1]["documents"] == count - sum(r["dropped"] for r in own) and all(r["dropped"] >= 0 for r in own)
+        assert own[-1]["dropped"] == 0
