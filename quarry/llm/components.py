@@ -5,6 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 
+def with_root(links: DataFrame, least: DataFrame, node: str, limit: int) -> DataFrame:
+    """Join each link with the ``root`` of its node; ``least`` has ``root`` and the number ``n`` of links per node.
+
+    Nodes with more than ``limit`` links are looked up where their links lie,
+    so no task has to read all of them.  The others meet in a shuffle.
+    """
+    hot = least.where(F.col("n") > limit).select(F.col(node).alias("hot"), F.col("root").alias("hot_root"))
+    marked = links.join(F.broadcast(hot), F.col(node) == F.col("hot"), "left")
+    rest = marked.where("hot is null").select(links.columns).join(least.where(F.col("n") <= limit).drop("n"), node)
+    return marked.where("hot is not null").select(*links.columns, F.col("hot_root").alias("root")).unionByName(rest)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every linked node to the smallest node it is connected to.
 
@@ -15,10 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates "large star" and "small star" steps: each links a node's
     neighbours straight to the smallest of them, so long chains shorten by
     more than half each round.  Both steps take minima, which combine before
-    the shuffle, and joins that adaptive execution can split, so a node with
-    very many links needs no task that holds them all.  Every round is
+    the shuffle.  A node that has more than a shuffle partition's even share
+    of the links is joined without moving them; there can be no more than two
+    such nodes per partition, which bounds what is broadcast.  Every round is
     checkpointed, which cuts the lineage and survives lost executors.
     """
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo"))
              .where("hi > lo").distinct().checkpoint())
     before = None
@@ -26,13 +40,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
         if now == before or not now[0]:
             break
-        before = now
+        before, limit = now, now[0] // parts
         both = edges.union(edges.select("lo", "hi")).toDF("node", "peer")
-        least = both.groupBy("node").agg(F.least("node", F.min("peer")).alias("root"))
-        large = (both.where("peer > node").join(least, "node")
+        least = both.groupBy("node").agg(F.least("node", F.min("peer")).alias("root"), F.count("*").alias("n"))
+        large = (with_root(both.where("peer > node"), least, "node", limit)
                  .select(F.col("peer").alias("hi"), F.col("root").alias("lo")).distinct())
-        least = large.groupBy("hi").agg(F.min("lo").alias("root"))
-        small = large.join(least, "hi").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        least = large.groupBy("hi").agg(F.min("lo").alias("root"), F.count("*").alias("n"))
+        small = with_root(large, least, "hi", limit).select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
         edges = small.where("hi > lo").union(least.select("hi", "root")).distinct().checkpoint()
     return (edges.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
             .union(edges.select("lo", "lo").distinct()))

@@ -4,9 +4,10 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import near_duplicates as nd
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, with_root
 from quarry.session import work_root
 
 
@@ -95,3 +96,11 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 10 for i in range(10, 61)} | {i: 100 for i in range(100, 140)}
+
+
+def test_nodes_with_many_links_find_the_same_root(spark):
+    links = spark.createDataFrame([(1, n) for n in range(50)] + [(n, n + 1) for n in range(2, 9)], "node long, peer long")
+    least = links.groupBy("node").agg(F.min("peer").alias("root"), F.count("*").alias("n"))
+    want = sorted(map(tuple, links.join(least.drop("n"), "node").collect()))
+    for limit in (0, 10, 100):
+        assert sorted(map(tuple, with_root(links, least, "node", limit).collect())) == want
