@@ -97,15 +97,16 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
     ``decode_again`` adds ``decoded``, the bytes that the ids stand for, in the
     same pass; :func:`with_decoded` does so for ids from elsewhere.
 
-    The corpus is handled in as many parts as it is read in (or as shuffles
-    have partitions, if that is fewer).  A word is sent once per part, however
-    often it occurs there, so common words weigh no more than others; words and
-    texts travel compressed.
+    The corpus is handled in as many parts as it is read in, so their size
+    follows ``spark.sql.files.maxPartitionBytes`` and not the corpus.  A task
+    puts its parts together one by one and holds the words of one at a time.  A
+    word is sent once per part, however often it occurs there, so common words
+    weigh no more than others; words and texts travel compressed.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    read = docs.select(F.pmod(F.spark_partition_id(), F.lit(parts)).alias("part"), "doc_id",
+    read = docs.select(F.spark_partition_id().alias("part"), "doc_id",
                        F.coalesce("text", F.lit("")).alias("text"))
 
     def distinct_words(batches):
@@ -146,9 +147,13 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
     def assemble(batches):
         known: dict[str, bytes] = {}
         table, vocabulary = token_table(shared.value) if decode_again else None, None
+        current = None
         for batch in batches:
             doc_ids, found, held = [], [], 0
-            for n, (doc_id, is_text, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
+            for n, (part, doc_id, is_text, data) in enumerate(zip(*(c.to_pylist() for c in batch.columns)), 1):
+                if part != current:
+                    known.clear()
+                    current = part
                 if is_text:
                     words = split_words(unpack(data))
                     try:
@@ -165,7 +170,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
                 if held > 1 << 22 or n == len(batch):
                     ends = np.cumsum([0, *(len(x) // 2 for x in found)], dtype=np.int32)
                     ids = np.frombuffer(b"".join(found), "<u2").astype(np.int32)
-                    out = {"doc_id": pa.array(doc_ids, batch.schema.field(0).type),
+                    out = {"doc_id": pa.array(doc_ids, batch.schema.field("doc_id").type),
                            "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
                     if decode_again:
                         out["decoded"] = join_tokens(out["ids"], table)
@@ -177,8 +182,8 @@ def encode(docs: DataFrame, ranks_path: str | None = None, decode_again: bool =
              .repartitionById(parts, F.col("bucket")).select("part", "data").mapInArrow(encode_words, "part int, data binary")
              .select("part", F.lit(None).cast(kind).alias("doc_id"), F.lit(False).alias("is_text"), "data"))
     texts = read.select("part", "doc_id", F.lit(True).alias("is_text"), packed_text("text").alias("data"))
-    return (words.union(texts).repartitionById(parts, F.col("part")).sortWithinPartitions("is_text")
-            .select("doc_id", "is_text", "data")
+    return (words.union(texts).repartitionById(parts, F.pmod("part", F.lit(parts)))
+            .sortWithinPartitions("part", "is_text").select("part", "doc_id", "is_text", "data")
             .mapInArrow(assemble, f"doc_id {kind.simpleString()}, ids array<int>" + ", decoded binary" * decode_again))
 
 
