@@ -2,8 +2,9 @@
 
 Records are written as text by Spark, so archives can lie wherever Spark
 writes.  Each archive's captures are sorted where it is read, which gives one
-sorted run per archive; a loser tree merges the runs' slices for each range of
-addresses, which gives the captures of every address in the order of time.
+sorted run per archive.  For each range of addresses the runs' slices arrive by
+their first capture, and a loser tree merges those that overlap, which gives
+the captures of every address in the order of time.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import groupby, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -25,14 +26,20 @@ from quarry.sources.files import read_table
 
 #: Payloads below this many bytes are stored again rather than referred to.
 LEAST_SHARED = 1000
-#: Archives are read whole, so this bounds what a task holds.
-RECORDS_PER_ARCHIVE = 1000
-#: Addresses that are looked at, on average, to cut the index into even ranges.
-SAMPLED_KEYS = 20_000
+#: Archives are read whole, so these bound what a task holds; a larger record has an archive of its own.
+RECORDS_PER_ARCHIVE, ARCHIVE_BYTES = 1000, 256 << 20
+#: Captures that are looked at, at most, to place each bound between ranges of the index.
+KEYS_PER_RANGE = 50
+#: Captures that a merge collects before it passes on those that are complete.
+HELD_CAPTURES = 50_000
 RECORD_ID = "urn:x-capture:"
 INDEX = {"url_key": pa.string(), "captured_at": pa.string(), "page_id": pa.int64(), "url": pa.string(), "record_type": pa.string(),
          "refers_to": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "archive": pa.string(),
          "offset": pa.int64(), "length": pa.int64()}
+#: A part of an archive's sorted run: its range, what orders its first capture, and the packed captures.
+SLICE = {"part": pa.int32(), "url_key": pa.string(), "captured_at": pa.string(), "page_id": pa.int64(), "archive": pa.string(),
+         "offset": pa.int64(), "run": pa.binary()}
+SQL_TYPES = {pa.int32(): "int", pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> None:
@@ -62,8 +69,21 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         F.lit(f"\r\nWARC-Record-ID: <{RECORD_ID}"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Target-URI: "), "url", F.lit("\r\nWARC-Date: "), "date", F.lit("\r\nWARC-Payload-Digest: sha1:"), "digest",
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "), F.octet_length(block), F.lit("\r\n\r\n"), block)
-    (rows.join(stored, "digest", "left").select(record.alias("record")).write.option("lineSep", "\r\n\r\n")
-     .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path))
+    records = rows.join(stored, "digest", "left").select("size", record.alias("record"))
+    is_large = F.col("size") > ARCHIVE_BYTES // RECORDS_PER_ARCHIVE
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+
+    def write(part: DataFrame, per_archive: int) -> None:
+        (part.select("record").write.mode("append").option("lineSep", "\r\n\r\n")
+         .option("maxRecordsPerFile", per_archive).text(path))
+
+    write(records.where(~is_large), RECORDS_PER_ARCHIVE)
+    if largest > ARCHIVE_BYTES // RECORDS_PER_ARCHIVE:
+        write(records.where(is_large), max(1, ARCHIVE_BYTES // largest))
+
+
+def columns(fields: dict[str, pa.DataType]) -> str:
+    return ", ".join(f"{name} {SQL_TYPES[kind]}" for name, kind in fields.items())
 
 
 def url_key(url: str) -> str:
@@ -76,8 +96,11 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + ("?" + parts.query if parts.query else "")
 
 
-def read_records(name: str, data: bytes):
-    """Yield an index entry for every record of an archive, in the archive's order."""
+def read_records(name: str, data: bytes, verify: bool = True):
+    """Yield an index entry for every record of an archive, in the archive's order.
+
+    ``verify`` compares payloads with their checksums.
+    """
     at = 0
     number = lambda text: int(text) if text else None
     while at < len(data):
@@ -87,7 +110,7 @@ def read_records(name: str, data: bytes):
         payload_at = data.index(b"\r\n\r\n", head_end, end) + 4
         digest = head["WARC-Payload-Digest"].removeprefix("sha1:")
         size = int(re.search(rb"Content-Length: (\d+)", data[head_end:payload_at])[1])
-        if head["WARC-Type"] == "response" and (size, digest) != (end - payload_at, hashlib.sha1(memoryview(data)[payload_at:end]).hexdigest()):
+        if verify and head["WARC-Type"] == "response" and (size, digest) != (end - payload_at, hashlib.sha1(memoryview(data)[payload_at:end]).hexdigest()):
             raise ValueError(f"damaged record at byte {at} of {name}")
         own_id, refers_to = (number(head.get(k, "").strip("<>").removeprefix(RECORD_ID)) for k in ("WARC-Record-ID", "WARC-Refers-To"))
         yield (url_key(head["WARC-Target-URI"]), head["WARC-Date"], own_id, head["WARC-Target-URI"], head["WARC-Type"], refers_to,
@@ -127,6 +150,25 @@ def merge_runs(runs):
             node //= 2
 
 
+def merge_slices(slices):
+    """Merge sorted slices that arrive in the order of their first entries.
+
+    An entry is passed on once no later slice can start before it, so only
+    slices that overlap are held, however many there are.
+    """
+    held, count, most = [], 0, HELD_CAPTURES
+    for run in slices:
+        if count >= most:
+            cuts = [bisect_left(own, order(run[0]), key=order) for own in held]
+            yield from merge_runs([own[:cut] for own, cut in zip(held, cuts)])
+            held = [own[cut:] for own, cut in zip(held, cuts) if cut < len(own)]
+            count = sum(map(len, held))
+            most = max(HELD_CAPTURES, 2 * count)
+        held.append(run)
+        count += len(run)
+    yield from merge_runs(held)
+
+
 def capture_index(spark: SparkSession, path: str) -> DataFrame:
     """Read archives back and return all captures, ordered by address and time.
 
@@ -138,12 +180,12 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = files.select("path", "content")
-    sizes = files.agg(F.sum("length")).first()[0] or 0
+    rate = max(1, files.count() * RECORDS_PER_ARCHIVE // (KEYS_PER_RANGE * parts))
 
     def sample(batches):
         for batch in batches:
             keys = [pack(order(e)) for name, data in zip(*(c.to_pylist() for c in batch.columns))
-                    for e in read_records(name, data) if zlib.crc32(repr(order(e)).encode()) % max(1, sizes // (SAMPLED_KEYS * 1000)) == 0]
+                    for e in read_records(name, data, verify=False) if zlib.crc32(repr(order(e)).encode()) % rate == 0]
             yield pa.record_batch([pa.array(keys, pa.binary())], names=["key"])
 
     keys = sorted(unpack(r["key"]) for r in runs.mapInArrow(sample, "key binary").collect())
@@ -153,23 +195,29 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, data in zip(*(c.to_pylist() for c in batch.columns)):
                 run = sorted(read_records(name, data), key=order)
-                found = [(part, pack(list(own))) for part, own in groupby(run, key=lambda e: bisect_right(cuts, order(e)))]
-                yield pa.record_batch([pa.array([p for p, _ in found], pa.int32()), pa.array([d for _, d in found], pa.binary())], names=["part", "run"])
+                found = [(part, list(own)) for part, own in groupby(run, key=lambda e: bisect_right(cuts, order(e)))]
+                first = zip(*((part, *order(own[0]), pack(own)) for part, own in found))
+                if found:
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(first, SLICE.values())], names=list(SLICE))
 
     def merge(batches):
-        part, packed = 0, []
-        for batch in batches:
-            packed += batch.column("run").to_pylist()
-            part = batch.column("part")[0].as_py() if len(batch) else part
-        merged, place = merge_runs([unpack(p) for p in packed]), 0
-        while rows := [e for _, e in zip(range(10_000), merged)]:
+        part = 0
+
+        def arriving():
+            nonlocal part
+            for batch in batches:
+                for part, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                    yield unpack(packed)
+
+        merged, place = merge_slices(arriving()), 0
+        while rows := list(islice(merged, 10_000)):
             yield pa.record_batch([pa.array([part] * len(rows), pa.int32()), pa.array(range(place, place + len(rows)), pa.int64()),
                                    *(pa.array(c, t) for c, t in zip(zip(*rows), INDEX.values()))], names=["part", "place", *INDEX])
             place += len(rows)
 
-    columns = ", ".join(f"{k} {'long' if t == pa.int64() else 'string'}" for k, t in INDEX.items())
-    return (runs.mapInArrow(slices, "part int, run binary").repartitionById(parts, F.col("part"))
-            .mapInArrow(merge, f"part int, place long, {columns}"))
+    return (runs.mapInArrow(slices, columns(SLICE)).repartitionById(parts, F.col("part"))
+            .sortWithinPartitions(*list(SLICE)[1:-1]).select("part", "run")
+            .mapInArrow(merge, f"part int, place long, {columns(INDEX)}"))
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
