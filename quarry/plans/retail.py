@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry.functions.scalar import line_amount, parse_invoice_date
 from quarry.operators.explore import collapse_small, share_of_total
+from quarry.operators.matching import latest_covering
 from quarry.operators.relational import top_k
 from quarry.session import fresh_dir, in_utc
 from quarry.sources import catalog
@@ -478,26 +479,17 @@ def retail_cancellation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancelled line with the sales line it reverses: the customer's
     latest earlier one of the same product that was large enough.
 
-    Repeated lines are reduced first, and each combination of customer,
-    product, time and quantity is looked up once; the join's matches go
-    straight into a maximum."""
-    lines = (_lines(spark, data_dir, "invoice_no", "customer_id", "stock_code", "quantity", "invoice_date")
-             .withColumn("ts", parse_invoice_date("invoice_date")))
-    is_cancelled = F.col("invoice_no").startswith("C")
-    cancelled = lines.where(is_cancelled & (F.col("quantity") < 0)).select(
-        F.col("invoice_no").alias("cancel_invoice_no"), "customer_id", "stock_code",
-        F.col("quantity").alias("cancelled_quantity"), F.col("ts").alias("cancelled_at"))
-    same = ["customer_id", "stock_code"]
-    own = [*same, "cancelled_quantity", "cancelled_at"]
-    sales = (lines.where(~is_cancelled & (F.col("quantity") > 0) & F.col("ts").isNotNull())
-             .groupBy(*same, "ts", "quantity").agg(F.min("invoice_no").alias("invoice_no")))
-    found = (cancelled.select(*own).dropna().distinct().join(sales, same)
-             .where((F.col("ts") <= F.col("cancelled_at")) & (F.col("quantity") >= -F.col("cancelled_quantity").cast("bigint")))
-             .groupBy(*own).agg(F.max(F.struct("ts", "quantity", "invoice_no")).alias("original")))
-    return cancelled.join(found, own, "left").select(
-        "cancel_invoice_no", *same, "cancelled_quantity", "cancelled_at",
-        F.col("original.invoice_no").alias("original_invoice_no"),
-        F.col("original.quantity").alias("original_quantity"), F.col("original.ts").alias("original_at"))
+    Lines without a customer or a valid date have none."""
+    lines = _lines(spark, data_dir, "invoice_no", "customer_id", "stock_code", "quantity", "invoice_date").select(
+        "customer_id", "stock_code", F.col("invoice_no").alias("name"), F.col("quantity").cast("bigint").alias("amount"),
+        parse_invoice_date("invoice_date").alias("at"))
+    is_cancelled = F.col("name").startswith("C")
+    cancelled = lines.where(is_cancelled & (F.col("amount") < 0)).withColumn("amount", -F.col("amount"))
+    found = latest_covering(cancelled, lines.where(~is_cancelled & (F.col("amount") > 0)), ["customer_id", "stock_code"])
+    return found.select(
+        F.col("name").alias("cancel_invoice_no"), "customer_id", "stock_code", (-F.col("amount")).cast("int").alias("cancelled_quantity"),
+        F.col("at").alias("cancelled_at"), F.col("found_name").alias("original_invoice_no"),
+        F.col("found_amount").cast("int").alias("original_quantity"), F.col("found_at").alias("original_at"))
 
 
 RETAIL_LINES_STANDARDISED_SQL = r"""
