@@ -7,7 +7,8 @@ first document of each, and the strings go back to where they came from.
 
 Documents are dealt to parts by ``doc_id``.  A part sends each distinct string
 once, so a passage that very many documents share loads its bucket with one
-row per part.
+row per part.  Parts and buckets follow the size of the texts; a task handles
+its own one after the other, so it holds one at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from quarry.llm.byte_pairs import pack, unpack
 from quarry.sources.files import read_table
 
 WINDOW, KEY_WORDS = 13, 3
+#: Windows that are sorted at a time, if very many strings have the same key.
+SORTED_WINDOWS = 1_000_000
 
 
 def packed_windows(words: list[bytes]):
@@ -61,18 +64,20 @@ def first_documents(entries: list[tuple[bytes, int, bool]]) -> dict[int, list[in
     An entry is a string of windows, the first document of its part that holds
     it, and whether more do.  Of windows in one document only, that is None.
     """
-    rows = sorted((window, doc_id, n, place, several) for n, (string, doc_id, several) in enumerate(entries)
-                  for place, window in enumerate(windows_of(string)))
     out: dict[int, list[int | None]] = {}
-    for _, same in groupby(rows, key=lambda r: r[0]):
-        same = list(same)
-        if same[0][1] != same[-1][1] or any(r[4] for r in same):
-            for _, _, n, place, _ in same:
-                out.setdefault(n, [None] * (entries[n][0].count(b" ") + 2 - WINDOW))[place] = same[0][1]
+    slices = 1 + sum(string.count(b" ") + 2 - WINDOW for string, _, _ in entries) // SORTED_WINDOWS
+    for own in range(slices):
+        rows = sorted((window, doc_id, n, place, several) for n, (string, doc_id, several) in enumerate(entries)
+                      for place, window in enumerate(windows_of(string)) if slices == 1 or zlib.crc32(window) % slices == own)
+        for _, same in groupby(rows, key=lambda r: r[0]):
+            same = list(same)
+            if same[0][1] != same[-1][1] or any(r[4] for r in same):
+                for _, _, n, place, _ in same:
+                    out.setdefault(n, [None] * (entries[n][0].count(b" ") + 2 - WINDOW))[place] = same[0][1]
     return out
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
+def without_repeats(docs: DataFrame, part_bytes: int = 64 << 20) -> DataFrame:
     """Drop every word covered by a window that starts in a document with a smaller ``doc_id``.
 
     Words end at ASCII white space.  ``docs`` needs ``doc_id`` (long) and
@@ -81,15 +86,20 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     spaces.  Null texts have no words.  Rows without ``doc_id`` are neither
     earlier nor later than others: they keep all words.  The same holds among
     rows that share an id.
+
+    A part holds about ``part_bytes`` of text, or less if shuffles have more
+    partitions than that makes.  Each part sends to each bucket, so raise it
+    with the memory of a task for a corpus of many terabytes.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(tasks, (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes)
 
     @F.arrow_udf("binary")
     def packed(text):
         return pa.array([pack(t) for t in text.to_pylist()], pa.binary())
 
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(parts)).cast("int").alias("part"),
-                        "doc_id", packed(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("data")).repartition(parts, "part")
+                        "doc_id", packed(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).alias("data")).repartition(tasks, "part")
 
     def send(key, table):
         buckets: dict[int, dict[bytes, list]] = defaultdict(dict)
@@ -102,18 +112,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                          "data": pa.array(data, pa.binary())})
 
     def meet(batches):
-        by_key: dict[bytes, list] = defaultdict(list)
-        for batch in batches:
-            for part, data in zip(*(c.to_pylist() for c in batch.columns)):
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for _, bucket in groupby(rows, key=lambda r: r[0]):
+            by_key: dict[bytes, list] = defaultdict(list)
+            for _, part, data in bucket:
                 for string, doc_id, several, own in zip(*unpack(data)):
                     by_key[own].append((string, doc_id, several, part))
-        back: dict[int, list] = defaultdict(list)
-        for entries in by_key.values():
-            if len(entries) > 1 or entries[0][2]:
-                for n, owners in first_documents([e[:3] for e in entries]).items():
-                    back[entries[n][3]].append((entries[n][0], owners))
-        for part, found in back.items():
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([pack(found)])], names=["part", "found"])
+            back: dict[int, list] = defaultdict(list)
+            for entries in by_key.values():
+                if len(entries) > 1 or entries[0][2]:
+                    for n, owners in first_documents([e[:3] for e in entries]).items():
+                        back[entries[n][3]].append((entries[n][0], owners))
+            for part, found in back.items():
+                yield pa.record_batch([pa.array([part], pa.int32()), pa.array([pack(found)])], names=["part", "found"])
 
     def remove(own, found):
         owners = dict(x for data in found["found"].to_pylist() for x in unpack(data))
@@ -132,7 +143,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                         names=["doc_id", "n_words", "n_removed", "text"])
 
     found = (dealt.groupBy("part").applyInArrow(send, "bucket int, part int, data binary")
-             .repartitionById(parts, F.col("bucket")).select("part", "data").mapInArrow(meet, "part int, found binary"))
+             .repartitionById(tasks, F.pmod("bucket", F.lit(tasks))).sortWithinPartitions("bucket").mapInArrow(meet, "part int, found binary"))
     return dealt.groupBy("part").cogroup(found.groupBy("part")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string")
 

@@ -31,9 +31,18 @@ def test_removed_words_match_plain_search(spark):
     rows += [(None, passage), (None, None), (5, passage), (5, passage), (400, None), (401, ""), (-7, passage[100:300])]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, part int").repartition(6)
     assert sorted(map(tuple, rp.without_repeats(df).collect()), key=str) == plain(rows)
+    assert sorted(map(tuple, rp.without_repeats(df, part_bytes=500).collect()), key=str) == plain(rows)
     assert rp.without_repeats(df.limit(0)).count() == 0
 
 
+def test_windows_sorted_in_slices_have_the_same_first_documents(monkeypatch):
+    rng = random.Random(2)
+    entries = [(" ".join(rng.choices("ab", k=rng.randrange(13, 30))).encode(), rng.randrange(50), rng.random() < 0.1) for _ in range(300)]
+    want = rp.first_documents(entries)
+    monkeypatch.setattr(rp, "SORTED_WINDOWS", 100)
+    assert want and rp.first_documents(entries) == want
+
+
 def test_windows_are_packed_whole():
     rng = random.Random(1)
     for length in (12, 13, 14, 400):
