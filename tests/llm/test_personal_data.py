@@ -84,6 +84,13 @@ def test_rare_credentials_are_found_among_many_documents(spark, total):
     assert got == {i: f"chapter-{i}-of-novels was password=<secret> here" for i in planted}
 
 
+def test_model_learns_from_every_proposal_of_every_document(spark):
+    texts = [" ".join(f"line-{i * n}-of-the-log" for n in range(10)) for i in range(30_000)] + ["a password=0123456789abcdef b"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = pd_.training_groups(df)
+    assert groups.groupby("secret")["size"].sum().to_dict() == {False: 300_000, True: 1} and len(groups) <= pd_.GROUPS
+
+
 def test_one_credential_and_long_quoted_ones(spark):
     phrase = " ".join(["correct horse"] * 40)
     texts = [f"page {i} of book-{i}-of-many" for i in range(300)] + [f'a password = "{phrase}" b']
