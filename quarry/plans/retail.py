@@ -514,15 +514,16 @@ def retail_lines_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its country's code and its product's most frequent name,
     whatever case and spacing they were typed in.
 
-    Both are looked up per distinct country and product, so lines of the home
-    market don't meet in one task."""
+    The country list goes to every task; a task holds its products' names and
+    streams the lines past them.  So no task sorts lines or holds them, although
+    most come from the home market."""
     lines, codes = _lines(spark, data_dir), _codes(spark, data_dir)
-    places = lines.select("country").distinct().withColumn("place", standard_form("country"))
-    typed_alike = F.struct((F.col("country_common") != F.col("country")).alias("other"), "iso3")
-    coded = (places.join(codes.withColumn("place", standard_form("country_common")), "place")
-             .groupBy("country").agg(F.min(typed_alike)["iso3"].alias("alpha3_code")))
+    coded = (codes.groupBy(standard_form("country_common").alias("place"))
+             .agg(F.collect_list(F.struct("country_common", "iso3")).alias("spellings")))
+    typed_alike = F.transform("spellings", lambda c: F.struct((c["country_common"] != F.col("country")).alias("other"), c["iso3"].alias("iso3")))
     names = (lines.select("stock_code", standard_form("description").alias("name")).where(F.col("name") != "")
              .groupBy("stock_code", "name").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("stock_code").agg(F.min(F.struct(-F.col("n"), "name"))["name"].alias("product_name")))
-    return lines.join(coded, "country", "left").join(names, "stock_code", "left").select(
-        "invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "alpha3_code", "product_name")
+    return (lines.withColumn("place", standard_form("country")).join(F.broadcast(coded), "place", "left")
+            .withColumn("alpha3_code", F.array_min(typed_alike)["iso3"]).join(names.hint("shuffle_hash"), "stock_code", "left")
+            .select("invoice_no", "stock_code", "quantity", "unit_price", "customer_id", "alpha3_code", "product_name"))

@@ -41,3 +41,12 @@ def test_quality_checks_scan_the_table_once(spark, sf_dir):
     plan = _plan(ratings.ratings_quality_check(spark, sf_dir))
     assert plan.count("FileScan parquet") == 1
 
+
+
+def test_lines_are_standardised_without_sorting_them(spark, sf_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        assert "SortMergeJoin" not in _plan(retail.retail_lines_standardised(spark, sf_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
