@@ -2,12 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.ml import tracking
 from quarry.plans import ads, customers, housing, ratings, recommendations, survival
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, work_root
 
 
 def test_segments_are_compact_and_ordered(spark, sf_dir):
@@ -53,6 +54,37 @@ def test_users_may_have_ids_beyond_32_bits(spark, tmp_path):
     assert not set(zip(got["user_id"], got["movie_id"])) & {r[:2] for r in rows}
 
 
+@pytest.mark.parametrize("longest", [2048, 30, 3])
+def test_recommendations_equal_those_of_all_pairs(spark, monkeypatch, longest):
+    # Made-up features; movies 7 and 8 are rated alike, and some users have seen almost all movies.
+    draw = np.random.default_rng(1)
+    users = draw.normal(size=(60, 4)).astype(np.float32)
+    movies = (draw.normal(size=(90, 4)) * draw.uniform(0.2, 2, (90, 1))).astype(np.float32)
+    movies[7] = movies[8]
+    seen = {(u, int(m)) for u in range(60) for m in draw.choice(90, 87 if u % 9 == 0 else 5, replace=False)}
+    ratings_of = (users[:, None].astype(float) * movies[None]).sum(axis=2).astype(np.float32)
+    wanted = [(u, rank, m, -rating) for u in range(60) for rank, (rating, m) in
+              enumerate(sorted((-float(ratings_of[u, m]), m) for m in range(90) if (u, m) not in seen)[:5], 1)]
+    monkeypatch.setattr(recommendations, "LONGEST", longest)
+    monkeypatch.setattr(recommendations, "GROUP_ROWS", 16)
+    table = lambda rows, name, kind: spark.createDataFrame(list(enumerate(rows.tolist())), f"{name} {kind}, features array<float>")
+    work_root(spark)
+    got = recommendations.unseen_recommendations(table(users, "user_id", "bigint"), table(movies, "movie_id", "int"),
+                                                 spark.createDataFrame(list(seen), "user_id bigint, movie_id int"), 5)
+    assert sorted(map(tuple, got.collect())) == wanted
+
+
+def test_short_movies_are_not_compared(spark, monkeypatch):
+    # Made-up features: no user can prefer any of the short movies to the long ones.
+    monkeypatch.setattr(recommendations, "LONGEST", 20)
+    monkeypatch.setattr(recommendations, "in_groups", lambda *_: pytest.fail("compared with all movies"))
+    work_root(spark)
+    movies = spark.createDataFrame([(m, [2.0 if m < 20 else 0.5, 0.1]) for m in range(100)], "movie_id int, features array<float>")
+    users = spark.createDataFrame([(u, [1.0 + u, 0.2]) for u in range(9)], "user_id bigint, features array<float>")
+    got = recommendations.unseen_recommendations(users, movies, spark.createDataFrame([(0, 1)], "user_id bigint, movie_id int"), 3)
+    assert got.count() == 27 and got.where("user_id = 0 and movie_id = 1").isEmpty()
+
+
 def test_survival_model_is_chosen_by_cross_validation(spark, sf_dir):
     path = fresh_dir(spark, "runs")
     rows = survival.passenger_survival_selection(spark, sf_dir, runs_path=path).collect()
