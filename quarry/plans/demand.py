@@ -14,7 +14,7 @@ from quarry.ml.features import feature_stages
 from quarry.ml.tuning import cross_validate
 from quarry.operators.sampling import fold_column
 from quarry.operators.summaries import summary_report, summary_state
-from quarry.session import fresh_dir, in_utc
+from quarry.session import fresh_dir, in_utc, work_root
 from quarry.sources.files import read_table
 
 LABEL = "log_revenue"
@@ -35,12 +35,16 @@ def product_months(lines: DataFrame) -> DataFrame:
     """One row per product and month (numbered from year 0) after that of its
     first sale, up to the month after the table's last.
 
-    The label, ln(1 + revenue), is null in the coming month; the features only
+    The lines are read once, into what each product earned in a month; all else
+    comes from these sums.  The label, ln(1 + revenue), is null in the coming month; the features only
     look at earlier months, and months without sales count as 0."""
+    work_root(lines.sparkSession)
     ts = parse_invoice_date("invoice_date")
+    # Unreadable dates leave after the sums: a test of the month before them would parse every date again.
     sold = (lines.where(F.col("quantity") > 0).select("stock_code", (F.year(ts) * 12 + F.month(ts) - 1).alias("month"),
                                                       line_amount("quantity", "unit_price").alias("amount"))
-            .where(F.col("month").isNotNull()).groupBy("stock_code", "month").agg(F.sum("amount").cast("double").alias("revenue")))
+            .groupBy("stock_code", "month").agg(F.sum("amount").cast("double").alias("revenue")).checkpoint()
+            .where(F.col("month").isNotNull()))
     last = sold.agg(F.max("month")).first()[0]
     every = (sold.groupBy("stock_code").agg(F.min("month").alias("first"))
              .withColumn("month", F.explode(F.sequence("first", F.lit(0 if last is None else last + 1)))))

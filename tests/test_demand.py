@@ -21,6 +21,14 @@ def test_product_months_look_back_only(spark):
     assert demand.product_months(spark.createDataFrame([], RETAIL_COLUMNS)).count() == 0
 
 
+def test_lines_are_read_once(spark, tmp_path):
+    # Made-up sales of one product.
+    rows = [(str(m), "A", None, m, f"{m}/5/2021 9:00", 5.0, None, "x") for m in range(1, 6)]
+    spark.createDataFrame(rows, RETAIL_COLUMNS).write.parquet(str(tmp_path / "lines"))
+    months = demand.product_months(spark.read.parquet(str(tmp_path / "lines")))
+    assert months.count() == 5 and months.inputFiles() == []
+
+
 def test_models_are_compared_recorded_and_used(spark, sf_dir):
     path = fresh_dir(spark, "runs")
     rows = demand.retail_revenue_prediction(spark, sf_dir, runs_path=path).collect()
