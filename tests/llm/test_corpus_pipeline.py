@@ -62,3 +62,27 @@ def test_source_report_follows_every_document(spark):
         assert own[0]["documents"] == count and own[0]["dropped"] == 0
         assert own[-1]["documents"] == count - sum(r["dropped"] for r in own) and all(r["dropped"] >= 0 for r in own)
         assert own[-1]["dropped"] == 0
+
+
+def test_source_report_encodes_each_text_once(spark, tmp_path, monkeypatch):
+    # Texts, address and benchmark item are made up for this test.
+    docs = [(1, "the quick brown fox jumps over the lazy dog", "x"), (2, "write to nobody@mail.example about seven old wooden boats", "x"),
+            (3, "what is the tallest tower of that town", "y"), (4, "several green apples lie under an old tree", "y"), (5, None, "y")]
+    spark.createDataFrame(docs, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "what is the tallest tower")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    encode, encoded = byte_pairs.encode, []
+
+    def recorded(docs, *args):
+        encoded.extend(r["text"] for r in docs.select("text").collect() if r["text"])
+        return encode(docs, *args)
+
+    monkeypatch.setattr(byte_pairs, "encode", recorded)
+    rows = corpus_pipeline.source_report(spark, str(tmp_path)).collect()
+    redacted = "write to <email> about seven old wooden boats"
+    assert sorted(encoded) == sorted([redacted, *(text for _, text, _ in docs if text)])
+    words = byte_pairs.encoder(byte_pairs.read_ranks())
+    count = lambda *texts: sum(len(words.encode_ordinary(t)) for t in texts)
+    got = {(r["source"], r["stage_number"]): (r["documents"], r["tokens"]) for r in rows}
+    assert got["x", 0] == got["x", 4] == (2, count(docs[0][1], docs[1][1])) and got["x", 5] == (2, count(docs[0][1], redacted))
+    assert got["y", 0] == (3, count(docs[2][1], docs[3][1])) and got["y", 3] == got["y", 5] == (2, count(docs[3][1]))
