@@ -42,10 +42,9 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def narrowest(text: Column) -> Column:
-    """Place in ``TYPES`` of the narrowest type that a text fits; null fits all."""
-    whole = text.rlike(WHOLE)
-    return (F.when(text.isNull(), 0).when(whole & text.try_cast("int").isNotNull(), 0).when(whole & text.try_cast("bigint").isNotNull(), 1)
-            .when(~whole & text.rlike(NUMBER), 2).otherwise(3))
+    """Place in ``TYPES`` of the narrowest type that a text fits; null for null, which fits all."""
+    whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1).otherwise(3)
+    return F.when(text.isNotNull(), F.when(text.rlike(WHOLE), whole).when(text.rlike(NUMBER), 2).otherwise(3))
 
 
 def column_types(lines: DataFrame) -> DataFrame:
@@ -57,12 +56,14 @@ def column_types(lines: DataFrame) -> DataFrame:
     with leading zeros, signs or spaces stay text.  The widest type of two
     parts of the data is the type of both, so files can be read in any order.
     """
-    facts = [F.struct(F.lit(c).alias("column_name"), F.count(F.col(f"`{c}`")).alias("n"), F.max(narrowest(F.col(f"`{c}`"))).alias("widest"),
+    # Texts are matched in a projection of their own, so that all facts of a column share one match.
+    places = lines.select(*[narrowest(F.col(f"`{c}`")).alias(c) for c in lines.columns])
+    facts = [F.struct(F.lit(c).alias("column_name"), F.max(F.col(f"`{c}`")).alias("widest"),
                       F.count_if(F.col(f"`{c}`").isNull()).alias("nulls"),
-                      F.count_if(narrowest(F.col(f"`{c}`")) == 3).alias("not_numbers")) for c in lines.columns]
+                      F.count_if(F.col(f"`{c}`") == 3).alias("not_numbers")) for c in lines.columns]
     name = F.element_at(F.array(*map(F.lit, TYPES)), F.col("widest") + 1)
-    return (lines.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
-            .select("column_name", F.when(F.col("n") > 0, name).otherwise("string").alias("data_type"), "nulls", "not_numbers"))
+    return (places.agg(F.array(*facts).alias("facts")).select(F.inline("facts"))
+            .select("column_name", F.coalesce(name, F.lit("string")).alias("data_type"), "nulls", "not_numbers"))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

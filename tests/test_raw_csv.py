@@ -42,6 +42,11 @@ def test_types_from_text(spark, texts, kind, not_numbers):
     assert tuple(rc.column_types(df).first()) == ("a.b", kind, texts.count(None), not_numbers)
 
 
+def test_types_match_each_text_once(spark):
+    plan = rc.column_types(spark.range(3).selectExpr("string(id) as a"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(rc.WHOLE) == plan.count(rc.NUMBER) == 1
+
+
 def test_inferred_types_survive_the_round_trip(spark, tmp_path):
     data = [(i, 3_000_000_000 + i, i / 4, t, f"00{i}", None) for i, t in enumerate(AWKWARD)] + [(None, None, math.inf, None, "1", None)]
     df = spark.createDataFrame(data, "a int, b bigint, c double, d string, e string, f string")
