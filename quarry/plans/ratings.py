ratings_latest_upsert: reduce ratings to the latest with one shuffle

Symptom: Merging ratings and reading the current table shuffled far more than they read.
Evidence: The largest time and, among equal times, the largest rating were found by two aggregations with different keys. Each sent nearly all rows over the network, in every merge and again when reading: 410 of the 659 MB that ratings_latest_upsert shuffled over 0.06 GB.
Fix: Time and rating are compared as one value in one aggregation. Each task still reduces its own rows first, so a pair rated very often sends one row per task.
Effect: at 1 GB of input CPU 605 -> 596 s, shuffle 5.30 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.45 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 570 -> 503 MB; at 6 GB of input CPU 3002 -> 2312 s, shuffle 28.09 -> 18.16 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 8.05 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 805 -> 671 MB; with hot keys, at 1 GB of input CPU 680 -> 570 s, shuffle 4.78 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.36 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -259,10 +259,13 @@ GROUP BY user_id, movie_id
 """
 
 def latest_ratings(df: DataFrame) -> DataFrame:
-    """One row per (user, movie): the largest time, then the largest rating."""
-    return (df.groupBy("user_id", "movie_id", "time_recorded").agg(F.max("rating").alias("rating"))
-            .groupBy("user_id", "movie_id").agg(F.max_by("rating", "time_recorded").alias("rating"),
-                                                F.max("time_recorded").alias("time_recorded")))
+    """One row per (user, movie): the largest time, then the largest rating.
+
+    Time and rating are compared as one value, so the rows are shuffled once,
+    after each task has reduced its own.  Ratings without a time don't count."""
+    latest = F.max(F.when(F.col("time_recorded").isNotNull(), F.struct("time_recorded", "rating")))
+    return (df.groupBy("user_id", "movie_id").agg(latest.alias("latest"))
+            .select("user_id", "movie_id", "latest.rating", "latest.time_recorded"))
 
 
 def merge_batch(path: str, batch: DataFrame) -> None:

@@ -79,6 +79,16 @@ def test_upsert_is_order_free_and_idempotent(spark, small_dir, tmp_path):
     assert a == _rows(ratings.current_ratings(spark, path)) == _rows(reader)
 
 
+def test_latest_ratings_shuffle_rows_once(spark):
+    # Made-up ratings: equal times, repeated rows, and users, movies, ratings and times that are missing.
+    rows = [(1, 1, 3.0, 5), (1, 1, 4.0, 5), (1, 1, 5.0, 4), (1, 1, 4.0, 5), (2, 1, None, 9), (2, 1, 2.0, 8),
+            (3, 1, None, 7), (3, 1, 1.0, 7), (4, 1, 5.0, None), (4, 1, 1.0, 2), (5, 1, 5.0, None), (None, None, 1.0, 1), (None, None, 2.0, 1)]
+    latest = ratings.latest_ratings(spark.createDataFrame(rows, ratings.RATING_COLUMNS))
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in latest.collect()} == {
+        (1, 1, 4.0, 5), (2, 1, None, 9), (3, 1, 1.0, 7), (4, 1, 1.0, 2), (5, 1, None, None), (None, None, 2.0, 1)}
+
+
 def test_many_small_merges_keep_few_parts(spark, tmp_path):
     # Made-up ratings: one user changes their mind about one movie twenty times.
     path = str(tmp_path / "t")
